@@ -22,27 +22,34 @@ TIMESTAMP_PATTERN = (
 MAX_OFFSET_MINUTES = 18 * 60
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_PATTERN, group)
+def _int_at(text: Column, pos: int, length: int) -> Column:
+    """Digits at a fixed 1-based position (the pattern already checked them)."""
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_utc_timestamp(text: Column) -> Column:
-    """Parse hire time text into a UTC `timestamp_ntz`, NULL when it does not parse."""
-    matches = text.rlike(TIMESTAMP_PATTERN)
-    year, month, day, hour, minute, second = (
-        _part(text, g).try_cast("int") for g in range(1, 7)
+    """Parse hire time text into a UTC `timestamp_ntz`, NULL when it does not parse.
+
+    One regular-expression test checks the shape; the fields then sit at fixed
+    positions, so they are read with cheap substrings.
+    """
+    local = F.try_make_timestamp_ntz(
+        _int_at(text, 1, 4),
+        _int_at(text, 6, 2),
+        _int_at(text, 9, 2),
+        _int_at(text, 12, 2),
+        _int_at(text, 15, 2),
+        _int_at(text, 18, 2),
     )
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    off_hours = F.coalesce(_part(text, 9).try_cast("int"), F.lit(0))
-    off_minutes = F.coalesce(
-        F.when(_part(text, 10) != "", _part(text, 10).try_cast("int")), F.lit(0)
-    )
-    sign = F.when(_part(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    zone = F.substring(text, 20, 5)
+    off_hours = F.coalesce(_int_at(zone, 2, 2), F.lit(0))
+    off_minutes = F.coalesce(F.when(F.length(zone) == 5, _int_at(zone, 4, 2)), F.lit(0))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (off_hours * 60 + off_minutes)
     valid = (
-        matches
+        text.rlike(TIMESTAMP_PATTERN)
         & local.isNotNull()
-        & (second < 60)
+        & (_int_at(text, 18, 2) < 60)
         & (off_minutes < 60)
         & (off_hours * 60 + off_minutes <= MAX_OFFSET_MINUTES)
     )
