@@ -124,8 +124,14 @@ class Store:
         )
 
     # ------------------------------------------------------------------ reads
+    def _fresh(self, name: str) -> DataFrame:
+        """Read a table with a fresh file listing (writes may come from other
+        sessions, such as a stream's micro-batch session)."""
+        self.spark.catalog.refreshTable(self.name(name))
+        return self.spark.table(self.name(name))
+
     def table(self, name: str) -> DataFrame:
-        df = self.spark.table(self.name(name))
+        df = self._fresh(name)
         if name in SPECS:
             return df.select(*SPECS[name].columns)
         return df
@@ -148,7 +154,7 @@ class Store:
 
     def _current_snapshot(self) -> tuple[int | None, int | None]:
         row = (
-            self.spark.table(self.name("control_snapshots"))
+            self._fresh("control_snapshots")
             .orderBy(F.desc("snapshot"))
             .select("snapshot", "applied_event_id")
             .first()
@@ -158,7 +164,7 @@ class Store:
     def control_snapshot(self) -> DataFrame:
         """The latest written control snapshot (`batch_id, status, created_at`)."""
         snap, _ = self._current_snapshot()
-        ctl = self.spark.table(self.name("batch_control"))
+        ctl = self._fresh("batch_control")
         if snap is None:
             return ctl.where(F.lit(False)).select("batch_id", "status", "created_at")
         return ctl.where(F.col("snapshot") == F.lit(snap)).select("batch_id", "status", "created_at")
