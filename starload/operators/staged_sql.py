@@ -253,3 +253,71 @@ SELECT DISTINCT 'departments' AS table_name, id FROM departments JOIN ok USING (
 UNION ALL SELECT DISTINCT 'jobs', id FROM jobs JOIN ok USING (batch_id)
 UNION ALL SELECT DISTINCT 'hired_employees', id FROM hired_employees JOIN ok USING (batch_id)
 """
+
+_FILES = {"departments": "departments.csv", "jobs": "jobs.csv", "hired_employees": "hired_employees.csv"}
+_EMPTY = {"departments": "Empty department names in departments.csv", "jobs": "Empty job names in jobs.csv"}
+_NOTHING = {
+    "departments": "No new departments to insert.",
+    "jobs": "No new jobs to insert.",
+    "hired_employees": "No valid hired employees to insert.",
+}
+
+
+def _flag(table: str, kind: str) -> str:
+    return f"COALESCE(bool_or(table_name = '{table}' AND {kind}), FALSE)"
+
+
+_MESSAGES = [f"CASE WHEN {t}_arity THEN '{f} does not match the expected schema.' END" for t, f in _FILES.items()]
+for _t, _f in _FILES.items():
+    _MESSAGES.append(f"CASE WHEN {_t}_dup THEN 'Duplicate IDs in {_f}' END")
+    if _t in _EMPTY:
+        _MESSAGES.append(f"CASE WHEN {_t}_empty THEN '{_EMPTY[_t]}' END")
+    _MESSAGES.append(f"CASE WHEN {_t}_nonew THEN '{_NOTHING[_t]}' END")
+
+_VERDICT = STAGED_CTE + f"""
+, n AS (SELECT s.*, {_is_new('d.table_ok')} AS is_new_gated, {_is_new()} AS is_new FROM s),
+t AS (
+  SELECT drop_name, table_name,
+    NOT bool_and(arity_ok) AS arity_err,
+    count(*) FILTER (WHERE table_ok) AS lines,
+    count(*) FILTER (WHERE table_ok AND is_new_gated) AS new_lines,
+    count(*) FILTER (WHERE table_ok AND well_formed AND table_name <> 'hired_employees' AND name IS NULL) AS empty_names
+  FROM n GROUP BY drop_name, table_name),
+dup AS (
+  SELECT DISTINCT drop_name, table_name FROM (
+    SELECT drop_name, table_name, id FROM s WHERE table_ok AND well_formed
+    GROUP BY drop_name, table_name, id HAVING count(*) >= 2)),
+fl AS (
+  SELECT t.*, dup.drop_name IS NOT NULL AS dup_err, empty_names > 0 AS empty_err,
+    lines > 0 AND new_lines = 0 AS nonew_err
+  FROM t LEFT JOIN dup USING (drop_name, table_name)),
+w AS (
+  SELECT drop_name,
+    {", ".join(f"{_flag(t, k + '_err')} AS {t}_{k}" for t in _FILES for k in ("arity", "dup", "empty", "nonew"))}
+  FROM fl GROUP BY drop_name),
+v AS (
+  SELECT drop_name, list_filter([{", ".join(_MESSAGES)}], lambda x: x IS NOT NULL) AS errors FROM w),
+broken AS (
+  SELECT DISTINCT drop_name FROM n WHERE is_new AND (id IS NULL OR length(name) > 255)),
+news AS (
+  SELECT drop_name,
+    count(*) FILTER (WHERE is_new AND table_name = 'departments') AS departments_inserted,
+    count(*) FILTER (WHERE is_new AND table_name = 'jobs') AS jobs_inserted,
+    count(*) FILTER (WHERE is_new AND table_name = 'hired_employees') AS hired_employees_inserted
+  FROM n GROUP BY drop_name)
+"""
+
+BATCH_VERDICT_SQL = _VERDICT + """
+SELECT drop_name AS "drop", errors, len(errors) > 0 AS failed FROM v
+"""
+
+LOAD_BATCH_SQL = _VERDICT + """
+, o AS (
+  SELECT v.drop_name, len(v.errors) > 0 OR b.drop_name IS NOT NULL AS failed, news.*
+  FROM v LEFT JOIN broken b USING (drop_name) LEFT JOIN news USING (drop_name))
+SELECT drop_name AS "drop", CASE WHEN failed THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+  CAST(CASE WHEN failed THEN 0 ELSE departments_inserted END AS BIGINT) AS departments_inserted,
+  CAST(CASE WHEN failed THEN 0 ELSE jobs_inserted END AS BIGINT) AS jobs_inserted,
+  CAST(CASE WHEN failed THEN 0 ELSE hired_employees_inserted END AS BIGINT) AS hired_employees_inserted
+FROM o
+"""

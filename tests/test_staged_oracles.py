@@ -33,6 +33,8 @@ ORACLES = [
     ("batch_status_upsert", store_jobs.run_batch_status_upsert, staged_sql.BATCH_STATUS_UPSERT_SQL),
     ("stored_key_scan", store_jobs.run_stored_key_scan, staged_sql.STORED_KEY_SCAN_SQL),
     ("committed_export", store_jobs.run_committed_export, reports.DEDUPE_BY_KEY_SQL),
+    ("batch_verdict", staging_jobs.run_batch_verdict, staged_sql.BATCH_VERDICT_SQL),
+    ("load_batch", store_jobs.run_load_batch, staged_sql.LOAD_BATCH_SQL),
     ("streaming_line_validation", line_validation.run_streaming_line_validation, staged_sql.STREAMING_LINE_VALIDATION_SQL),
     ("streaming_first_arrivals", first_arrivals.run_streaming_first_arrivals, staged_sql.STREAMING_FIRST_ARRIVALS_SQL),
 ]
