@@ -14,11 +14,13 @@ The checks follow the loader's rules, per drop and table:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.staging import _is_known, with_parent_flags
-from starload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, LOAD_ORDER, MAX_NAME_CHARS, SPECS, TableSpec
+from starload.operators.staging import with_known_flag, with_parent_flags
+from starload.specs import HIRED_EMPLOYEES, LOAD_ORDER, MAX_NAME_CHARS, SPECS, TableSpec
 
 # Error messages of a rejected drop, in the order they are reported.
 SCHEMA_MESSAGE = "{file} does not match the expected schema."
@@ -64,7 +66,7 @@ def null_names(staged: DataFrame) -> DataFrame:
 def with_new_flag(staged: DataFrame, known: DataFrame, gate: str | None = None) -> DataFrame:
     """Add `is_new`: a well-formed line with an id that is NULL or not committed,
     and for a hire, department and job ids that are committed or new in the drop."""
-    s = _is_known(staged, known, "_stored")
+    s = with_known_flag(staged, known, "_stored")
     hires = with_parent_flags(s.where(F.col("table_name") == HIRED_EMPLOYEES.name), known, staged, gate)
     dims = s.where(F.col("table_name") != HIRED_EMPLOYEES.name).select(
         "*", F.lit(True).alias("dep_ok"), F.lit(True).alias("job_ok")
@@ -212,8 +214,6 @@ def required_columns(relations: dict[str, DataFrame]) -> DataFrame:
     """Per incoming relation: its rows, the columns its table requires and the
     ones it lacks. A relation with missing columns is rejected before any
     other check (`ok` false)."""
-    from functools import reduce
-
     parts = []
     for table, df in relations.items():
         spec = SPECS[table]
@@ -229,17 +229,3 @@ def required_columns(relations: dict[str, DataFrame]) -> DataFrame:
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
 
-
-__all__ = [
-    "DEPARTMENTS",
-    "JOBS",
-    "arity_gate",
-    "batch_verdict",
-    "constraint_check",
-    "drop_outcomes",
-    "duplicate_keys",
-    "missing_columns",
-    "nothing_new",
-    "null_names",
-    "required_columns",
-]

@@ -64,7 +64,7 @@ def relevant_known(known: DataFrame, staged: DataFrame) -> DataFrame:
     return known.join(referenced_keys(staged), ["table_name", "id"], "left_semi")
 
 
-def _is_known(staged: DataFrame, known: DataFrame, flag: str) -> DataFrame:
+def with_known_flag(staged: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     k = known.select("table_name", F.col("id").alias("_kid"), F.lit(True).alias(flag))
     cond = (staged["table_name"] == k["table_name"]) & (staged["id"].cast("bigint") == k["_kid"])
     return staged.join(k, cond, "left").drop(k["table_name"]).drop("_kid")
@@ -124,7 +124,7 @@ def line_fates(staged: DataFrame, known: DataFrame) -> DataFrame:
         & F.col("id").eqNullSafe(F.col("_fid")),
         "left",
     ).drop("_fd", "_ft", "_fid")
-    s = _is_known(s, known, "_stored")
+    s = with_known_flag(s, known, "_stored")
     hires = with_parent_flags(s.where(F.col("table_name") == HIRED_EMPLOYEES.name), known, staged)
     dims = s.where(F.col("table_name") != HIRED_EMPLOYEES.name).select(
         "*", F.lit(True).alias("dep_ok"), F.lit(True).alias("job_ok")
@@ -163,7 +163,7 @@ def quarantine_rejects(staged: DataFrame, known: DataFrame) -> DataFrame:
 def new_hire_lines(staged: DataFrame, known: DataFrame) -> DataFrame:
     """Well-formed hire lines whose id is NULL or not committed yet (insert-only)."""
     h = staged.where((F.col("table_name") == HIRED_EMPLOYEES.name) & F.col("well_formed"))
-    h = _is_known(h, known, "_stored")
+    h = with_known_flag(h, known, "_stored")
     return h.where(F.col("_stored").isNull()).drop("_stored")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import quality, staging
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern, staged_lines
-from starload.specs import FAILED, LOAD_ORDER, PENDING, SUCCESS
+from starload.specs import LOAD_ORDER, PENDING, SUCCESS
 from starload.store import Store, check_batch_id
 
 RESULT_COLUMNS = ["drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"]
@@ -181,5 +181,3 @@ def quarantine_lines(store: Store, lines: DataFrame, target: str, root: str = LA
     rejects.write.mode("append").format("parquet").saveAsTable(target)
     return store.spark.table(target)
 
-
-__all__ = ["FAILED", "load_all_drops", "load_batch", "load_drops", "quarantine_lines"]

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.visibility import earliest_batch_rows
 from starload.specs import LOAD_ORDER, SPECS
@@ -67,4 +66,4 @@ def export_committed(
     return target.read(spark, "hired_employees").select(*SPECS["hired_employees"].columns)
 
 
-__all__ = ["ExportTarget", "export_committed", "F"]
+__all__ = ["ExportTarget", "export_committed"]

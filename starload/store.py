@@ -233,6 +233,14 @@ class Store:
         )
         events.write.insertInto(self.name("batch_log"))
 
+    def append_log_events(self, events: DataFrame) -> None:
+        """Append status writes that carry their own event ids; events already
+        in the log (by id) are skipped, so replaying them adds nothing."""
+        new = events.select(*BATCH_LOG_SCHEMA.fieldNames()).join(
+            self.batch_log.select("event_id"), "event_id", "left_anti"
+        )
+        self._insert("batch_log", new)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows (already stamped with their batch id) to a data table."""
         self._insert(table, rows.select(*SPECS[table].columns))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.session import new_work_dir
-from starload.specs import BATCH_LOG_SCHEMA
 from starload.store import Store
 from starload.streaming.common import run_until_caught_up, stream_table
 from starload.tables import read_tables
@@ -18,10 +17,7 @@ from starload.tables import read_tables
 
 def upsert_writer(store: Store):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.select(*BATCH_LOG_SCHEMA.fieldNames()).join(
-            store.batch_log.select("event_id"), "event_id", "left_anti"
-        )
-        store._insert("batch_log", new)
+        store.append_log_events(batch)
         store.fold_log()
 
     return write

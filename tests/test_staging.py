@@ -210,3 +210,24 @@ def test_staging_jobs_run_on_shared_tables(spark):
     gate = staging_jobs.run_arity_gate(spark, folder).collect()
     assert all(r["passes"] == (r["bad_lines"] == 0) for r in gate)
     assert staging_jobs.run_parse_timestamp(spark, folder).where("text = ''").select("parsed").first()[0] is None
+
+
+def test_reading_csv_files_numbers_lines_per_file(spark, tmp_path):
+    root = tmp_path / "landing"
+    (root / "jobs").mkdir(parents=True)
+    (root / "hired_employees").mkdir(parents=True)
+    (root / "jobs" / "d-000.csv").write_text("1,a\n2,b\n\n3,c")
+    (root / "hired_employees" / "d-000.csv").write_text("1,A,2021-01-01T00:00:00Z,1,1\n")
+    lines = landing_src.read_landing_files(spark, str(root))
+    got = sorted((r["file_path"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [
+        ("/landing/hired_employees/d-000.csv", 1, "1,A,2021-01-01T00:00:00Z,1,1"),
+        ("/landing/jobs/d-000.csv", 1, "1,a"),
+        ("/landing/jobs/d-000.csv", 2, "2,b"),
+        ("/landing/jobs/d-000.csv", 3, ""),
+        ("/landing/jobs/d-000.csv", 4, "3,c"),
+    ]
+    verdict = {r["drop"]: list(r["errors"]) for r in quality.batch_verdict(
+        landing_src.staged_lines(lines), staging.known_keys(*[stored(spark, t, []) for t in ("departments", "jobs", "hired_employees")], control(spark, []))
+    ).collect()}
+    assert verdict == {"d": ["jobs.csv does not match the expected schema.", "No valid hired employees to insert."]}

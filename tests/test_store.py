@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from starload.operators import reports
 from starload.operators.batches import purge_closure

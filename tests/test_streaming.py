@@ -2,7 +2,6 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
 from starload.specs import LANDING_SCHEMA
@@ -10,7 +9,7 @@ from starload.store import Store
 from starload.streaming import first_arrivals, ingest, line_validation, quarter_counts, status_upsert
 from starload.streaming.common import run_until_caught_up
 
-from .conftest import at, control, landing, stored
+from .conftest import at, control, stored
 
 
 def _write_part(spark, folder: str, rows, schema):
