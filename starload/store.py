@@ -3,7 +3,10 @@
 Layout (all managed tables of one database):
 
 - `departments`, `jobs`, `hired_employees`: partitioned by `batch_id`, so a
-  batch is appended as new partitions and undone by dropping them;
+  batch is appended as new partitions and undone by dropping them. Hires are
+  also bucketed by `id`: the per-id survivor of the reports is then computed
+  inside each bucket, with no shuffle, and only committed batches' partitions
+  are read (dynamic partition pruning on the control join);
 - `batch_log`: append-only status writes (`event_id` orders them);
 - `batch_control`: snapshots of the folded status table, partitioned by
   `snapshot`; `control_snapshots` records each snapshot and the last log
@@ -44,6 +47,10 @@ BATCH_ID_PATTERN = re.compile(r"^[A-Za-z0-9_.:+-]+$")
 
 DATA_TABLES = tuple(s.name for s in LOAD_ORDER)
 
+# Default number of id buckets of the stored hires. Size it so that one
+# batch's bucket files stay large (hundreds of MB) at the expected batch size.
+HIRE_BUCKETS = 16
+
 
 def check_batch_id(batch_id: str) -> str:
     if not isinstance(batch_id, str) or not BATCH_ID_PATTERN.match(batch_id):
@@ -64,22 +71,43 @@ def _ddl(schema: T.StructType) -> str:
 class Store:
     """Handle on a store database; all reads and writes are DataFrame jobs."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, hire_buckets: int | None = None):
         self.spark = spark
         self.database = database
+        self._hire_buckets = hire_buckets
+
+    @property
+    def hire_buckets(self) -> int:
+        """Number of id buckets of the stored hires (read from the catalog)."""
+        if self._hire_buckets is None:
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name('hired_employees')}").collect()
+            found = [r[1] for r in rows if r[0] == "Num Buckets"]
+            self._hire_buckets = int(found[0]) if found else 0
+        return self._hire_buckets
 
     # ------------------------------------------------------------------ setup
     @classmethod
-    def create(cls, spark: SparkSession, location: str, database: str | None = None) -> "Store":
+    def create(
+        cls,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        hire_buckets: int = HIRE_BUCKETS,
+    ) -> "Store":
         """Create an empty store in a new database at `location`."""
         ensure_checkpoint_dir(spark)
         db = database or f"starload_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-        store = cls(spark, db)
+        store = cls(spark, db, hire_buckets)
         for spec in LOAD_ORDER:
+            bucketed = (
+                f" CLUSTERED BY (id) INTO {int(hire_buckets)} BUCKETS"
+                if spec is HIRED_EMPLOYEES and hire_buckets
+                else ""
+            )
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {store.name(spec.name)} ({_ddl(spec.stored_schema)}) "
-                "USING parquet PARTITIONED BY (batch_id)"
+                f"USING parquet PARTITIONED BY (batch_id){bucketed}"
             )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} "
@@ -118,10 +146,12 @@ class Store:
         return f"`{self.database}`.`{table}`"
 
     def _insert(self, table: str, df: DataFrame) -> None:
-        cols = self.spark.table(self.name(table)).columns
-        df.select(*[F.col(c).cast(self.spark.table(self.name(table)).schema[c].dataType) for c in cols]).write.insertInto(
-            self.name(table)
-        )
+        schema = self.spark.table(self.name(table)).schema
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if table == HIRED_EMPLOYEES.name and self.hire_buckets:
+            # One writer per bucket, so each batch gets one file per bucket.
+            out = out.repartition(self.hire_buckets, "id")
+        out.write.insertInto(self.name(table))
 
     # ------------------------------------------------------------------ reads
     def _fresh(self, name: str) -> DataFrame:
