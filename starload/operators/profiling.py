@@ -86,7 +86,12 @@ def stale_batch_rows(
             .join(status, "batch_id", "left")
             .where(F.col("status").isNull() | (F.col("status") != SUCCESS))
         )
-        committed = known_ids(df, control).withColumn("_committed", F.lit(True))
+        # Only ids of stale rows matter: cut the committed ids down first.
+        committed = (
+            known_ids(df, control)
+            .join(stale.select("id").distinct(), "id", "left_semi")
+            .withColumn("_committed", F.lit(True))
+        )
         parts.append(
             stale.join(committed, "id", "left")
             .groupBy("batch_id", "status")

@@ -167,3 +167,13 @@ def test_read_tables_opens_every_table(spark):
 
 
 
+
+
+def test_results_do_not_depend_on_partitioning(spark, golden):
+    hires, deps, jobs, ctl = golden
+    base = sorted_rows(reports.hires_per_quarter(hires, deps, jobs, ctl))
+    for n in (1, 3, 13):
+        got = sorted_rows(
+            reports.hires_per_quarter(hires.repartition(n), deps.repartition(n), jobs.repartition(n), ctl.repartition(n))
+        )
+        assert got == base

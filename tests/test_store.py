@@ -167,3 +167,15 @@ def test_purge_closure_depths(spark, purge_case):
     start = spark.createDataFrame([("f1",), ("f2",)], "batch_id string")
     got = {r["batch_id"]: (r["depth"], r["hires"]) for r in purge_closure(hires, deps, jobs, start).collect()}
     assert got == {"f1": (0, 0), "f2": (0, 1), "ok": (1, 1), "ok2": (1, 1)}
+
+
+def test_survivor_per_id_needs_no_shuffle_on_the_store(spark):
+    from starload.operators.visibility import committed_hires
+
+    store = empty_store(spark)
+    loading.load_batch(store, landing(spark, GOLDEN), "g").collect()
+    plan = committed_hires(store.hired_employees, store.control())._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan" in line and "hired_employees" in line]
+    assert scan and "Bucketed: true" in scan[0]
+    # The only exchanges left belong to the small control side, never to the hires.
+    assert "Exchange hashpartitioning(id" not in plan
