@@ -299,3 +299,16 @@ SELECT p.year, d.id, d.department, CAST(p.hired AS BIGINT) AS hired
 FROM per p JOIN m USING (year) JOIN deps d ON d.id = p.department_id
 WHERE p.hired > m.mean
 """
+
+# The quarterly report by year over batches committed by the control table
+# with the pending status writes applied (latest write per batch wins).
+INCREMENTAL_QUARTER_REPORT_SQL = HIRES_PER_QUARTER_BY_YEAR_SQL.replace(
+    "WITH ok AS (SELECT batch_id, created_at FROM batch_control WHERE status = 'SUCCESS'),",
+    """WITH merged AS (
+  SELECT COALESCE(c.batch_id, l.batch_id) AS batch_id, COALESCE(l.status, c.status) AS status,
+    COALESCE(c.created_at, l.first_logged) AS created_at
+  FROM batch_control c FULL JOIN (
+    SELECT batch_id, arg_max(status, event_id) AS status, arg_min(logged_at, event_id) AS first_logged
+    FROM batch_log GROUP BY batch_id) l ON c.batch_id = l.batch_id),
+ok AS (SELECT batch_id, created_at FROM merged WHERE status = 'SUCCESS'),""",
+)

@@ -321,3 +321,57 @@ SELECT drop_name AS "drop", CASE WHEN failed THEN 'FAILED' ELSE 'SUCCESS' END AS
   CAST(CASE WHEN failed THEN 0 ELSE hired_employees_inserted END AS BIGINT) AS hired_employees_inserted
 FROM o
 """
+
+_DATA_ROWS = """
+rows AS (
+  SELECT 'departments' AS table_name, batch_id FROM departments
+  UNION ALL SELECT 'jobs', batch_id FROM jobs
+  UNION ALL SELECT 'hired_employees', batch_id FROM hired_employees)
+"""
+
+BATCH_ROLLBACK_SQL = f"""
+WITH b AS (
+  SELECT batch_id FROM batch_control WHERE status = 'PENDING'
+  ORDER BY created_at DESC, batch_id DESC LIMIT 1),
+{_DATA_ROWS}
+SELECT t.table_name,
+  CAST(count(r.batch_id) FILTER (WHERE r.batch_id IN (SELECT batch_id FROM b)) AS BIGINT) AS removed,
+  CAST(count(r.batch_id) FILTER (WHERE r.batch_id NOT IN (SELECT batch_id FROM b)) AS BIGINT) AS remaining
+FROM (VALUES ('hired_employees'), ('jobs'), ('departments')) t(table_name)
+LEFT JOIN rows r ON r.table_name = t.table_name
+GROUP BY t.table_name
+"""
+
+RECOVER_INTERRUPTED_BATCHES_SQL = f"""
+WITH cur AS ({BATCH_STATUS_UPSERT_SQL}),
+p AS (SELECT batch_id FROM cur WHERE status = 'PENDING'),
+{_DATA_ROWS}
+SELECT p.batch_id,
+  CAST(count(r.table_name) FILTER (WHERE r.table_name = 'hired_employees') AS BIGINT) AS hires_removed,
+  CAST(count(r.table_name) FILTER (WHERE r.table_name = 'jobs') AS BIGINT) AS jobs_removed,
+  CAST(count(r.table_name) FILTER (WHERE r.table_name = 'departments') AS BIGINT) AS departments_removed
+FROM p LEFT JOIN rows r USING (batch_id)
+GROUP BY p.batch_id
+"""
+
+BATCH_CASCADE_PURGE_SQL = f"""
+WITH p AS (SELECT DISTINCT batch_id FROM batch_control WHERE status = 'FAILED'),
+dims AS (
+  SELECT DISTINCT 'departments' AS t, id, batch_id FROM departments
+  UNION SELECT DISTINCT 'jobs', id, batch_id FROM jobs),
+marked AS (SELECT dims.*, p.batch_id IS NOT NULL AS in_p FROM dims LEFT JOIN p USING (batch_id)),
+orph AS (SELECT t, id FROM marked GROUP BY t, id HAVING bool_and(in_p)),
+holders AS (SELECT DISTINCT m.t, m.id, m.batch_id FROM marked m JOIN orph USING (t, id) WHERE m.in_p),
+hs AS (
+  SELECT row_number() OVER () AS rid, h.department_id, h.job_id FROM hired_employees h
+  WHERE h.batch_id NOT IN (SELECT batch_id FROM p)),
+refs AS (
+  SELECT hs.rid, hd.batch_id FROM hs JOIN holders hd ON hd.t = 'departments' AND hd.id = hs.department_id
+  UNION SELECT hs.rid, hj.batch_id FROM hs JOIN holders hj ON hj.t = 'jobs' AND hj.id = hs.job_id),
+blk AS (SELECT batch_id, count(*) AS n FROM refs GROUP BY batch_id),
+{_DATA_ROWS},
+per AS (SELECT batch_id, count(*) AS n FROM rows GROUP BY batch_id)
+SELECT p.batch_id, blk.n IS NULL AS purged, CAST(COALESCE(blk.n, 0) AS BIGINT) AS blocking_hires,
+  CAST(CASE WHEN blk.n IS NULL THEN COALESCE(per.n, 0) ELSE 0 END AS BIGINT) AS rows_removed
+FROM p LEFT JOIN blk USING (batch_id) LEFT JOIN per USING (batch_id)
+"""

@@ -10,6 +10,7 @@ import pytest
 from starload.operators import reports, staged_sql
 from starload.plans import staging as staging_jobs
 from starload.plans import store_jobs
+from starload.plans.incremental_report import run_incremental_quarter_report
 from starload.streaming import first_arrivals, line_validation
 from starload.tables import TABLE_NAMES
 
@@ -35,6 +36,10 @@ ORACLES = [
     ("committed_export", store_jobs.run_committed_export, reports.DEDUPE_BY_KEY_SQL),
     ("batch_verdict", staging_jobs.run_batch_verdict, staged_sql.BATCH_VERDICT_SQL),
     ("load_batch", store_jobs.run_load_batch, staged_sql.LOAD_BATCH_SQL),
+    ("batch_rollback", store_jobs.run_batch_rollback, staged_sql.BATCH_ROLLBACK_SQL),
+    ("recover_interrupted_batches", store_jobs.run_recover_interrupted_batches, staged_sql.RECOVER_INTERRUPTED_BATCHES_SQL),
+    ("batch_cascade_purge", store_jobs.run_batch_cascade_purge, staged_sql.BATCH_CASCADE_PURGE_SQL),
+    ("incremental_quarter_report", run_incremental_quarter_report, reports.INCREMENTAL_QUARTER_REPORT_SQL),
     ("streaming_line_validation", line_validation.run_streaming_line_validation, staged_sql.STREAMING_LINE_VALIDATION_SQL),
     ("streaming_first_arrivals", first_arrivals.run_streaming_first_arrivals, staged_sql.STREAMING_FIRST_ARRIVALS_SQL),
 ]
