@@ -133,7 +133,7 @@ def orphan_references(
     deps = known_ids(departments, control).select(F.col("id").alias("department_id"), F.lit(True).alias("_d"))
     jbs = known_ids(jobs, control).select(F.col("id").alias("job_id"), F.lit(True).alias("_j"))
     h = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=["department_id", "job_id"])
         .select("id", "department_id", "job_id")
         .join(deps, "department_id", "left")
         .join(jbs, "job_id", "left")
@@ -177,7 +177,7 @@ def approx_distinct_names(hires: DataFrame, control: DataFrame) -> DataFrame:
     a bounded number of names per group.
     """
     keys = ["department_id", "year"]
-    h = committed_hires(hires, control).select(
+    h = committed_hires(hires, control, columns=["name", "datetime", "department_id"]).select(
         "department_id", year_of(F.col("datetime")).alias("year"), "name"
     )
     est = h.groupBy(*keys).agg(
@@ -202,7 +202,9 @@ def approx_distinct_names(hires: DataFrame, control: DataFrame) -> DataFrame:
 def approx_hire_lag_quantiles(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Per hire year: hires and the 0.5 / 0.9 / 0.99 quantiles of the lag (days)
     between the hire time and the creation of the batch that stored it."""
-    h = committed_hires(hires, control, keep_created_at=True).where(F.col("datetime").isNotNull())
+    h = committed_hires(hires, control, keep_created_at=True, columns=["datetime"]).where(
+        F.col("datetime").isNotNull()
+    )
     lag = (F.unix_micros("created_at") - epoch_micros_utc(F.col("datetime"))) / F.lit(MICROS_PER_DAY)
     q = (
         h.select(year_of(F.col("datetime")).alias("year"), lag.cast("double").alias("lag"))
@@ -221,7 +223,7 @@ def approx_hire_lag_quantiles(hires: DataFrame, control: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact reports above.
+# Cross-check SQL (DuckDB dialect) for the exact reports above.
 ROW_COUNTS_SQL = """
 SELECT t.table_name, c.status, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT t.id) AS BIGINT) AS distinct_ids
 FROM (SELECT 'departments' AS table_name, id, batch_id FROM departments

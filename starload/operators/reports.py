@@ -17,6 +17,10 @@ from starload.operators.visibility import committed_dimension, committed_hires
 DEFAULT_YEAR = 2021
 REPORT_NAMES = ("hires_per_quarter", "departments_above_avg")
 
+# Columns each report reads from the committed hires (see committed_hires).
+TIME_DEPT_JOB = ["datetime", "department_id", "job_id"]
+TIME_DEPT = ["datetime", "department_id"]
+
 
 def _quarter_counts(ts: Column) -> list[Column]:
     return [F.count_if(quarter_of(ts) == q).alias(f"Q{q}") for q in (1, 2, 3, 4)]
@@ -45,7 +49,7 @@ def star_join(
 
 def quarter_pivot(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Hires per department id, job id and year, spread over Q1..Q4 (zero-filled)."""
-    h = committed_hires(hires, control).where(F.col("datetime").isNotNull())
+    h = committed_hires(hires, control, columns=TIME_DEPT_JOB).where(F.col("datetime").isNotNull())
     return h.groupBy(
         "department_id", "job_id", year_of(F.col("datetime")).alias("year")
     ).agg(*_quarter_counts(F.col("datetime")))
@@ -53,7 +57,7 @@ def quarter_pivot(hires: DataFrame, control: DataFrame) -> DataFrame:
 
 def group_count(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Hires per department id and year (NULL year for a NULL hire time)."""
-    h = committed_hires(hires, control)
+    h = committed_hires(hires, control, columns=TIME_DEPT)
     return h.groupBy("department_id", year_of(F.col("datetime")).alias("year")).agg(
         F.count(F.lit(1)).alias("hired")
     )
@@ -62,7 +66,7 @@ def group_count(hires: DataFrame, control: DataFrame) -> DataFrame:
 def mean_group_size(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Per year: hiring departments, hires, and the mean hires per hiring department."""
     per_dept = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=TIME_DEPT)
         .where(F.col("datetime").isNotNull())
         .groupBy(year_of(F.col("datetime")).alias("year"), "department_id")
         .agg(F.count(F.lit(1)).alias("hired"))
@@ -107,7 +111,7 @@ def hires_per_quarter(
     smallest member in binary order; rows are sorted by both names the same way.
     """
     counts = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=TIME_DEPT_JOB)
         .where(in_year(F.col("datetime"), year))
         .groupBy("department_id", "job_id")
         .agg(*_quarter_counts(F.col("datetime")))
@@ -123,7 +127,7 @@ def hires_per_quarter_by_year(
 ) -> DataFrame:
     """`hires_per_quarter` for every calendar year at once."""
     counts = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=TIME_DEPT_JOB)
         .where(F.col("datetime").isNotNull())
         .groupBy("department_id", "job_id", year_of(F.col("datetime")).alias("year"))
         .agg(*_quarter_counts(F.col("datetime")))
@@ -160,7 +164,7 @@ def departments_above_avg(
     """Departments whose hires in `year` exceed the mean per hiring department,
     largest first."""
     per_dept = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=TIME_DEPT)
         .where(in_year(F.col("datetime"), year))
         .groupBy("department_id")
         .agg(F.count(F.lit(1)).alias("hired"))
@@ -178,7 +182,7 @@ def departments_above_avg_by_year(
 ) -> DataFrame:
     """`departments_above_avg` for every calendar year at once."""
     per_dept = (
-        committed_hires(hires, control)
+        committed_hires(hires, control, columns=TIME_DEPT)
         .where(F.col("datetime").isNotNull())
         .groupBy(year_of(F.col("datetime")).alias("year"), "department_id")
         .agg(F.count(F.lit(1)).alias("hired"))
@@ -204,7 +208,7 @@ def run_report(
     raise ValueError(f"unknown report {name!r}; known reports: {', '.join(REPORT_NAMES)}")
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over the stored tables
+# Cross-check SQL (DuckDB dialect) for the reports above, over the stored tables
 # registered as views under their own names. Used by the tests as an oracle.
 COMMITTED_CTE = """
 WITH ok AS (SELECT batch_id, created_at FROM batch_control WHERE status = 'SUCCESS'),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staged-line jobs and status folding.
+"""Cross-check SQL (DuckDB dialect) for the staged-line jobs and status folding.
 
 The tests run these over the stored tables and staged lines registered as
 views under their own names, and compare them with the Spark jobs. They

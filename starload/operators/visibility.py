@@ -53,10 +53,20 @@ HIRE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id", "batch_id"]
 
 
 def committed_hires(
-    hires: DataFrame, control: DataFrame, keep_created_at: bool = False
+    hires: DataFrame,
+    control: DataFrame,
+    keep_created_at: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """One row per committed hire id, as stored, from its earliest committed batch."""
-    return earliest_batch_rows(hires, control, HIRE_COLUMNS, keep_created_at=keep_created_at)
+    """One row per committed hire id, as stored, from its earliest committed batch.
+
+    `columns` narrows the row to what the caller reads. Rows of one id within
+    one batch are copies, so the survivor's values do not depend on it, while
+    the shuffle by id carries only those columns (Catalyst cannot prune fields
+    inside the aggregated struct by itself).
+    """
+    cols = HIRE_COLUMNS if columns is None else ["id", *[c for c in columns if c not in ("id", "batch_id")], "batch_id"]
+    return earliest_batch_rows(hires, control, cols, keep_created_at=keep_created_at)
 
 
 def committed_dimension(dim: DataFrame, control: DataFrame, name_col: str) -> DataFrame:

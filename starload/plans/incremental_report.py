@@ -59,7 +59,9 @@ def _as_committed(control: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _counts(hires: DataFrame, control: DataFrame, sign: int) -> DataFrame:
-    h = committed_hires(hires, control).where(F.col("datetime").isNotNull())
+    h = committed_hires(hires, control, columns=["datetime", "department_id", "job_id"]).where(
+        F.col("datetime").isNotNull()
+    )
     return h.groupBy(year_of(F.col("datetime")).alias("year"), "department_id", "job_id").agg(
         *[(F.count_if(quarter_of(F.col("datetime")) == q) * sign).alias(f"Q{q}") for q in (1, 2, 3, 4)]
     )
