@@ -90,6 +90,19 @@ def _parsed(lines: DataFrame, table: Column) -> DataFrame:
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all task slots when the scan gives fewer splits.
+
+    Parsing is CPU work per line. A large input already arrives in many
+    splits and is left alone; a small one (a single row group, say) would
+    otherwise be parsed by one task, so it is redistributed round-robin.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     """Lines of accepted files, typed, with their drop and table and these flags:
 
@@ -99,7 +112,7 @@ def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     - `table_ok`: no file of the same drop and table has one.
     """
     pattern = drop_file_pattern(root)
-    accepted = lines.where(F.col("file_path").rlike(pattern)).select(
+    accepted = spread(lines.where(F.col("file_path").rlike(pattern))).select(
         F.regexp_extract("file_path", pattern, 2).alias("drop"),
         F.regexp_extract("file_path", pattern, 1).alias("table_name"),
         "file_path",
@@ -108,13 +121,14 @@ def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         "staged_at",
     )
     parsed = _parsed(accepted, F.col("table_name"))
-    per_file = parsed.groupBy("file_path").agg(
+    # One row per file; the table flag is derived from it, and both reach the
+    # lines through a single join on the (small) per-file table.
+    per_file = parsed.groupBy("file_path", "drop", "table_name").agg(
         (F.count_if(~F.col("arity_ok")) == 0).alias("file_ok")
     )
-    per_table = parsed.groupBy("drop", "table_name").agg(
-        (F.count_if(~F.col("arity_ok")) == 0).alias("table_ok")
-    )
-    return parsed.join(per_file, "file_path").join(per_table, ["drop", "table_name"])
+    per_table = per_file.groupBy("drop", "table_name").agg(F.min("file_ok").alias("table_ok"))
+    flags = per_file.join(per_table, ["drop", "table_name"]).select("file_path", "file_ok", "table_ok")
+    return parsed.join(flags, "file_path")
 
 
 def typed_hire_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
