@@ -2,8 +2,9 @@
 
 A load of one drop:
 
-1. records the batch as PENDING (so a stop leaves it recoverable);
-2. parses the drop's lines once and persists them for all checks;
+1. records the batch as PENDING before reading any line (so a stop leaves
+   it recoverable);
+2. parses the drop's lines once and checkpoints them for all checks;
 3. validates against the committed ids (rows of SUCCESS batches);
 4. on success appends the new rows, stamped with the batch id, to
    departments, jobs and hired_employees, then records SUCCESS;
@@ -70,8 +71,9 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
     """Load each given drop (default: every staged drop) as its own batch,
     all checked against the store as it is now.
 
-    Drops are independent: none sees another's rows. Returns one row per drop
-    with its status and inserted counts.
+    Drops are independent: none sees another's rows. A drop whose batch
+    already succeeded is not loaded again. Returns one row per drop with its
+    status and inserted counts.
     """
     pattern = drop_file_pattern(root)
     if drops is not None:
@@ -79,30 +81,46 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
             # A plain substring test that the Parquet scan can evaluate itself.
             lines = lines.where(F.col("file_path").contains(f"/{drops[0]}-"))
         lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(drops))
-    staged = staged_lines(lines, root).checkpoint(eager=True)
-    control = store.control()
+    # Drop names come from the paths alone; no line is read before PENDING is recorded.
+    names = sorted(
+        r[0]
+        for r in lines.where(F.col("file_path").rlike(pattern))
+        .select(F.regexp_extract("file_path", pattern, 2))
+        .distinct()
+        .collect()
+    )
+    for name in names:
+        batch_id_for_drop(name)
+    done = {
+        r[0]
+        for r in store.control()
+        .where((F.col("status") == SUCCESS) & F.col("batch_id").isin(names))
+        .select("batch_id")
+        .collect()
+    }
+    todo = [n for n in names if n not in done]
+    if not todo:
+        return _read_back(store, names)
+    for batch_id in todo:
+        store.drop_batch(batch_id)
+    store.log_status(todo, PENDING)
+
+    todo_lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(todo))
+    staged = staged_lines(todo_lines, root).checkpoint(eager=True)
     known = staging.relevant_known(
-        staging.known_keys(store.departments, store.jobs, store.hired_employees, control), staged
+        staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control()), staged
     ).checkpoint(eager=True)
     outcomes = (
         quality.drop_outcomes(staged, known)
         .withColumn("batch_id", F.col("drop"))
         .checkpoint(eager=True)
     )
-    done = control.where(F.col("status") == SUCCESS).select("batch_id")
-    todo = outcomes.join(done, "batch_id", "left_anti").checkpoint(eager=True)
-    names = [r[0] for r in outcomes.select("batch_id").collect()]
-    if todo.isEmpty():
-        return _read_back(store, names)
-    for row in todo.select("batch_id").collect():
-        store.drop_batch(row[0])
-    store.log_statuses(todo.select("batch_id", F.lit(PENDING).alias("status")))
-    ok = todo.where(F.col("status") == SUCCESS).select("drop", "batch_id")
+    ok = outcomes.where(F.col("status") == SUCCESS).select("drop", "batch_id")
     flagged = quality.with_new_flag(staged, known).join(ok, "drop")
     for spec in LOAD_ORDER:
         store.append(spec.name, _new_rows(flagged, spec))
-    store.log_statuses(todo.select("batch_id", "status"))
-    store.write_run_results(_run_results(todo))
+    store.log_statuses(outcomes.select("batch_id", "status"))
+    store.write_run_results(_run_results(outcomes))
     return _read_back(store, names)
 
 
