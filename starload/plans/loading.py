@@ -75,6 +75,11 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
     already succeeded is not loaded again. Returns one row per drop with its
     status and inserted counts.
     """
+    return _read_back(store, _load(store, lines, drops, root))
+
+
+def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) -> list[str]:
+    """Load the drops (see `load_drops`) and return their batch ids."""
     pattern = drop_file_pattern(root)
     if drops is not None:
         if len(drops) == 1:
@@ -100,7 +105,7 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
     }
     todo = [n for n in names if n not in done]
     if not todo:
-        return _read_back(store, names)
+        return names
     for batch_id in todo:
         store.drop_batch(batch_id)
     store.log_status(todo, PENDING)
@@ -121,7 +126,7 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
         store.append(spec.name, _new_rows(flagged, spec))
     store.log_statuses(outcomes.select("batch_id", "status"))
     store.write_run_results(_run_results(outcomes))
-    return _read_back(store, names)
+    return names
 
 
 def _read_back(store: Store, batch_ids: list[str]) -> DataFrame:
@@ -175,17 +180,10 @@ def load_all_drops(store: Store, lines: DataFrame, root: str = LANDING_ROOT) ->
         .orderBy("drop")
         .collect()
     ]
-    results = [load_batch(store, lines, d, root).checkpoint(eager=True) for d in names]
-    spark = store.spark
-    if not results:
-        return spark.createDataFrame(
-            [], "seq int, drop string, status string, departments_inserted bigint, jobs_inserted bigint, hired_employees_inserted bigint"
-        )
-    order = spark.createDataFrame(list(enumerate(names, start=1)), "seq int, drop string")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return order.join(out, "drop").select("seq", *RESULT_COLUMNS)
+    for d in names:
+        _load(store, lines, [d], root)
+    order = store.spark.createDataFrame(list(enumerate(names, start=1)), "seq int, drop string")
+    return order.join(_read_back(store, names), "drop").select("seq", *RESULT_COLUMNS)
 
 
 def quarantine_lines(store: Store, lines: DataFrame, target: str, root: str = LANDING_ROOT) -> DataFrame:
