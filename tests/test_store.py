@@ -179,3 +179,17 @@ def test_survivor_per_id_needs_no_shuffle_on_the_store(spark):
     assert scan and "Bucketed: true" in scan[0]
     # The only exchanges left belong to the small control side, never to the hires.
     assert "Exchange hashpartitioning(id" not in plan
+
+
+def test_pending_is_recorded_before_any_line_is_read(spark):
+    from pyspark.sql import functions as F
+
+    store = empty_store(spark)
+    # Lines whose text cannot be read: any load that reads them stops with an error.
+    unreadable = landing(spark, GOLDEN).withColumn("line", F.raise_error(F.lit("line text unavailable")))
+    with pytest.raises(Exception):
+        loading.load_batch(store, unreadable, "g").collect()
+    assert store.status_of("g") == "PENDING"
+    assert store.hired_employees.count() == 0
+    assert [r["batch_id"] for r in maintenance.recover_interrupted_batches(store).collect()] == ["g"]
+    assert outcome(loading.load_batch(store, landing(spark, GOLDEN), "g")) == {"g": ("SUCCESS", 4, 3, 8)}
