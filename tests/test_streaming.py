@@ -107,3 +107,29 @@ def test_ingest_loads_each_drop_once_across_restarts(spark):
     got = {r["drop"]: tuple(r) for r in ingest.read_ingest(store, work).collect()}
     assert got == {"d1": (1, "d1", "SUCCESS", 1, 1, 1), "d2": (2, "d2", "SUCCESS", 0, 0, 1)}
     assert store.hired_employees.count() == 2
+
+
+def test_quarter_counts_job_equals_batch_count_in_file_order(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    got = sorted(tuple(r) for r in quarter_counts.run_streaming_quarter_counts(spark, folder).collect())
+    hires = spark.read.parquet(f"{folder}/hired_employees.parquet").select("*", F.col("_metadata.row_index").alias("pos"))
+    ok = spark.read.parquet(f"{folder}/batch_control.parquet").where("status = 'SUCCESS'").select("batch_id")
+    first = (
+        hires.join(ok, "batch_id", "left_semi")
+        .withColumn("rn", F.row_number().over(Window.partitionBy("id").orderBy("pos")))
+        .where("rn = 1 AND datetime IS NOT NULL")
+    )
+    want = sorted(
+        tuple(r)
+        for r in first.groupBy(
+            "department_id", "job_id", F.year("datetime").alias("year"), F.quarter("datetime").alias("quarter")
+        )
+        .count()
+        .collect()
+    )
+    assert got == want
