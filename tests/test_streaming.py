@@ -133,3 +133,30 @@ def test_quarter_counts_job_equals_batch_count_in_file_order(spark):
         .collect()
     )
     assert got == want
+
+
+def test_ingest_job_equals_sequential_loads_in_arrival_order(spark):
+    from pyspark.sql import functions as F
+
+    from starload.plans import loading, store_jobs
+    from starload.sources.landing import drop_file_pattern
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    got = {r["drop"]: tuple(r) for r in ingest.run_consume_once_ingest(spark, folder).collect()}
+    store, t = store_jobs.copy_store(spark, folder)
+    pattern = drop_file_pattern()
+    order = [
+        r["drop"]
+        for r in t.landing_lines.where(F.col("file_path").rlike(pattern))
+        .groupBy(F.regexp_extract("file_path", pattern, 2).alias("drop"))
+        .agg(F.max("staged_at").alias("last"))
+        .orderBy("last", "drop")
+        .collect()
+    ]
+    want = {}
+    for seq, drop in enumerate(order, start=1):
+        r = loading.load_batch(store, t.landing_lines, drop).first()
+        want[drop] = (seq, drop, r["status"], r["departments_inserted"], r["jobs_inserted"], r["hired_employees_inserted"])
+    assert got == want
