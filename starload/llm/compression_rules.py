@@ -10,8 +10,10 @@ other way round. Short texts compress less, so the bands depend on length.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.llm.text import covered, encode, map_rows, split_words
@@ -37,6 +39,8 @@ SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, ratio double, bad_chunks bigint"
 )
+#: Place of the verdict in what `judge` returns.
+VERDICT = 6
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW) -> int:
@@ -108,3 +112,16 @@ def score_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
         yield (doc_id, *judge(text, press["zstd"]))
 
     return map_rows(docs, [id_column, text_column], rows, schema)
+
+
+def keep_good_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows whose text passes; columns are unchanged, null texts go."""
+    press = {}
+
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        if not press:
+            press["zstd"] = zstandard.ZstdCompressor(level=LEVEL)
+        return texts.map(lambda text: judge(text, press["zstd"])[VERDICT]).astype(bool)
+
+    return docs.where(passes(text_column))
