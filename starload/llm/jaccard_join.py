@@ -35,6 +35,7 @@ PERCENT = 90
 SKETCH_BITS = 1024
 #: Longer lists are split by how their sets differ from a common center before sets are paired.
 SHORT_LIST = 16
+ROWS_COMPARED = 100_000
 #: A shingle is common when at least so many of `ROWS_AT_ONCE` different texts hold it.
 COMMON_FROM = 4
 #: Most common shingles that are sent to all tasks; they only decide an order, never a result.
@@ -235,49 +236,48 @@ def difference_lists(members: DataFrame, sets: DataFrame, width: int, percent: i
 
 
 def mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lists whose sets are not all in one group yet, with the largest group of each and the length."""
+    """Lists whose sets are not all in one group yet, with their lengths."""
     grouped = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("root", "set").alias("group"))
-    largest = grouped.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"), F.sum("n").alias("length")
-    )
-    return grouped.join(largest.where("groups > 1").drop("groups"), "key")
+    counted = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("length"))
+    return grouped.join(counted.where("low != high").select("key", "length"), "key")
 
 
 def unsettled_pairs(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a list but no group yet, and may be similar by size and sketch.
 
-    In each list the sets outside its largest group are held against everything in
-    another group. Pairs that cannot be similar are never written out.
+    Pairs of one group are skipped, and pairs that cannot be similar are never
+    written out.
     """
 
-    def pair(entries: pa.Table) -> pa.RecordBatch:
-        names, groups, main, sizes = (entries[c].to_numpy() for c in ("set", "group", "main", "size"))
+    def pair(entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys, names, groups, sizes = (entries[c].to_numpy() for c in ("key", "set", "group", "size"))
         sketches = np.frombuffer(b"".join(entries["sketch"].to_pylist()), np.uint64).reshape(len(names), -1)
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in np.flatnonzero(groups != main):
-            both = sizes[i] + sizes
-            most = both - 2 * -(-percent * both // (100 + percent))
-            close = (groups != groups[i]) & (np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64) <= most)
-            b.append(names[close])
-            a.append(np.full(len(b[-1]), names[i]))
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pairs_batch(np.minimum(a, b), np.maximum(a, b))
+        left, apart = np.arange(len(names)), 0
+        while len(left):  # neighbours in a list, then those two places apart, and so on
+            apart += 1
+            left = left[left + apart < len(names)]
+            left = left[keys[left] == keys[left + apart]]
+            for start in range(0, len(left), ROWS_COMPARED):
+                a = left[start : start + ROWS_COMPARED]
+                a = a[groups[a] != groups[a + apart]]
+                both = sizes[a] + sizes[a + apart]
+                differ = np.bitwise_count(sketches[a] ^ sketches[a + apart]).sum(axis=1, dtype=np.int64)
+                a = a[differ <= both - 2 * -(-percent * both // (100 + percent))]
+                yield pairs_batch(np.minimum(names[a], names[a + apart]), np.maximum(names[a], names[a + apart]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_list = None
+        rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            if open_list is not None:
-                table = pa.concat_tables([open_list, table])
+            table = table if rest is None else pa.concat_tables([rest, table])
             keys = table["key"].to_numpy()
-            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-            for start, end in zip(cuts, cuts[1:]):
-                yield pair(table.slice(start, end - start))
-            open_list = table.slice(cuts[-1])
-        if open_list is not None and len(open_list):
-            yield pair(open_list)
-
-    entries = mixed.join(sets.select("set", "size", "sketch"), "set").select("key", "set", "group", "main", "size", "sketch")
+            last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            yield from pair(table.slice(0, last))
+            rest = table.slice(last)
+        if rest is not None:
+            yield from pair(rest)
+
+    entries = mixed.join(sets.select("set", "size", "sketch"), "set").select("key", "set", "group", "size", "sketch")
     return entries.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
@@ -291,7 +291,7 @@ def join_similar(
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     described = written(describe(texts, width), "sets")
-    entries = index_entries(texts, common_shingles(described), width, percent)
+    entries = written(index_entries(texts, common_shingles(described), width, percent), "entries")
     shared = entries.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first != last").select("key")
     lists = written(entries.join(shared, "key").distinct(), "lists")
 
