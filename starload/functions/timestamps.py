@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(Z|([+-])([0-9]{2})([0-9]{2})?)$"
+    r"(Z|([+-])([0-9]{2})([0-9]{2})?)\z"
 )
 
 # Largest offset the parser accepts, in minutes (18 hours).

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.specs import FAILED, PENDING
+from starload.specs import FAILED
 
 
 def merge_status(control: DataFrame, log: DataFrame) -> DataFrame:
@@ -34,10 +34,6 @@ def merge_status(control: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def pending_batches(control: DataFrame) -> DataFrame:
-    return control.where(F.col("status") == PENDING).select("batch_id")
-
-
 def failed_batches(control: DataFrame) -> DataFrame:
     return control.where(F.col("status") == FAILED).select("batch_id")
 

@@ -17,10 +17,8 @@ from starload.functions import epoch_micros_utc, name_key, year_of
 from starload.operators.visibility import committed_hires, known_ids, visible_rows
 from starload.specs import SUCCESS
 
-# Relative standard deviation asked of the distinct-name estimate (HyperLogLog++).
-DISTINCT_NAMES_RSD = 0.01
-# Groups whose estimate is below this many names are counted exactly.
-EXACT_NAMES_BELOW = 10_000
+# Base-2 logarithm of the buckets of the distinct-name sketch; 14 gives errors below 1%.
+SKETCH_BITS = 14
 # Accuracy of the lag quantile sketch: rank error is at most hires / accuracy.
 LAG_QUANTILE_ACCURACY = 10000
 LAG_QUANTILES = [0.5, 0.9, 0.99]
@@ -170,32 +168,14 @@ def name_collation_groups(departments: DataFrame, jobs: DataFrame, control: Data
 def approx_distinct_names(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Per department and year: exact hires and an estimate of distinct names.
 
-    Every group gets a HyperLogLog++ sketch (relative standard deviation 1%).
-    Small groups, where hash collisions between a few dozen names would move
-    the estimate by several percent, are then counted exactly: only groups
-    estimated below `EXACT_NAMES_BELOW` are re-read, so the exact pass touches
-    a bounded number of names per group.
+    Each group keeps one HyperLogLog sketch, which combines before the shuffle.
+    Missing names are not counted.
     """
-    keys = ["department_id", "year"]
-    h = committed_hires(hires, control, columns=["name", "datetime", "department_id"]).select(
-        "department_id", year_of(F.col("datetime")).alias("year"), "name"
-    )
-    est = h.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("hires"),
-        F.approx_count_distinct("name", rsd=DISTINCT_NAMES_RSD).alias("_est"),
-    )
-    small = est.where(F.col("_est") < EXACT_NAMES_BELOW).select(
-        F.col("department_id").alias("_d"), F.col("year").alias("_y")
-    )
-    same_group = F.col("department_id").eqNullSafe(F.col("_d")) & F.col("year").eqNullSafe(F.col("_y"))
-    exact = (
-        h.join(small, same_group, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("name").alias("_exact"))
-        .select(F.col("department_id").alias("_d"), F.col("year").alias("_y"), "_exact")
-    )
-    return est.join(exact, same_group, "left").select(
-        *keys, "hires", F.coalesce("_exact", "_est").alias("names")
+    hashed = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
+    return (
+        committed_hires(hires, control, columns=["name", "datetime", "department_id"])
+        .groupBy("department_id", year_of(F.col("datetime")).alias("year"))
+        .agg(F.count(F.lit(1)).alias("hires"), F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("names"))
     )
 
 

@@ -85,6 +85,9 @@ def refresh(spark: SparkSession, state: str, hires: DataFrame, control: DataFram
     )
     if changed.isEmpty():
         return version
+    if not covered.join(target, "batch_id", "left_anti").isEmpty():
+        # Rows of a batch that was undone are gone, so what they added cannot be taken back.
+        return _write_version(spark, state, _counts(hires, _as_committed(control, target), 1), target, version)
     touched = hires.join(changed, "batch_id", "left_semi").select("id").distinct()
     rows = hires.join(touched, "id", "left_semi")
     delta = _counts(rows, _as_committed(control, covered), -1).unionByName(
@@ -97,8 +100,12 @@ def refresh(spark: SparkSession, state: str, hires: DataFrame, control: DataFram
         .agg(*[F.sum(q).cast("bigint").alias(q) for q in QUARTERS])
         .where(F.greatest(*[F.abs(F.col(q)) for q in QUARTERS]) > 0)
     )
+    return _write_version(spark, state, merged, target, version)
+
+
+def _write_version(spark: SparkSession, state: str, pivot: DataFrame, target: DataFrame, version: int | None) -> int:
     nxt = 0 if version is None else version + 1
-    merged.write.mode("errorifexists").parquet(f"{state}/pivot/version={nxt}")
+    pivot.write.mode("errorifexists").parquet(f"{state}/pivot/version={nxt}")
     target.select(F.lit(nxt).cast("bigint").alias("version"), "batch_id").write.mode("append").parquet(
         f"{state}/folds"
     )

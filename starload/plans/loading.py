@@ -7,9 +7,10 @@ A load of one drop:
 2. parses the drop's lines once and checkpoints them for all checks;
 3. validates against the committed ids (rows of SUCCESS batches);
 4. on success appends the new rows, stamped with the batch id, to
-   departments, jobs and hired_employees, then records SUCCESS;
-   on failure records FAILED and appends nothing;
-5. writes one run result (status, ordered errors, inserted counts).
+   departments, jobs and hired_employees;
+5. writes one run result (status, ordered errors, inserted counts), then
+   records SUCCESS or FAILED. An error on the way removes the batch's rows and
+   records FAILED with the error's text.
 
 Rows appended by a batch stay invisible until its SUCCESS event, so readers
 never see half a batch; a batch stopped half way is undone by
@@ -18,20 +19,29 @@ never see half a batch; a batch stopped half way is undone by
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators import quality, staging
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern, staged_lines
-from starload.specs import LOAD_ORDER, PENDING, SUCCESS
-from starload.store import Store, check_batch_id
+from starload.specs import FAILED, LOAD_ORDER, PENDING, RUN_RESULT_SCHEMA, SUCCESS
+from starload.store import BATCH_ID_PATTERN, Store
 
 RESULT_COLUMNS = ["drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"]
 
 
 def batch_id_for_drop(drop: str) -> str:
-    """Batch id of a drop: the drop name itself, so reruns find earlier outcomes."""
-    return check_batch_id(drop)
+    """Batch id of a drop, the same in every run, so that reruns find earlier outcomes.
+
+    That is the drop's name, or a plain form of it with a checksum when the name
+    has characters that a partition cannot carry.
+    """
+    if BATCH_ID_PATTERN.match(drop):
+        return drop
+    return f"{re.sub('[^A-Za-z0-9_.:+-]', '_', drop)}-{hashlib.sha256(drop.encode()).hexdigest()[:12]}"
 
 
 def _new_rows(flagged: DataFrame, spec) -> DataFrame:
@@ -79,7 +89,7 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
 
 
 def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) -> list[str]:
-    """Load the drops (see `load_drops`) and return their batch ids."""
+    """Load the drops (see `load_drops`) and return their names."""
     pattern = drop_file_pattern(root)
     if drops is not None:
         if len(drops) == 1:
@@ -88,59 +98,94 @@ def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) ->
         lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(drops))
     # Drop names come from the paths alone; no line is read before PENDING is recorded.
     names = sorted(
+        {
         r[0]
         for r in lines.where(F.col("file_path").rlike(pattern))
         .select(F.regexp_extract("file_path", pattern, 2))
         .distinct()
         .collect()
+        }.union(drops or ())
     )
-    for name in names:
-        batch_id_for_drop(name)
+    batches = {name: batch_id_for_drop(name) for name in names}
     done = {
         r[0]
         for r in store.control()
-        .where((F.col("status") == SUCCESS) & F.col("batch_id").isin(names))
+        .where((F.col("status") == SUCCESS) & F.col("batch_id").isin(list(batches.values())))
         .select("batch_id")
         .collect()
     }
-    todo = [n for n in names if n not in done]
+    todo = {name: batch for name, batch in batches.items() if batch not in done}
     if not todo:
         return names
-    for batch_id in todo:
+    for batch_id in todo.values():
         store.drop_batch(batch_id)
-    store.log_status(todo, PENDING)
+    store.log_status(list(todo.values()), PENDING)
+    try:
+        _validate_and_append(store, lines, todo, root)
+    except Exception as error:
+        _undo(store, todo, str(error))
+    return names
+
+
+def _undo(store: Store, todo: dict[str, str], error: str) -> None:
+    """Remove what failed loads appended, mark them FAILED and record the error."""
+    for batch_id in todo.values():
+        store.drop_batch(batch_id)
+    store.log_status(list(todo.values()), FAILED)
+    outcomes = store.spark.createDataFrame([(b, d, FAILED, [error]) for d, b in todo.items()], "batch_id string, drop string, status string, errors array<string>")
+    zeros = {f"{s.name}_inserted": F.lit(0).cast("bigint") for s in LOAD_ORDER}
+    store.write_run_results(_run_results(outcomes.withColumns(zeros)))
+
+
+def record_failures(store: Store, files: DataFrame, reason: str) -> None:
+    """Write one failed run result for each file (drop, file_path) that no load may read any more."""
+    store.write_run_results(
+        files.select(
+            F.concat_ws("/", "drop", F.regexp_extract("file_path", "[^/]+/[^/]+$", 0)).alias("batch_id"), "drop", F.lit(FAILED).alias("status"),
+            F.array(F.concat_ws(" ", "file_path", F.lit(reason))).alias("errors"),
+            F.lit(None).cast(RUN_RESULT_SCHEMA["inserted"].dataType).alias("inserted"), F.current_timestamp().alias("finished_at"),
+        )
+    )
 
-    todo_lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(todo))
+
+def _validate_and_append(store: Store, lines: DataFrame, todo: dict[str, str], root: str) -> None:
+    """Check the drops and append the new rows of good ones; a drop without lines succeeds with nothing to add.
+
+    Results are written before the status: a stop in between leaves the batch
+    PENDING, and its next load writes a newer result.
+    """
+    pattern = drop_file_pattern(root)
+    todo_lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(list(todo)))
     staged = staged_lines(todo_lines, root).checkpoint(eager=True)
     known = staging.relevant_known(
         staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control()), staged
     ).checkpoint(eager=True)
-    outcomes = (
-        quality.drop_outcomes(staged, known)
-        .withColumn("batch_id", F.col("drop"))
-        .checkpoint(eager=True)
-    )
+    named = store.spark.createDataFrame(list(todo.items()), "drop string, batch_id string")
+    outcomes = named.join(quality.drop_outcomes(staged, known), "drop", "left").select(
+        "drop", "batch_id", F.coalesce("status", F.lit(SUCCESS)).alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
+        *(F.coalesce(f"{s.name}_inserted", F.lit(0)).alias(f"{s.name}_inserted") for s in LOAD_ORDER),
+    ).checkpoint(eager=True)
     ok = outcomes.where(F.col("status") == SUCCESS).select("drop", "batch_id")
     flagged = quality.with_new_flag(staged, known).join(ok, "drop")
     for spec in LOAD_ORDER:
         store.append(spec.name, _new_rows(flagged, spec))
-    store.log_statuses(outcomes.select("batch_id", "status"))
     store.write_run_results(_run_results(outcomes))
-    return names
+    store.log_statuses(outcomes.select("batch_id", "status"))
 
 
-def _read_back(store: Store, batch_ids: list[str]) -> DataFrame:
+def _read_back(store: Store, names: list[str]) -> DataFrame:
     """Outcome per drop as the store now records it: status and rows per table.
 
     Only the partitions of the given batches are scanned.
     """
     spark = store.spark
-    drops = spark.createDataFrame([(b, b) for b in batch_ids], "drop string, batch_id string")
+    batches = {name: batch_id_for_drop(name) for name in names}
+    drops = spark.createDataFrame(list(batches.items()), "drop string, batch_id string")
     counts = None
     for spec in LOAD_ORDER:
         c = (
             store.table(spec.name)
-            .where(F.col("batch_id").isin(batch_ids))
+            .where(F.col("batch_id").isin(list(batches.values())))
             .groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias(f"{spec.name}_inserted"))
         )

@@ -11,12 +11,12 @@ from starload.store import Store, check_batch_id
 
 
 def apply_status_log(store: Store) -> DataFrame:
-    """Fold every pending status write into a new control snapshot and return it.
+    """The control table with every status write applied.
 
     Inserts new batches, overwrites statuses by log order and keeps each
     batch's first creation time. Re-running with the same log changes nothing.
     """
-    return store.fold_log()
+    return store.control()
 
 
 def _rows_per_batch(store: Store, batch_ids: list[str]) -> dict[tuple[str, str], int]:
@@ -37,9 +37,9 @@ def _rows_per_batch(store: Store, batch_ids: list[str]) -> dict[tuple[str, str],
 
 
 def default_rollback_batch(store: Store) -> str | None:
-    """The PENDING batch of the control snapshot with the latest creation time."""
+    """The batch that is PENDING now with the latest creation time."""
     row = (
-        store.control_snapshot()
+        store.control()
         .where(F.col("status") == PENDING)
         .orderBy(F.desc("created_at"), F.desc("batch_id"))
         .select("batch_id")
@@ -99,7 +99,7 @@ def recover_interrupted_batches(store: Store) -> DataFrame:
 
 
 def default_purge_set(store: Store) -> list[str]:
-    return [r[0] for r in store.control_snapshot().where(F.col("status") == FAILED).select("batch_id").collect()]
+    return [r[0] for r in store.control().where(F.col("status") == FAILED).select("batch_id").collect()]
 
 
 def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame
     for b in go:
         store.drop_batch(b)
     if go:
-        store.fold_log(drop_batches=spark.createDataFrame([(b,) for b in go], "batch_id string"))
+        store.forget_batches(spark.createDataFrame([(b,) for b in go], "batch_id string"))
     rows = [
         (
             r["batch_id"],

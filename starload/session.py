@@ -40,7 +40,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared working folder (created on first write)."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def unique_name(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -3,19 +3,15 @@
 Layout (all managed tables of one database):
 
 - `departments`, `jobs`, `hired_employees`: partitioned by `batch_id`, so a
-  batch is appended as new partitions and undone by dropping them. Hires are
-  also bucketed by `id`: the per-id survivor of the reports is then computed
-  inside each bucket, with no shuffle, and only committed batches' partitions
-  are read (dynamic partition pruning on the control join);
+  batch is appended as new partitions and undone by dropping them. Reports read
+  only the partitions of committed batches (dynamic partition pruning);
 - `batch_log`: append-only status writes (`event_id` orders them);
-- `batch_control`: snapshots of the folded status table, partitioned by
-  `snapshot`; `control_snapshots` records each snapshot and the last log
-  event folded into it. A snapshot becomes current only once its row in
-  `control_snapshots` is written;
+- `batch_control`: the status of batches that are older than the log;
+- `purged_batches`: batches that were purged, with the last log event before;
 - `run_results`: one JSON record per load (status, ordered errors, counts).
 
-Readers see the current status: the latest snapshot with the later log
-events folded on. Appends to data tables and status events are separate
+Readers see the current status: the whole log folded onto `batch_control`, so an
+event that arrives late still counts in its place. Appends to data tables and status events are separate
 commits, so a batch only becomes visible with its SUCCESS event, written after
 its last append. The store assumes one writer at a time.
 """
@@ -33,6 +29,7 @@ from pyspark.sql import types as T
 from starload.operators.batches import merge_status
 from starload.session import ensure_checkpoint_dir
 from starload.specs import (
+    BATCH_CONTROL_SCHEMA,
     BATCH_LOG_SCHEMA,
     DEPARTMENTS,
     HIRED_EMPLOYEES,
@@ -47,10 +44,6 @@ BATCH_ID_PATTERN = re.compile(r"^[A-Za-z0-9_.:+-]+$")
 
 DATA_TABLES = tuple(s.name for s in LOAD_ORDER)
 
-# Default number of id buckets of the stored hires. Size it so that one
-# batch's bucket files stay large (hundreds of MB) at the expected batch size.
-HIRE_BUCKETS = 16
-
 
 def check_batch_id(batch_id: str) -> str:
     if not isinstance(batch_id, str) or not BATCH_ID_PATTERN.match(batch_id):
@@ -58,12 +51,6 @@ def check_batch_id(batch_id: str) -> str:
     return batch_id
 
 
-def new_batch_id() -> str:
-    """Clock seconds plus a random suffix, so two runs in one second differ."""
-    now = datetime.now(timezone.utc)
-    return f"{now:%Y%m%d_%H%M%S}_{uuid.uuid4().int % 1_000_000:06d}"
-
-
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -71,19 +58,9 @@ def _ddl(schema: T.StructType) -> str:
 class Store:
     """Handle on a store database; all reads and writes are DataFrame jobs."""
 
-    def __init__(self, spark: SparkSession, database: str, hire_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
-        self._hire_buckets = hire_buckets
-
-    @property
-    def hire_buckets(self) -> int:
-        """Number of id buckets of the stored hires (read from the catalog)."""
-        if self._hire_buckets is None:
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name('hired_employees')}").collect()
-            found = [r[1] for r in rows if r[0] == "Num Buckets"]
-            self._hire_buckets = int(found[0]) if found else 0
-        return self._hire_buckets
 
     # ------------------------------------------------------------------ setup
     @classmethod
@@ -92,32 +69,19 @@ class Store:
         spark: SparkSession,
         location: str,
         database: str | None = None,
-        hire_buckets: int = HIRE_BUCKETS,
     ) -> "Store":
         """Create an empty store in a new database at `location`."""
         ensure_checkpoint_dir(spark)
         db = database or f"starload_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-        store = cls(spark, db, hire_buckets)
+        store = cls(spark, db)
         for spec in LOAD_ORDER:
-            bucketed = (
-                f" CLUSTERED BY (id) INTO {int(hire_buckets)} BUCKETS"
-                if spec is HIRED_EMPLOYEES and hire_buckets
-                else ""
-            )
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {store.name(spec.name)} ({_ddl(spec.stored_schema)}) "
-                f"USING parquet PARTITIONED BY (batch_id){bucketed}"
+                f"USING parquet PARTITIONED BY (batch_id)"
             )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} "
-            "(batch_id string, status string, created_at timestamp, snapshot bigint) "
-            "USING parquet PARTITIONED BY (snapshot)"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {store.name('control_snapshots')} "
-            "(snapshot bigint, applied_event_id bigint, written_at timestamp) USING parquet"
-        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} ({_ddl(BATCH_CONTROL_SCHEMA)}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('purged_batches')} (batch_id string, event_id bigint) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('batch_log')} ({_ddl(BATCH_LOG_SCHEMA)}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('run_results')} ({_ddl(RUN_RESULT_SCHEMA)}) USING json")
         return store
@@ -139,7 +103,7 @@ class Store:
             store._insert(spec.name, df)
         if log is not None:
             store._insert("batch_log", log.select(*BATCH_LOG_SCHEMA.fieldNames()))
-        store._write_snapshot(control.select("batch_id", "status", "created_at"), applied_event_id=None)
+        store._insert("batch_control", control)
         return store
 
     def name(self, table: str) -> str:
@@ -148,9 +112,9 @@ class Store:
     def _insert(self, table: str, df: DataFrame) -> None:
         schema = self.spark.table(self.name(table)).schema
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if table == HIRED_EMPLOYEES.name and self.hire_buckets:
-            # One writer per bucket, so each batch gets one file per bucket.
-            out = out.repartition(self.hire_buckets, "id")
+        if table in SPECS:
+            # Few files per batch; Spark splits a large batch over several writers.
+            out = out.hint("rebalance", "batch_id")
         out.write.insertInto(self.name(table))
 
     # ------------------------------------------------------------------ reads
@@ -182,60 +146,31 @@ class Store:
     def batch_log(self) -> DataFrame:
         return self.table("batch_log")
 
-    def _current_snapshot(self) -> tuple[int | None, int | None]:
-        row = (
-            self._fresh("control_snapshots")
-            .orderBy(F.desc("snapshot"))
-            .select("snapshot", "applied_event_id")
-            .first()
-        )
-        return (row[0], row[1]) if row else (None, None)
-
-    def control_snapshot(self) -> DataFrame:
-        """The latest written control snapshot (`batch_id, status, created_at`)."""
-        snap, _ = self._current_snapshot()
-        ctl = self._fresh("batch_control")
-        if snap is None:
-            return ctl.where(F.lit(False)).select("batch_id", "status", "created_at")
-        return ctl.where(F.col("snapshot") == F.lit(snap)).select("batch_id", "status", "created_at")
-
     def control(self) -> DataFrame:
-        """Current status of every batch: snapshot plus later status writes."""
-        _, applied = self._current_snapshot()
-        log = self.batch_log
-        if applied is not None:
-            log = log.where(F.col("event_id") > F.lit(applied))
-        return merge_status(self.control_snapshot(), log)
+        """Current status of every batch that was not purged.
+
+        A purged batch comes back only with a status written after the purge.
+        """
+        log, purged = self.batch_log, self._fresh("purged_batches").groupBy("batch_id").agg(F.max("event_id").alias("purged_at"))
+        gone = purged.join(log.groupBy("batch_id").agg(F.max("event_id").alias("last")), "batch_id", "left").where(
+            F.coalesce("last", F.lit(0)) <= F.col("purged_at")
+        )
+        return merge_status(self._fresh("batch_control"), log).join(gone, "batch_id", "left_anti")
 
     def status_of(self, batch_id: str) -> str | None:
         row = self.control().where(F.col("batch_id") == batch_id).select("status").first()
         return row[0] if row else None
 
     def run_results(self) -> DataFrame:
-        return self.table("run_results")
+        """The latest result of every load; an interrupted load may have written one more before."""
+        latest = self.table("run_results").groupBy("batch_id").agg(F.max_by(F.struct(*RUN_RESULT_SCHEMA.fieldNames()), "finished_at").alias("r"))
+        return latest.select("r.*")
 
     # ----------------------------------------------------------------- writes
-    def _write_snapshot(self, control: DataFrame, applied_event_id: int | None) -> int:
-        snap, _ = self._current_snapshot()
-        nxt = 0 if snap is None else snap + 1
-        self._insert("batch_control", control.withColumn("snapshot", F.lit(nxt)))
-        meta = self.spark.createDataFrame(
-            [(nxt, applied_event_id, datetime.now(timezone.utc))],
-            "snapshot bigint, applied_event_id bigint, written_at timestamp",
-        )
-        meta.write.insertInto(self.name("control_snapshots"))
-        return nxt
-
-    def fold_log(self, drop_batches: DataFrame | None = None) -> DataFrame:
-        """Write the current status as a new snapshot (minus `drop_batches`) and
-        return it. Safe to repeat: the same log gives the same table."""
-        last = self.batch_log.agg(F.max("event_id")).first()[0]
-        current = self.control()
-        if drop_batches is not None:
-            current = current.join(drop_batches.select("batch_id"), "batch_id", "left_anti")
-        current = current.checkpoint(eager=True)
-        self._write_snapshot(current, last)
-        return self.control_snapshot()
+    def forget_batches(self, batches: DataFrame) -> None:
+        """Leave purged batches out of the current status."""
+        last = self.batch_log.agg(F.max("event_id")).first()[0] or 0
+        self._insert("purged_batches", batches.select("batch_id", F.lit(last).alias("event_id")))
 
     def log_status(self, batch_ids: list[str], status: str) -> None:
         """Append one status write per batch (event ids continue the log)."""

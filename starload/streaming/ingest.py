@@ -1,11 +1,13 @@
 """Consume staged drops from a stream of files, loading each drop exactly once.
 
-Each micro-batch brings new staged lines. Its drops are loaded one after
-another, ordered by their latest arrival time and then by name, each as its
-own batch that sees the rows of drops loaded before it. The stream checkpoint
-records consumed files; a replayed micro-batch finds its drops already
-loaded (by batch id) or consumed and adds nothing. Files of a drop that
-arrive after the drop was consumed are not loaded again.
+A drop is complete only with all its files, which may arrive in several
+micro-batches. The stream therefore only stores arriving lines, tagged with their
+epoch. Once it has caught up, `load_arrived` loads the stored drops that were not
+loaded before, in the order of their latest arrival time and then of their names,
+each as its own batch that sees the rows of drops loaded before it.
+
+A file that arrives after its drop was loaded is never added silently: it is
+recorded as a failed load of its own.
 """
 
 from __future__ import annotations
@@ -13,61 +15,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.plans.loading import _read_back, batch_id_for_drop, load_batch
+from starload.plans.loading import _read_back, load_batch, record_failures
 from starload.session import new_work_dir
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern
+from starload.specs import LANDING_SCHEMA
 from starload.store import Store
-from starload.streaming.common import run_until_caught_up, stream_table
+from starload.streaming.common import EPOCH, append_changes, run_until_caught_up, stream_table
 from starload.tables import read_tables
 
-CONSUMED_SCHEMA = "drop string, epoch bigint, position int"
-
-
-def ingest_writer(store: Store, consumed_path: str, root: str = LANDING_ROOT):
-    pattern = drop_file_pattern(root)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.persist()
-        consumed = spark.read.schema(CONSUMED_SCHEMA).parquet(consumed_path).select("drop")
-        drops = (
-            lines.where(F.col("file_path").rlike(pattern))
-            .groupBy(F.regexp_extract("file_path", pattern, 2).alias("drop"))
-            .agg(F.max("staged_at").alias("last"))
-            .join(consumed, "drop", "left_anti")
-            .orderBy("last", "drop")
-            .collect()
-        )
-        for position, row in enumerate(drops, start=1):
-            load_batch(store, lines, row["drop"], root).count()
-            spark.createDataFrame([(row["drop"], epoch_id, position)], CONSUMED_SCHEMA).write.mode("append").parquet(
-                consumed_path
-            )
-        lines.unpersist()
-
-    return write
+CONSUMED_SCHEMA = "drop string, file_path string, position int"
 
 
-def start_ingest(store: Store, lines_stream: DataFrame, work: str, root: str = LANDING_ROOT):
+def start_ingest(lines_stream: DataFrame, work: str):
+    """Store arriving lines under `work`; a replayed micro-batch is counted once when they are read."""
     spark = lines_stream.sparkSession
-    spark.createDataFrame([], CONSUMED_SCHEMA).write.mode("append").parquet(f"{work}/consumed")
+    append_changes(spark.createDataFrame([], LANDING_SCHEMA), -1, f"{work}/arrived")
     return (
         lines_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(ingest_writer(store, f"{work}/consumed", root))
+        .foreachBatch(lambda batch, epoch: append_changes(batch, epoch, f"{work}/arrived"))
         .trigger(availableNow=True)
         .start()
     )
 
 
+def load_arrived(store: Store, work: str, root: str = LANDING_ROOT) -> None:
+    """Load every stored drop that was not loaded yet, and record files that came too late."""
+    spark, pattern = store.spark, drop_file_pattern(root)
+    lines = spark.read.parquet(f"{work}/arrived").drop(EPOCH).dropDuplicates(["file_path", "line_no"])
+    spark.createDataFrame([], CONSUMED_SCHEMA).write.mode("append").parquet(f"{work}/consumed")
+    consumed = spark.read.schema(CONSUMED_SCHEMA).parquet(f"{work}/consumed").checkpoint(eager=True)
+    files = (
+        lines.where(F.col("file_path").rlike(pattern))
+        .groupBy("file_path", F.regexp_extract("file_path", pattern, 2).alias("drop"))
+        .agg(F.max("staged_at").alias("staged_at"))
+        .join(consumed.select("file_path"), "file_path", "left_anti")
+        .checkpoint(eager=True)
+    )
+    late = files.join(consumed.select("drop").distinct(), "drop", "left_semi")
+    record_failures(store, late.select("drop", "file_path"), "arrived after its drop was loaded")
+    late.select("drop", "file_path", F.lit(None).cast("int").alias("position")).write.mode("append").parquet(f"{work}/consumed")
+    waiting = files.join(consumed.select("drop").distinct(), "drop", "left_anti")
+    done = consumed.agg(F.coalesce(F.max("position"), F.lit(0))).first()[0]
+    order = waiting.groupBy("drop").agg(F.max("staged_at").alias("last")).orderBy("last", "drop").select("drop")
+    for position, row in enumerate(order.collect(), start=done + 1):
+        load_batch(store, lines, row["drop"], root)
+        own = waiting.where(F.col("drop") == row["drop"])
+        own.select("drop", "file_path", F.lit(position).alias("position")).write.mode("append").parquet(f"{work}/consumed")
+
+
 def read_ingest(store: Store, work: str) -> DataFrame:
     """One row per consumed drop: consume order, status and rows added per table."""
     spark = store.spark
-    consumed = spark.read.schema(CONSUMED_SCHEMA).parquet(f"{work}/consumed").dropDuplicates(["drop"])
-    ordered = consumed.select(
-        "drop", F.row_number().over(Window.orderBy("epoch", "position")).alias("seq")
-    ).collect()
-    outcome = _read_back(store, [batch_id_for_drop(r["drop"]) for r in ordered])
-    seq = spark.createDataFrame([(r["drop"], r["seq"]) for r in ordered], "drop string, seq int")
+    consumed = spark.read.schema(CONSUMED_SCHEMA).parquet(f"{work}/consumed").where("position is not null")
+    drops = consumed.groupBy("drop").agg(F.min("position").alias("position"))
+    seq = drops.select("drop", F.row_number().over(Window.orderBy("position")).alias("seq"))
+    outcome = _read_back(store, [r["drop"] for r in drops.collect()])
     return seq.join(outcome, "drop").select(
         "seq", "drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"
     )
@@ -77,6 +79,6 @@ def run_consume_once_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     work = new_work_dir(spark, "ingest")
     store = Store.copy_of(spark, t.departments, t.jobs, t.hired_employees, t.batch_control, f"{work}/store")
-    q = start_ingest(store, stream_table(spark, f"{folder}/landing_lines.parquet"), work)
-    run_until_caught_up(q)
+    run_until_caught_up(start_ingest(stream_table(spark, f"{folder}/landing_lines.parquet"), work))
+    load_arrived(store, work)
     return read_ingest(store, work)

@@ -5,8 +5,9 @@ Hire rows arrive as a stream of files; only rows of SUCCESS batches (a static
 control table) count, and each hire id counts once with its first row in
 stream order (file arrival time, file, row position). The ids already counted
 live in a `seen` table on shared storage, which is the job's state: each
-micro-batch appends only ids not seen before, so a replay adds nothing, and
-publishes the new counts of the groups it touched.
+micro-batch appends only ids not seen in earlier ones and publishes what they add
+to each count. A micro-batch replayed after a stop finds and writes the same again,
+which readers count once.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from starload.functions import quarter_of, year_of
 from starload.operators.visibility import success_batches
 from starload.session import new_work_dir
-from starload.streaming.common import append_changes, read_latest, run_until_caught_up, stream_table
+from starload.streaming.common import append_changes, run_until_caught_up, stream_table
 
 GROUP = ["department_id", "job_id", "year", "quarter"]
-SEEN_SCHEMA = "id bigint, datetime timestamp_ntz, department_id bigint, job_id bigint, _epoch bigint"
+SEEN_SCHEMA = "id bigint, _epoch bigint"
 
 
 def ordered_hires(hire_stream: DataFrame) -> DataFrame:
@@ -44,17 +45,13 @@ def counts_writer(control: DataFrame, seen_path: str, output: str):
         firsts = rows.groupBy("id").agg(
             F.min(F.struct("_pos", "datetime", "department_id", "job_id")).alias("_f")
         ).select("id", "_f.datetime", "_f.department_id", "_f.job_id")
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-        new = firsts.join(seen.select("id"), "id", "left_anti").checkpoint(eager=True)
-        new.withColumn("_epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(seen_path)
-        touched = new.where(F.col("datetime").isNotNull()).select(
-            "department_id", "job_id", year_of(F.col("datetime")).alias("year"), quarter_of(F.col("datetime")).alias("quarter")
-        ).distinct()
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("datetime").isNotNull())
+        # Ids of this epoch are left out: a replay after a stop finds the same new ids again.
+        earlier = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("_epoch") < epoch_id)
+        new = firsts.join(earlier.select("id"), "id", "left_anti").checkpoint(eager=True)
+        new.select("id", F.lit(epoch_id).cast("bigint").alias("_epoch")).write.mode("append").parquet(seen_path)
         counts = (
-            seen.select("department_id", "job_id", year_of(F.col("datetime")).alias("year"), quarter_of(F.col("datetime")).alias("quarter"))
-            .join(touched, GROUP, "left_semi")
-            .groupBy(*GROUP)
+            new.where(F.col("datetime").isNotNull())
+            .groupBy("department_id", "job_id", year_of(F.col("datetime")).alias("year"), quarter_of(F.col("datetime")).alias("quarter"))
             .agg(F.count(F.lit(1)).alias("hired"))
         )
         append_changes(counts, epoch_id, output)
@@ -78,7 +75,9 @@ def start_quarter_counts(hire_stream: DataFrame, control: DataFrame, work: str):
 
 
 def read_quarter_counts(spark: SparkSession, work: str) -> DataFrame:
-    return read_latest(spark, f"{work}/out", GROUP).select(*GROUP, "hired")
+    """Current counts: the sum of what each epoch added, with replayed epochs counted once."""
+    added = spark.read.parquet(f"{work}/out").distinct()
+    return added.groupBy(*GROUP).agg(F.sum("hired").alias("hired"))
 
 
 def run_streaming_quarter_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each micro-batch of log rows is appended to the store's status log (rows
 already there, by event id, are skipped, so a replay adds nothing) and the
-log is folded into a new control snapshot.
+control table is the log folded onto its first state.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from starload.tables import read_tables
 def upsert_writer(store: Store):
     def write(batch: DataFrame, epoch_id: int) -> None:
         store.append_log_events(batch)
-        store.fold_log()
 
     return write
 
@@ -40,4 +39,4 @@ def run_streaming_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
     q = start_status_upsert(store, stream_table(spark, f"{folder}/batch_log.parquet"), f"{work}/checkpoint")
     run_until_caught_up(q)
-    return store.control_snapshot()
+    return store.control()

@@ -169,27 +169,63 @@ def test_purge_closure_depths(spark, purge_case):
     assert got == {"f1": (0, 0), "f2": (0, 1), "ok": (1, 1), "ok2": (1, 1)}
 
 
-def test_survivor_per_id_needs_no_shuffle_on_the_store(spark):
-    from starload.operators.visibility import committed_hires
-
-    store = empty_store(spark)
-    loading.load_batch(store, landing(spark, GOLDEN), "g").collect()
-    plan = committed_hires(store.hired_employees, store.control())._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "FileScan" in line and "hired_employees" in line]
-    assert scan and "Bucketed: true" in scan[0]
-    # The only exchanges left belong to the small control side, never to the hires.
-    assert "Exchange hashpartitioning(id" not in plan
-
-
-def test_pending_is_recorded_before_any_line_is_read(spark):
+def test_error_in_a_load_leaves_no_rows_and_is_reported(spark):
     from pyspark.sql import functions as F
 
     store = empty_store(spark)
     # Lines whose text cannot be read: any load that reads them stops with an error.
     unreadable = landing(spark, GOLDEN).withColumn("line", F.raise_error(F.lit("line text unavailable")))
-    with pytest.raises(Exception):
-        loading.load_batch(store, unreadable, "g").collect()
-    assert store.status_of("g") == "PENDING"
+    assert outcome(loading.load_batch(store, unreadable, "g")) == {"g": ("FAILED", 0, 0, 0)}
+    result = store.run_results().first()
+    assert (result["status"], result["inserted"]) == ("FAILED", None) and "line text unavailable" in result["errors"][0]
     assert store.hired_employees.count() == 0
-    assert [r["batch_id"] for r in maintenance.recover_interrupted_batches(store).collect()] == ["g"]
     assert outcome(loading.load_batch(store, landing(spark, GOLDEN), "g")) == {"g": ("SUCCESS", 4, 3, 8)}
+    assert [r["status"] for r in store.run_results().collect()] == ["SUCCESS"]
+
+
+@pytest.mark.parametrize("step", ["append", "write_run_results", "log_statuses"])
+def test_load_that_fails_at_any_step_can_be_retried(spark, monkeypatch, step):
+    store = empty_store(spark)
+    original, calls = getattr(Store, step), []
+
+    def fail_once(self, *args):
+        original(self, *args)
+        calls.append(step)
+        if len(calls) == 1:
+            raise RuntimeError("stopped here")
+
+    monkeypatch.setattr(Store, step, fail_once)
+    assert outcome(loading.load_batch(store, landing(spark, GOLDEN), "g")) == {"g": ("FAILED", 0, 0, 0)}
+    assert store.hired_employees.count() == store.departments.count() == 0
+    assert outcome(loading.load_batch(store, landing(spark, GOLDEN), "g")) == {"g": ("SUCCESS", 4, 3, 8)}
+
+
+def test_load_without_lines_succeeds_with_zeros(spark):
+    store = empty_store(spark)
+    assert outcome(loading.load_batch(store, landing(spark, {}), "none")) == {"none": ("SUCCESS", 0, 0, 0)}
+    assert store.run_results().first()["status"] == "SUCCESS"
+
+
+def test_drop_names_may_hold_any_characters(spark):
+    store = empty_store(spark)
+    lines = landing(spark, {"/landing/jobs/new jobs-000.csv": ["1,Clerk"]})
+    assert outcome(loading.load_all_drops(store, lines)) == {"new jobs": ("SUCCESS", 0, 1, 0)}
+
+
+def test_rollback_and_purge_by_default_spare_batches_committed_since(spark):
+    store = empty_store(spark)
+    loading.load_batch(store, landing(spark, GOLDEN), "g")
+    store._insert("batch_control", control(spark, [("g", "PENDING", at(1))]))
+    maintenance.rollback_batch(store)
+    maintenance.cascade_purge(store)
+    assert store.hired_employees.count() == 8
+
+
+def test_late_status_events_count_in_their_place(spark):
+    store = empty_store(spark)
+    schema = store.batch_log.schema
+    store.append_log_events(spark.createDataFrame([(5, "b1", "SUCCESS", at(5))], schema))
+    assert store.status_of("b1") == "SUCCESS"
+    store.append_log_events(spark.createDataFrame([(3, "b2", "FAILED", at(3)), (4, "b1", "PENDING", at(4))], schema))
+    got = {r["batch_id"]: (r["status"], r["created_at"].day) for r in store.control().collect()}
+    assert got == {"b1": ("SUCCESS", 4), "b2": ("FAILED", 3)}

@@ -87,7 +87,7 @@ def test_status_upsert_stream_matches_batch_merge(spark):
     _write_part(spark, src, [(2, "b3", "PENDING", at(6)), (3, "b1", "FAILED", at(4))], schema)
     q = status_upsert.start_status_upsert(store, _stream(spark, src, schema), f"{work}/ck")
     run_until_caught_up(q)
-    got = {r["batch_id"]: (r["status"], r["created_at"]) for r in store.control_snapshot().collect()}
+    got = {r["batch_id"]: (r["status"], r["created_at"]) for r in store.control().collect()}
     assert {k: v[0] for k, v in got.items()} == {"b1": "FAILED", "b2": "SUCCESS", "b3": "PENDING"}
     assert got["b1"][1] == at(1).replace(tzinfo=None) or got["b1"][1].replace(tzinfo=None) == datetime(2025, 1, 1)
 
@@ -99,16 +99,47 @@ def test_ingest_loads_each_drop_once_across_restarts(spark):
     d1 = {"/landing/departments/d1-000.csv": ["1,A"], "/landing/jobs/d1-000.csv": ["10,J"], "/landing/hired_employees/d1-000.csv": ["100,X,,1,10"]}
     d2 = {"/landing/hired_employees/d2-000.csv": ["101,Y,,1,10", "100,X,,1,10"]}
     _write_part(spark, src, _lines(d1, 0), LANDING_SCHEMA)
-    q = ingest.start_ingest(store, _stream(spark, src, LANDING_SCHEMA), work)
-    run_until_caught_up(q)
+    run_until_caught_up(ingest.start_ingest(_stream(spark, src, LANDING_SCHEMA), work))
+    ingest.load_arrived(store, work)
     _write_part(spark, src, _lines(d2, 1), LANDING_SCHEMA)
-    q = ingest.start_ingest(store, _stream(spark, src, LANDING_SCHEMA), work)
-    run_until_caught_up(q)
+    run_until_caught_up(ingest.start_ingest(_stream(spark, src, LANDING_SCHEMA), work))
+    ingest.load_arrived(store, work)
     got = {r["drop"]: tuple(r) for r in ingest.read_ingest(store, work).collect()}
     assert got == {"d1": (1, "d1", "SUCCESS", 1, 1, 1), "d2": (2, "d2", "SUCCESS", 0, 0, 1)}
     assert store.hired_employees.count() == 2
 
 
+def test_drop_split_over_two_runs_loads_whole_and_late_files_are_reported(spark):
+    work = new_work_dir(spark, "test-stream")
+    src = f"{work}/src"
+    store = Store.copy_of(spark, stored(spark, "departments", []), stored(spark, "jobs", []), stored(spark, "hired_employees", []), control(spark, []), f"{work}/store")
+    parts = [{"/landing/departments/d1-000.csv": ["1,A"]}, {"/landing/jobs/d1-000.csv": ["10,J"], "/landing/hired_employees/d1-000.csv": ["100,X,,1,10"]}]
+    for n, files in enumerate(parts):
+        _write_part(spark, src, _lines(files, n), LANDING_SCHEMA)
+        run_until_caught_up(ingest.start_ingest(_stream(spark, src, LANDING_SCHEMA), work))
+    ingest.load_arrived(store, work)
+    want = [(1, "d1", "SUCCESS", 1, 1, 1)]
+    assert [tuple(r) for r in ingest.read_ingest(store, work).collect()] == want
+    _write_part(spark, src, _lines({"/landing/jobs/d1-001.csv": ["11,K"]}, 2), LANDING_SCHEMA)
+    run_until_caught_up(ingest.start_ingest(_stream(spark, src, LANDING_SCHEMA), work))
+    ingest.load_arrived(store, work)
+    assert [tuple(r) for r in ingest.read_ingest(store, work).collect()] == want
+    failed = [r["errors"] for r in store.run_results().collect() if r["status"] == "FAILED"]
+    assert failed == [["/landing/jobs/d1-001.csv arrived after its drop was loaded"]]
+
+
+def test_replayed_epoch_adds_no_quarter_counts(spark):
+    work = new_work_dir(spark, "test-stream")
+    schema = stored(spark, "hired_employees", []).schema
+    ctl = control(spark, [("ok", "SUCCESS", at(1))])
+    spark.createDataFrame([], quarter_counts.SEEN_SCHEMA).write.parquet(f"{work}/seen")
+    hires = spark.createDataFrame([(1, "A", datetime(2021, 2, 1), 1, 10, "ok")], schema).selectExpr("*", "1 as _pos")
+    quarter_counts.counts_writer(ctl, f"{work}/seen", f"{work}/lost")(hires, 0)  # stopped before its counts were kept
+    for _ in range(2):
+        quarter_counts.counts_writer(ctl, f"{work}/seen", f"{work}/out")(hires, 0)
+    assert [tuple(r) for r in quarter_counts.read_quarter_counts(spark, work).collect()] == [(1, 10, 2021, 1, 1)]
+
+
 def test_quarter_counts_job_equals_batch_count_in_file_order(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
