@@ -85,7 +85,11 @@ class UrlModel:
         return tuple(sum(c[k] for c in self.words.values()) for k in (0, 1))
 
     def split(self, name: str) -> list[str]:
-        """The most probable words of a run-together name; unknown stretches cost per letter."""
+        """The most probable words of a run-together name.
+
+        The name as a whole costs as much as an unknown word, or every name seen
+        before would be its own best split. Single letters may fill gaps.
+        """
         total = sum(self.totals) + 1
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
@@ -93,7 +97,7 @@ class UrlModel:
             for start in range(max(0, end - LONGEST_WORD), end):
                 word = name[start:end]
                 counts = self.words.get(word)
-                if counts:
+                if counts and word != name:
                     cost = -math.log(sum(counts) / total)
                 elif end - start == 1 or start == 0 and end == len(name):
                     cost = math.log(total) + 4.0 * (end - start)
