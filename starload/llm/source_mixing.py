@@ -7,13 +7,23 @@ many of the source's words are wanted up to each moment. A document's place in
 its source's word count is turned back through that integral into a training
 position between 0 and 1. Sources that are wanted more than they hold start over,
 at most `MAX_PASSES` times. Sorting by position gives the training order.
+
+Documents are taken whole. So that one book does not make its source miss the
+target, the few long documents of each source are settled first, and the others
+fill up what these leave.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.storage import written
+
 MAX_PASSES = 3
 #: Weights of the sources in name order, repeating.
 WEIGHTS = (1, 2, 3)
@@ -22,6 +32,9 @@ SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
 #: Parts of each source whose word counts are summed on their own, so that one
 #: large source is spread over many tasks.
 PARTS = 4096
+#: A document is long when it holds more than this part of its source's words, so a
+#: source has fewer than a thousand of them.
+LONG_FROM = 0.001
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,38 +78,77 @@ def position(share: Column, early: Column, late: Column) -> Column:
     return F.when(F.abs(slope) < 1e-12, share).otherwise((root - early) / slope)
 
 
+def place_long(rows: pa.Table) -> pa.Table:
+    """Shares of the target at which each long document of one source is due.
+
+    From the longest to the shortest, each is taken once more when the words wanted
+    so far are short by over half of it; what is then missing or too much passes on
+    to the next, so the error shrinks with the documents.
+    """
+    size, rank = rows["size"].to_numpy(), rows["rank"].to_numpy()
+    passes = rows["target"][0].as_py() / rows["source_size"][0].as_py()
+    whole, missing, copies = int(passes), 0.0, np.zeros(len(size), np.int64)
+    for at in np.lexsort((rank, -size)):
+        missing += passes * size[at]
+        copies[at] = min(max(math.ceil(missing / size[at] - 0.5), whole), whole + 1, MAX_PASSES)
+        missing -= copies[at] * size[at]
+    order, middle = np.argsort(rank, kind="stable"), np.empty(len(size))
+    middle[order] = (np.cumsum(size[order]) - size[order] / 2) / size.sum()
+    shares = [[(k + m * min(1.0, passes - k)) / passes for k in range(n)] for n, m in zip(copies.tolist(), middle.tolist())]
+    return rows.drop_columns(["rank"]).append_column("shares", pa.array(shares, pa.list_(pa.float64())))
+
+
+def place_others(rows: DataFrame, taken: DataFrame, parts: int) -> DataFrame:
+    """The same for all other documents, which share what the long ones leave of the target.
+
+    `taken` has the words of long documents taken per source. A document is due in
+    each pass in which the middle of it is still wanted.
+    """
+    rows = rows.withColumn("part", F.shiftrightunsigned("rank", 40) % parts)
+    by_part = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"), F.first("target").alias("target"))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = by_part.select(
+        "source", "part", "target", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("part_size").over(Window.partitionBy("source")).alias("held"),
+    ).alias("p").join(taken.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")), "left").select(
+        "p.source", "part", "offset", "held", (F.col("target") - F.coalesce("taken", F.lit(0))).alias("wanted")
+    )
+    within = Window.partitionBy("source", "part").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d").join(
+        offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source")) & (F.col("d.part") == F.col("o.part"))
+    )
+    middle = F.col("offset") + F.col("inside") + F.col("size") / 2
+    shares = F.array(*(F.when(F.col("wanted") > 0, (middle + k * F.col("held")) / F.col("wanted")) for k in range(MAX_PASSES)))
+    return placed.select("id", "d.source", "size", "source_size", "early", "late", "target", F.filter(shares, lambda s: s < 1).alias("shares"))
+
+
 def mix_sources(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", parts: int = PARTS
 ) -> DataFrame:
     """Words taken from every document and its training positions, in the order of the first.
 
-    The order inside a source is a hash of the id and size, so reruns agree. A
-    document is taken whole in each pass in which the middle of it is wanted;
-    `positions` has one entry for each. Null and empty texts have size 0 and are
-    placed but add no words; a null source is a source of its own. Rows that
-    repeat an id count as documents of their own.
+    The order inside a source is a hash of the id and size, so reruns agree.
+    `positions` has one entry for each time a document is taken. Null and empty
+    texts have size 0 and are placed but add no words; a null source is a source of
+    its own. Rows that repeat an id count as documents of their own.
     """
     sized = docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), count_words(F.col(text_column)).alias("size")
-    ).withColumn("rank", F.xxhash64("id", "size")).withColumn("part", F.shiftrightunsigned("rank", 40) % parts)
-    by_part = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    targets = source_targets(by_part.groupBy("source").agg(F.sum("part_size").alias("source_size")))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = by_part.select("source", "part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("offset")).alias("o")
-    offsets = offsets.join(targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source"))).select("o.*", *(f"t.{c}" for c in ("source_size", "early", "late", "target")))
-    within = Window.partitionBy("source", "part").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d").join(
-        offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source")) & (F.col("d.part") == F.col("o.part"))
     )
-    middle = F.col("offset") + F.col("inside") + F.col("size") / 2
-    share = lambda turn: (middle + turn * F.col("source_size")) / F.col("target")
-    moments = F.array(*(F.when((F.col("target") > 0) & (share(k) < 1), position(share(k), F.col("early"), F.col("late"))) for k in range(MAX_PASSES)))
+    sized = written(sized.withColumn("rank", F.xxhash64("id", "size")), "sizes")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    known = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
+        "d.*", *(f"t.{c}" for c in ("source_size", "early", "late", "target"))
+    )
+    is_long = F.col("size") > LONG_FROM * F.col("source_size")
+    schema = f"id {sized.schema['id'].dataType.simpleString()}, source string, size bigint, source_size bigint, early double, late double, target double, shares array<double>"
+    long = written(known.where(is_long).groupBy("source").applyInArrow(place_long, schema), "long")
+    taken = long.groupBy("source").agg(F.sum(F.col("size") * F.size("shares")).alias("taken"))
     return (
-        placed.select(
-            F.col("id").alias(id_column), "size", "source_size", "target", F.filter(moments, lambda m: m.isNotNull()).alias("positions")
-        )
+        long.unionByName(place_others(known.where(~is_long), taken, parts))
+        .withColumn("positions", F.transform("shares", lambda s: position(s, F.col("early"), F.col("late"))))
         .withColumn("taken", F.col("size") * F.size("positions"))
         .withColumn("position", F.element_at(F.concat("positions", F.array(F.lit(1.0))), 1))
-        .orderBy("position", id_column)
-        .select(id_column, "size", "source_size", "target", "taken", "positions")
+        .orderBy("position", "id")
+        .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken", "positions")
     )

@@ -138,6 +138,17 @@ def test_mix_reaches_targets_and_agrees_with_itself(spark):
         assert own[0].target <= 3 * own[0].source_size
 
 
+def test_mix_reaches_targets_despite_long_documents(spark):
+    rng = random.Random(4)
+    sources = [rng.choice("abcd") for _ in range(300)]
+    docs = documents(spark, ["w " * int(rng.paretovariate(0.8) * 5) for _ in range(300)], sources)
+    rows = source_mixing.mix_sources(docs).collect()
+    assert len(rows) == 300 and all(p == sorted(p) and all(0 <= x <= 1 for x in p) for p in (r.positions for r in rows))
+    for source in "abcd":
+        own = [r for r in rows if sources[r.doc_id] == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target and all(r.taken <= 3 * r.size for r in own)
+
+
 def test_url_rules_and_learned_words(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?q", "http://x.com/de/", "http://x.com", None, "nothing", "http://notorg/x"]
     urls += ["http://cheap-pills.net/a", "http://cheap-pills.net/b", "http://cheappills.net/c"] + [f"http://garden{n}.net/en/" for n in range(30)]
