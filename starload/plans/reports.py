@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators import profiling, reports
+from starload.operators import profiling, reports, trends
 from starload.operators.visibility import committed_hires
+from starload.sources.landing import sent_hires
 from starload.tables import read_tables
 
 
@@ -110,3 +111,23 @@ def run_approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
 def run_approx_hire_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return profiling.approx_hire_lag_quantiles(t.hired_employees, t.batch_control)
+
+
+def run_hiring_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return trends.hiring_trend(t.hired_employees, t.departments, t.batch_control)
+
+
+def run_hiring_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return trends.hiring_forecast(t.hired_employees, t.batch_control)
+
+
+def run_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return trends.report_restatements(t.hired_employees, t.departments, t.jobs, t.batch_control)
+
+
+def run_hire_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return trends.hire_history(t.hired_employees, t.batch_control, sent_hires(t.landing_lines))

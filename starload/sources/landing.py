@@ -119,7 +119,12 @@ def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
 
 
 def typed_hire_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
-    """Hire CSV lines that convert under the five-column schema; others drop.
+    """Hire CSV lines that convert under the five-column schema; others drop."""
+    return sent_hires(lines, root).drop("staged_at")
+
+
+def sent_hires(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+    """Converted hire lines with the time they were staged.
 
     The result is the same whichever columns are read later: a line either
     converts in full or is absent.
@@ -130,7 +135,7 @@ def typed_hire_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     )
     parsed = _parsed(hire_files, F.lit(HIRED_EMPLOYEES.name))
     return parsed.where("well_formed").select(
-        "file_path", "line_no", "id", "name", "datetime", "department_id", "job_id"
+        "file_path", "line_no", "id", "name", "datetime", "department_id", "job_id", "staged_at"
     )
 
 
