@@ -24,6 +24,7 @@ from starload.specs import HIRED_EMPLOYEES, LOAD_ORDER, MAX_NAME_CHARS, SPECS, T
 
 # Error messages of a rejected drop, in the order they are reported.
 SCHEMA_MESSAGE = "{file} does not match the expected schema."
+MISSING_COLUMNS_MESSAGE = "{file} schema mismatch."
 DUPLICATE_MESSAGE = "Duplicate IDs in {file}"
 EMPTY_NAME_MESSAGES = {
     "departments": "Empty department names in departments.csv",
@@ -96,7 +97,12 @@ def nothing_new(staged: DataFrame, known: DataFrame) -> DataFrame:
 def constraint_check(staged: DataFrame, known: DataFrame) -> DataFrame:
     """Rows a load would append that break a stored constraint, counted per rule:
     `null_id`, `long_name` (over 255 characters) and `repeated_id`."""
-    rows = with_new_flag(staged, known).where("is_new")
+    return violations(with_new_flag(staged, known))
+
+
+def violations(flagged: DataFrame) -> DataFrame:
+    """`constraint_check` of lines that already carry `is_new`."""
+    rows = flagged.where("is_new")
     repeated = (
         rows.groupBy("drop", "table_name", "id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -124,9 +130,11 @@ def constraint_check(staged: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _table_flags(staged: DataFrame, known: DataFrame) -> DataFrame:
-    """Per drop and table: the verdict flags, after the per-table arity gate."""
-    s = with_new_flag(staged, known, gate="table")
+def _table_flags(s: DataFrame) -> DataFrame:
+    """Per drop and table: the verdict flags, after the per-table arity gate.
+
+    Takes lines flagged by `with_new_flag` with the gate "table".
+    """
     gated = F.col("table_ok")
     per = s.groupBy("drop", "table_name").agg(
         (~F.min("table_ok")).alias("arity_err"),
@@ -179,22 +187,27 @@ def _ordered_errors(flags: DataFrame) -> DataFrame:
 
 def batch_verdict(staged: DataFrame, known: DataFrame) -> DataFrame:
     """Each drop's validation errors in the loader's fixed order; any error fails it."""
-    out = _ordered_errors(_table_flags(staged, known))
+    return verdicts(with_new_flag(staged, known, gate="table"))
+
+
+def verdicts(flagged: DataFrame) -> DataFrame:
+    """`batch_verdict` of lines that already carry `is_new`, set with the gate "table"."""
+    out = _ordered_errors(_table_flags(flagged))
     return out.select("drop", "errors", (F.size("errors") > 0).alias("failed"))
 
 
-def drop_outcomes(staged: DataFrame, known: DataFrame) -> DataFrame:
-    """Status and new-row counts of loading each drop alone into the store.
+def drop_outcomes(flagged: DataFrame) -> DataFrame:
+    """Status and new-row counts of loading each drop, from its flagged lines.
 
-    A drop fails on any verdict error or constraint violation; its counts are
-    then 0. Otherwise each table adds its new rows.
+    `flagged` comes from `with_new_flag` with the gate "table"; it is read several
+    times, so callers keep it. A drop fails on any verdict error or constraint
+    violation; its counts are then 0. Otherwise each table adds its new rows.
     """
-    verdict = batch_verdict(staged, known)
-    broken = constraint_check(staged, known).where(F.col("rule") != "repeated_id").select("drop").distinct()
-    news = with_new_flag(staged, known).where("is_new").groupBy("drop").agg(
+    broken = violations(flagged).where(F.col("rule") != "repeated_id").select("drop").distinct()
+    news = flagged.where("is_new").groupBy("drop").agg(
         *[F.count_if(F.col("table_name") == s.name).alias(f"{s.name}_inserted") for s in LOAD_ORDER]
     )
-    out = verdict.join(broken.withColumn("_broken", F.lit(True)), "drop", "left").join(news, "drop", "left")
+    out = verdicts(flagged).join(broken.withColumn("_broken", F.lit(True)), "drop", "left").join(news, "drop", "left")
     failed = F.col("failed") | F.col("_broken").isNotNull()
     status = F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS"))
     counts = [
@@ -225,6 +238,7 @@ def required_columns(relations: dict[str, DataFrame]) -> DataFrame:
                 F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing"),
                 "rows",
                 F.lit(not missing).alias("ok"),
+                F.lit(MISSING_COLUMNS_MESSAGE.format(file=spec.file_name) if missing else None).cast("string").alias("error"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)

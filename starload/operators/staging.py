@@ -18,8 +18,6 @@ join back, so a hot id never forces all its lines into one window partition.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +27,18 @@ from starload.specs import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 FATES = ("bad_arity", "malformed", "repeat", "stored", "orphaned", "accepted")
 
 
+def known_dimension_keys(departments: DataFrame, jobs: DataFrame, control: DataFrame) -> DataFrame:
+    """`table_name, id` of every committed department and job id."""
+    parts = [known_ids(df, control).select(F.lit(name).alias("table_name"), "id") for name, df in ((DEPARTMENTS.name, departments), (JOBS.name, jobs))]
+    return parts[0].unionByName(parts[1])
+
+
 def known_keys(
     departments: DataFrame, jobs: DataFrame, hires: DataFrame, control: DataFrame
 ) -> DataFrame:
     """`table_name, id` of every committed id of the three stored tables."""
-    parts = [
-        known_ids(df, control).select(F.lit(name).alias("table_name"), "id")
-        for name, df in (
-            (DEPARTMENTS.name, departments),
-            (JOBS.name, jobs),
-            (HIRED_EMPLOYEES.name, hires),
-        )
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    own = known_ids(hires, control).select(F.lit(HIRED_EMPLOYEES.name).alias("table_name"), "id")
+    return known_dimension_keys(departments, jobs, control).unionByName(own)
 
 
 def referenced_keys(staged: DataFrame) -> DataFrame:
@@ -65,9 +62,12 @@ def relevant_known(known: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def with_known_flag(staged: DataFrame, known: DataFrame, flag: str) -> DataFrame:
-    k = known.select("table_name", F.col("id").alias("_kid"), F.lit(True).alias(flag))
-    cond = (staged["table_name"] == k["table_name"]) & (staged["id"].cast("bigint") == k["_kid"])
-    return staged.join(k, cond, "left").drop(k["table_name"]).drop("_kid")
+    """Add `flag`: true when the line's id is committed, else NULL. Lines without an
+    id stay out of the join, where they would all meet in one task."""
+    k = known.select(F.col("table_name").alias("_kt"), F.col("id").alias("_kid"), F.lit(True).alias(flag))
+    cond = (F.col("table_name") == F.col("_kt")) & (F.col("id").cast("bigint") == F.col("_kid"))
+    with_id = staged.where("id is not null").join(k, cond, "left").drop("_kt", "_kid")
+    return with_id.unionByName(staged.where("id is null").withColumn(flag, F.lit(None).cast("boolean")))
 
 
 def drop_dimension_ids(staged: DataFrame, gate: str | None = None) -> DataFrame:

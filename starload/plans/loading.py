@@ -4,7 +4,7 @@ A load of one drop:
 
 1. records the batch as PENDING before reading any line (so a stop leaves
    it recoverable);
-2. parses the drop's lines once and checkpoints them for all checks;
+2. parses the drop's lines once and keeps them for all checks;
 3. validates against the committed ids (rows of SUCCESS batches);
 4. on success appends the new rows, stamped with the batch id, to
    departments, jobs and hired_employees;
@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators import quality, staging
+from starload.session import new_work_dir
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern, staged_lines
 from starload.specs import FAILED, LOAD_ORDER, PENDING, RUN_RESULT_SCHEMA, SUCCESS
 from starload.store import BATCH_ID_PATTERN, Store
@@ -88,43 +90,50 @@ def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, r
     return _read_back(store, _load(store, lines, drops, root))
 
 
-def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) -> list[str]:
-    """Load the drops (see `load_drops`) and return their names."""
+def _drop_names(lines: DataFrame, root: str) -> list[str]:
+    """Staged drops in ascending name, from the paths alone."""
     pattern = drop_file_pattern(root)
-    if drops is not None:
-        if len(drops) == 1:
-            # A plain substring test that the Parquet scan can evaluate itself.
-            lines = lines.where(F.col("file_path").contains(f"/{drops[0]}-"))
-        lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(drops))
+    named = lines.where(F.col("file_path").rlike(pattern)).select(F.regexp_extract("file_path", pattern, 2).alias("drop"))
+    return sorted(r[0] for r in named.distinct().collect())
+
+
+def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) -> list[str]:
+    """Load the drops together (see `load_drops`) and return their names."""
     # Drop names come from the paths alone; no line is read before PENDING is recorded.
-    names = sorted(
-        {
-        r[0]
-        for r in lines.where(F.col("file_path").rlike(pattern))
-        .select(F.regexp_extract("file_path", pattern, 2))
-        .distinct()
-        .collect()
-        }.union(drops or ())
-    )
+    names = _drop_names(lines, root) if drops is None else sorted(set(drops))
+    todo = _open_batches(store, names)
+    if todo:
+        try:
+            staged, known = _parse(store, lines, todo, root)
+            _validate_and_append(store, staged, known, todo)
+        except Exception as error:
+            _undo(store, todo, str(error))
+    return names
+
+
+def _open_batches(store: Store, names: list[str]) -> dict[str, str]:
+    """Record a PENDING batch for every drop that is not loaded yet; returns them by drop."""
     batches = {name: batch_id_for_drop(name) for name in names}
-    done = {
-        r[0]
-        for r in store.control()
-        .where((F.col("status") == SUCCESS) & F.col("batch_id").isin(list(batches.values())))
-        .select("batch_id")
-        .collect()
-    }
+    loaded = store.control().where((F.col("status") == SUCCESS) & F.col("batch_id").isin(list(batches.values())))
+    done = {r[0] for r in loaded.select("batch_id").collect()}
     todo = {name: batch for name, batch in batches.items() if batch not in done}
-    if not todo:
-        return names
     for batch_id in todo.values():
         store.drop_batch(batch_id)
     store.log_status(list(todo.values()), PENDING)
-    try:
-        _validate_and_append(store, lines, todo, root)
-    except Exception as error:
-        _undo(store, todo, str(error))
-    return names
+    return todo
+
+
+def _parse(store: Store, lines: DataFrame, todo: dict[str, str], root: str) -> tuple[DataFrame, DataFrame]:
+    """Typed lines of the drops, kept in one folder per drop, and the committed keys they mention."""
+    wanted = lines.where(F.regexp_extract("file_path", drop_file_pattern(root), 2).isin(list(todo)))
+    if len(todo) == 1:
+        # A plain substring test that the Parquet scan can evaluate itself.
+        wanted = wanted.where(F.col("file_path").contains(f"/{next(iter(todo))}-"))
+    parsed, path = staged_lines(wanted, root), new_work_dir(store.spark, "staged")
+    parsed.hint("rebalance", "drop").write.partitionBy("drop").parquet(path)
+    staged = store.spark.read.schema(parsed.schema).parquet(path)
+    known = staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
+    return staged, staging.relevant_known(known, staged).checkpoint(eager=True)
 
 
 def _undo(store: Store, todo: dict[str, str], error: str) -> None:
@@ -148,27 +157,22 @@ def record_failures(store: Store, files: DataFrame, reason: str) -> None:
     )
 
 
-def _validate_and_append(store: Store, lines: DataFrame, todo: dict[str, str], root: str) -> None:
+def _validate_and_append(store: Store, staged: DataFrame, known: DataFrame, todo: dict[str, str]) -> None:
     """Check the drops and append the new rows of good ones; a drop without lines succeeds with nothing to add.
 
-    Results are written before the status: a stop in between leaves the batch
+    Every line is classified once; verdict, counts and appended rows follow from
+    that. Results are written before the status: a stop in between leaves the batch
     PENDING, and its next load writes a newer result.
     """
-    pattern = drop_file_pattern(root)
-    todo_lines = lines.where(F.regexp_extract("file_path", pattern, 2).isin(list(todo)))
-    staged = staged_lines(todo_lines, root).checkpoint(eager=True)
-    known = staging.relevant_known(
-        staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control()), staged
-    ).checkpoint(eager=True)
+    flagged = quality.with_new_flag(staged, known, gate="table").checkpoint(eager=True)
     named = store.spark.createDataFrame(list(todo.items()), "drop string, batch_id string")
-    outcomes = named.join(quality.drop_outcomes(staged, known), "drop", "left").select(
+    outcomes = named.join(quality.drop_outcomes(flagged), "drop", "left").select(
         "drop", "batch_id", F.coalesce("status", F.lit(SUCCESS)).alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
         *(F.coalesce(f"{s.name}_inserted", F.lit(0)).alias(f"{s.name}_inserted") for s in LOAD_ORDER),
     ).checkpoint(eager=True)
-    ok = outcomes.where(F.col("status") == SUCCESS).select("drop", "batch_id")
-    flagged = quality.with_new_flag(staged, known).join(ok, "drop")
+    good = flagged.join(outcomes.where(F.col("status") == SUCCESS).select("drop", "batch_id"), "drop")
     for spec in LOAD_ORDER:
-        store.append(spec.name, _new_rows(flagged, spec))
+        store.append(spec.name, _new_rows(good, spec))
     store.write_run_results(_run_results(outcomes))
     store.log_statuses(outcomes.select("batch_id", "status"))
 
@@ -213,24 +217,35 @@ def load_all_drops(store: Store, lines: DataFrame, root: str = LANDING_ROOT) ->
     """Load every staged drop in ascending drop name, one batch each, so that
     each drop sees the rows of the drops loaded before it.
 
-    The loop runs over drop names only (a short list); every step is a
-    distributed job. A rerun skips drops whose batch already succeeded.
+    Lines are parsed and stored keys looked up once for all drops; each load then
+    reads its own lines and the keys that earlier loads added. The loop runs over
+    drop names only (a short list). A rerun skips drops whose batch already succeeded.
     """
-    pattern = drop_file_pattern(root)
-    names = [
-        r[0]
-        for r in lines.where(F.col("file_path").rlike(pattern))
-        .select(F.regexp_extract("file_path", pattern, 2).alias("drop"))
-        .distinct()
-        .orderBy("drop")
-        .collect()
-    ]
-    for d in names:
-        _load(store, lines, [d], root)
+    names = _drop_names(lines, root)
+    todo = _open_batches(store, names)
+    if todo:
+        try:
+            staged, known = _parse(store, lines, todo, root)
+        except Exception as error:
+            _undo(store, todo, str(error))
+        else:
+            _load_in_turn(store, staged, known, todo)
     order = store.spark.createDataFrame(list(enumerate(names, start=1)), "seq int, drop string")
     return order.join(_read_back(store, names), "drop").select("seq", *RESULT_COLUMNS)
 
 
+def _load_in_turn(store: Store, staged: DataFrame, known: DataFrame, todo: dict[str, str]) -> None:
+    before: list[str] = []
+    for name, batch_id in todo.items():
+        # Failed loads leave no rows, so whatever these batches hold is committed.
+        added = [store.table(s.name).where(F.col("batch_id").isin(before)).select(F.lit(s.name).alias("table_name"), "id") for s in LOAD_ORDER]
+        try:
+            _validate_and_append(store, staged.where(F.col("drop") == name), reduce(DataFrame.unionByName, added, known).distinct(), {name: batch_id})
+        except Exception as error:
+            _undo(store, {name: batch_id}, str(error))
+        before.append(batch_id)
+
+
 def quarantine_lines(store: Store, lines: DataFrame, target: str, root: str = LANDING_ROOT) -> DataFrame:
     """Write every staged line a load would not store, with its reason, to the
     quarantine table `target` (appended) and return that table."""

@@ -10,16 +10,14 @@ from starload.session import ensure_checkpoint_dir
 from starload.tables import read_tables
 
 
-def _staged_and_known(spark: SparkSession, folder: str, all_keys: bool = False):
+def _staged_and_known(spark: SparkSession, folder: str):
     """Parsed staged lines and the committed keys they mention, both
     materialised once (checkpointed) because every check reads them several
-    times. With `all_keys`, every committed key is kept."""
+    times."""
     ensure_checkpoint_dir(spark)
     t = read_tables(spark, folder)
     staged = landing.staged_lines(t.landing_lines).checkpoint(eager=True)
-    known = staging.known_keys(t.departments, t.jobs, t.hired_employees, t.batch_control)
-    if not all_keys:
-        known = staging.relevant_known(known, staged)
+    known = staging.relevant_known(staging.known_keys(t.departments, t.jobs, t.hired_employees, t.batch_control), staged)
     return t, staged, known.checkpoint(eager=True)
 
 
@@ -40,15 +38,15 @@ def run_parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_arity_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.arity_gate(landing.staged_lines(read_tables(spark, folder).landing_lines))
+    return quality.arity_gate(landing.parsed_lines(read_tables(spark, folder).landing_lines))
 
 
 def run_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_keys(landing.staged_lines(read_tables(spark, folder).landing_lines))
+    return quality.duplicate_keys(landing.parsed_lines(read_tables(spark, folder).landing_lines))
 
 
 def run_null_names(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.null_names(landing.staged_lines(read_tables(spark, folder).landing_lines))
+    return quality.null_names(landing.parsed_lines(read_tables(spark, folder).landing_lines))
 
 
 def run_replayed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +79,10 @@ def run_foreign_key_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_key_union_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    _, staged, known = _staged_and_known(spark, folder, all_keys=True)
-    return staging.key_union_distinct(staged, known)
+    ensure_checkpoint_dir(spark)
+    t = read_tables(spark, folder)
+    staged = landing.parsed_lines(t.landing_lines).select("drop", "table_name", "id", "well_formed").checkpoint(eager=True)
+    return staging.key_union_distinct(staged, staging.known_dimension_keys(t.departments, t.jobs, t.batch_control))
 
 
 def run_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def run_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_dimension_rename_attempts(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    staged = landing.staged_lines(t.landing_lines)
+    staged = landing.parsed_lines(t.landing_lines)
     return staging.dimension_rename_attempts(staged, t.departments, t.jobs, t.batch_control)
 
 

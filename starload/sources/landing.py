@@ -71,7 +71,8 @@ def _parsed(lines: DataFrame, table: Column) -> DataFrame:
     fields = split_fields(F.col("line"))
     is_hire = table == HIRED_EMPLOYEES.name
     n = field_count(F.col("line"))
-    arity_ok = n == expected_arity(table)
+    # Text that is not valid UTF-8 has no fields to speak of, so it counts as a wrong number.
+    arity_ok = (n == expected_arity(table)) & F.is_valid_utf8("line")
     f0, f1, f2, f3, f4 = (field(fields, i) for i in range(5))
     ints_ok = int32_field_ok(f0) & F.when(
         is_hire, int32_field_ok(f3) & int32_field_ok(f4)
@@ -90,13 +91,11 @@ def _parsed(lines: DataFrame, table: Column) -> DataFrame:
     )
 
 
-def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+def parsed_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     """Lines of accepted files, typed, with their drop and table and these flags:
 
-    - `arity_ok`: the line has the table's field count (2 or 5);
-    - `well_formed`: arity ok and every integer field empty, "" or 32-bit;
-    - `file_ok`: no line of the same file has a wrong field count;
-    - `table_ok`: no file of the same drop and table has one.
+    - `arity_ok`: the line is valid UTF-8 and has the table's field count (2 or 5);
+    - `well_formed`: arity ok and every integer field empty, "" or 32-bit.
     """
     pattern = drop_file_pattern(root)
     accepted = lines.where(F.col("file_path").rlike(pattern)).select(
@@ -107,7 +106,16 @@ def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         "line",
         "staged_at",
     )
-    parsed = _parsed(accepted, F.col("table_name"))
+    return _parsed(accepted, F.col("table_name"))
+
+
+def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+    """`parsed_lines` with two more flags, for checks that judge whole files:
+
+    - `file_ok`: no line of the same file has a wrong field count;
+    - `table_ok`: no file of the same drop and table has one.
+    """
+    parsed = parsed_lines(lines, root)
     # One row per file; the table flag is derived from it, and both reach the
     # lines through a single join on the (small) per-file table.
     per_file = parsed.groupBy("file_path", "drop", "table_name").agg(

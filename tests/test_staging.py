@@ -231,3 +231,23 @@ def test_reading_csv_files_numbers_lines_per_file(spark, tmp_path):
         landing_src.staged_lines(lines), staging.known_keys(*[stored(spark, t, []) for t in ("departments", "jobs", "hired_employees")], control(spark, []))
     ).collect()}
     assert verdict == {"d": ["jobs.csv does not match the expected schema.", "No valid hired employees to insert."]}
+
+
+def test_required_columns_names_what_is_missing(spark):
+    relations = {
+        "departments": spark.createDataFrame([(1,)], "id int"),
+        "jobs": spark.createDataFrame([(1, "Cook", 2)], "id int, job string, extra int"),
+    }
+    got = {r.table_name: (r.ok, list(r.missing), r.error, r.rows) for r in quality.required_columns(relations).collect()}
+    assert got == {"departments": (False, ["department"], "departments.csv schema mismatch.", 1), "jobs": (True, [], None, 1)}
+
+
+def test_file_with_other_encoding_fails_its_gate(spark, tmp_path):
+    from starload.sources.landing import parsed_lines, read_landing_files
+
+    folder = tmp_path / "upload" / "jobs"
+    folder.mkdir(parents=True)
+    (folder / "d-1.csv").write_bytes("1,Café\n2,Cook\n".encode("latin-1"))  # deliberately not UTF-8
+    (folder / "d-2.csv").write_bytes("3,Café\n".encode())
+    gate = quality.arity_gate(parsed_lines(read_landing_files(spark, str(tmp_path / "upload"))))
+    assert {r.file_path[-7:]: (r.bad_lines, r.passes) for r in gate.collect()} == {"d-1.csv": (1, False), "d-2.csv": (0, True)}
