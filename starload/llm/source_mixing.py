@@ -83,18 +83,28 @@ def place_long(rows: pa.Table) -> pa.Table:
 
     From the longest to the shortest, each is taken once more when the words wanted
     so far are short by over half of it; what is then missing or too much passes on
-    to the next, so the error shrinks with the documents.
+    to the next, so the error shrinks with the documents. A document that would leave
+    the shorter ones too little, or more than they can fill, is taken less or more often.
     """
     size, rank = rows["size"].to_numpy(), rows["rank"].to_numpy()
     passes = rows["target"][0].as_py() / rows["source_size"][0].as_py()
     whole, missing, copies = int(passes), 0.0, np.zeros(len(size), np.int64)
+    wanted, shorter = rows["target"][0].as_py(), rows["source_size"][0].as_py()
     for at in np.lexsort((rank, -size)):
         missing += passes * size[at]
-        copies[at] = min(max(math.ceil(missing / size[at] - 0.5), whole), whole + 1, MAX_PASSES)
+        shorter -= size[at]
+        fair = min(max(math.ceil(missing / size[at] - 0.5), whole), whole + 1)
+        least = math.ceil((wanted - (whole + 1) * shorter) / size[at] - 1e-9)
+        most = math.floor((wanted - whole * shorter) / size[at] + 1e-9)
+        copies[at] = max(0, min(max(fair, least), most, MAX_PASSES))
         missing -= copies[at] * size[at]
+        wanted -= copies[at] * size[at]
     order, middle = np.argsort(rank, kind="stable"), np.empty(len(size))
     middle[order] = (np.cumsum(size[order]) - size[order] / 2) / size.sum()
-    shares = [[(k + m * min(1.0, passes - k)) / passes for k in range(n)] for n, m in zip(copies.tolist(), middle.tolist())]
+    shares = []
+    for n, m in zip(copies.tolist(), middle.tolist()):
+        turns = passes if n <= math.ceil(passes) else n
+        shares.append([(k + m * min(1.0, turns - k)) / turns for k in range(n)])
     return rows.drop_columns(["rank"]).append_column("shares", pa.array(shares, pa.list_(pa.float64())))
 
 
