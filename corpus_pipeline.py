@@ -26,9 +26,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group that shares most of its five-word shingles."""
+    """Keep the first document of every group that shares most of its five-word shingles.
+
+    Documents without an id or without words stay; rows that share an id stay or go together.
+    """
     groups = join_similar(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +46,15 @@ def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their weights, in training order."""
-    places = mix_sources(docs).select("doc_id", F.explode("positions").alias("position"))
-    return docs.join(places, "doc_id").orderBy("position", "doc_id")
+    """Repeat or leave out documents so that sources reach their weights, in training order.
+
+    Adds the column `position`, in place of one that is there already. Rows that share
+    an id, or have none, share the places of one of them.
+    """
+    mixed = mix_sources(docs).groupBy("doc_id").agg(F.min("positions").alias("positions"))
+    places = mixed.select("doc_id", F.explode("positions").alias("position")).alias("p")
+    placed = docs.drop("position").alias("d").join(places, F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
+    return placed.select("d.*", "p.position").orderBy("position", "doc_id")
 
 
 STAGES = [

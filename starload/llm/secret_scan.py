@@ -43,16 +43,15 @@ ONE_ESCAPE = re.compile(r"\\[uUx]([0-9A-Fa-f]+)|&#x([0-9A-Fa-f]+);|&#([0-9]+);")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PRINTABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f�]*")
 
-#: Start of the compressed form, and what opens it.
-PACKED: tuple[tuple[bytes, Callable[[], object]], ...] = (
-    (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
-    (b"\x78\x01", zlib.decompressobj),
-    (b"\x78\x5e", zlib.decompressobj),
-    (b"\x78\x9c", zlib.decompressobj),
-    (b"\x78\xda", zlib.decompressobj),
-    (b"BZh", bz2.BZ2Decompressor),
-    (b"\xfd7zXZ", lzma.LZMADecompressor),
-    (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()),
+#: A compressed run is unpacked up to this many bytes, so that a crafted one cannot fill the memory.
+MOST_UNPACKED = 1 << 26
+#: Start of the compressed form, and what unpacks it up to a number of bytes.
+PACKED: tuple[tuple[bytes, Callable[[bytes, int], bytes]], ...] = (
+    (b"\x1f\x8b", lambda data, most: zlib.decompressobj(31).decompress(data, most)),
+    *((b"\x78" + level, lambda data, most: zlib.decompressobj().decompress(data, most)) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
+    (b"BZh", lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
+    (b"\xfd7zXZ", lambda data, most: lzma.LZMADecompressor().decompress(data, most)),
+    (b"\x28\xb5\x2f\xfd", lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
 )
 
 Span = tuple[str, int, int]
@@ -110,10 +109,10 @@ def from_unicode(run: str) -> str | None:
 
 def unpack(data: bytes) -> bytes | None:
     """Plain bytes of compressed data, or None when it is not compressed or is damaged."""
-    for magic, opener in PACKED:
+    for magic, opened in PACKED:
         if data.startswith(magic):
             try:
-                return opener().decompress(data)
+                return opened(data, MOST_UNPACKED)
             except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
                 return None
     return None
@@ -127,7 +126,9 @@ def from_base64(run: str) -> str | None:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
         return None
-    while (inner := unpack(data)) is not None:
+    seen = set()
+    while data not in seen and (inner := unpack(data)) is not None:
+        seen.add(data)
         data = inner
     return readable(data)
 

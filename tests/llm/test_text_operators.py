@@ -1,12 +1,16 @@
 """Text operators against brute-force versions, on small made-up rows with odd ones among them."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import random
+import zlib
 from urllib.parse import quote
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from starload.llm import (
@@ -201,3 +205,14 @@ def test_repeated_rows_stay(spark, texts):
     twice = docs.union(docs)
     for operator in (jaccard_join.join_similar, repeated_words.remove_repeated_words, source_mixing.mix_sources, secret_scan.scan_secrets):
         assert operator(twice).groupBy("doc_id").count().agg(F.min("count"), F.max("count")).first() == (2, 2)
+
+
+def test_compressed_runs_that_grow_or_repeat_end(monkeypatch):
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress):
+        assert secret_scan.unpack(pack(b"some text")) == b"some text"
+        monkeypatch.setattr(secret_scan, "MOST_UNPACKED", 1000)
+        assert len(secret_scan.unpack(pack(b"a" * 100_000))) <= 1000
+        monkeypatch.undo()
+    turns = {b"a" * 12: b"b" * 12, b"b" * 12: b"a" * 12}  # made up: data that unpacks to itself in two steps
+    monkeypatch.setattr(secret_scan, "unpack", turns.get)
+    assert secret_scan.from_base64(base64.b64encode(b"a" * 12).decode()) == "a" * 12
