@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starload.operators.staging import with_known_flag, with_parent_flags
 from starload.specs import HIRED_EMPLOYEES, LOAD_ORDER, MAX_NAME_CHARS, SPECS, TableSpec
 
+CONSTRAINT_MESSAGE = f"A new row has no id or a name over {MAX_NAME_CHARS} characters."
 # Error messages of a rejected drop, in the order they are reported.
 SCHEMA_MESSAGE = "{file} does not match the expected schema."
 MISSING_COLUMNS_MESSAGE = "{file} schema mismatch."
@@ -214,7 +215,8 @@ def drop_outcomes(flagged: DataFrame) -> DataFrame:
         F.when(failed, F.lit(0)).otherwise(F.coalesce(F.col(f"{s.name}_inserted"), F.lit(0))).cast("bigint").alias(f"{s.name}_inserted")
         for s in LOAD_ORDER
     ]
-    return out.select("drop", status.alias("status"), *counts, "errors")
+    errors = F.when(failed & (F.size("errors") == 0), F.array(F.lit(CONSTRAINT_MESSAGE))).otherwise(F.col("errors"))
+    return out.select("drop", status.alias("status"), *counts, errors.alias("errors"))
 
 
 def missing_columns(df: DataFrame, spec: TableSpec) -> list[str]:

@@ -18,7 +18,7 @@ join back, so a hot id never forces all its lines into one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.visibility import committed_dimension, known_ids
@@ -61,12 +61,20 @@ def relevant_known(known: DataFrame, staged: DataFrame) -> DataFrame:
     return known.join(referenced_keys(staged), ["table_name", "id"], "left_semi")
 
 
+def _since(known: DataFrame) -> Column:
+    """Drop from which on a key is known; the empty name comes before every drop."""
+    return F.col("since") if "since" in known.columns else F.lit("")
+
+
 def with_known_flag(staged: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: true when the line's id is committed, else NULL. Lines without an
-    id stay out of the join, where they would all meet in one task."""
-    k = known.select(F.col("table_name").alias("_kt"), F.col("id").alias("_kid"), F.lit(True).alias(flag))
-    cond = (F.col("table_name") == F.col("_kt")) & (F.col("id").cast("bigint") == F.col("_kid"))
-    with_id = staged.where("id is not null").join(k, cond, "left").drop("_kt", "_kid")
+    id stay out of the join, where they would all meet in one task.
+
+    Known keys may carry `since`, the drop that added them; they count for later drops only.
+    """
+    k = known.select(F.col("table_name").alias("_kt"), F.col("id").alias("_kid"), _since(known).alias("_since"), F.lit(True).alias(flag))
+    cond = (F.col("table_name") == F.col("_kt")) & (F.col("id").cast("bigint") == F.col("_kid")) & (F.col("_since") < F.col("drop"))
+    with_id = staged.where("id is not null").join(k, cond, "left").drop("_kt", "_kid", "_since")
     return with_id.unionByName(staged.where("id is null").withColumn(flag, F.lit(None).cast("boolean")))
 
 
@@ -96,13 +104,13 @@ def with_parent_flags(
         ("job_id", JOBS.name, "job_ok"),
     ):
         k = known.where(F.col("table_name") == table).select(
-            F.col("id").alias(f"_k_{flag}"), F.lit(True).alias(f"_kf_{flag}")
+            F.col("id").alias(f"_k_{flag}"), _since(known).alias("_since"), F.lit(True).alias(f"_kf_{flag}")
         )
         d = drop_ids.where(F.col("table_name") == table).select(
             F.col("drop").alias(f"_d_{flag}"), F.col("id").alias(f"_di_{flag}"), F.lit(True).alias(f"_df_{flag}")
         )
         key = F.col(col).cast("bigint")
-        out = out.join(k, key == F.col(f"_k_{flag}"), "left").join(
+        out = out.join(k, (key == F.col(f"_k_{flag}")) & (F.col("_since") < F.col("drop")), "left").drop("_since").join(
             d, (F.col("drop") == F.col(f"_d_{flag}")) & (key == F.col(f"_di_{flag}")), "left"
         )
         out = out.withColumn(

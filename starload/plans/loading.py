@@ -21,14 +21,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators import quality, staging
+from starload.operators import quality, rescue, staging
 from starload.session import new_work_dir
-from starload.sources.landing import LANDING_ROOT, drop_file_pattern, staged_lines
+from starload.sources.landing import LANDING_ROOT, drop_file_pattern, read_landing_files, staged_lines
 from starload.specs import FAILED, LOAD_ORDER, PENDING, RUN_RESULT_SCHEMA, SUCCESS
 from starload.store import BATCH_ID_PATTERN, Store
 
@@ -213,15 +215,16 @@ def load_batch(store: Store, lines: DataFrame, drop: str, root: str = LANDING_RO
     return load_drops(store, lines, [drop], root)
 
 
-def load_all_drops(store: Store, lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+def load_all_drops(store: Store, lines: DataFrame, root: str = LANDING_ROOT, drops: list[str] | None = None) -> DataFrame:
     """Load every staged drop in ascending drop name, one batch each, so that
     each drop sees the rows of the drops loaded before it.
 
     Lines are parsed and stored keys looked up once for all drops; each load then
     reads its own lines and the keys that earlier loads added. The loop runs over
     drop names only (a short list). A rerun skips drops whose batch already succeeded.
+    `drops` names the drops where files may be empty and so have no lines to tell.
     """
-    names = _drop_names(lines, root)
+    names = _drop_names(lines, root) if drops is None else sorted(set(drops))
     todo = _open_batches(store, names)
     if todo:
         try:
@@ -246,6 +249,61 @@ def _load_in_turn(store: Store, staged: DataFrame, known: DataFrame, todo: dict[
         before.append(batch_id)
 
 
+def load_upload_folder(store: Store, path: str) -> DataFrame:
+    """Load the CSV files under `path` (`<table>/<drop>-<suffix>.csv`), drop by drop.
+
+    Files are listed first, so that drops of empty files count too: they succeed with
+    nothing to add. A file that is not UTF-8 fails its drop. Returns each drop's run result.
+    """
+    files = store.spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+    pattern = re.compile(drop_file_pattern(""))
+    found = (pattern.match("/" + "/".join(unquote(f).split("/")[-2:])) for f in files)
+    names = sorted({m[2] for m in found if m})
+    loaded = load_all_drops(store, read_landing_files(store.spark, path), drops=names)
+    errors = store.run_results().where(F.col("batch_id").isin([batch_id_for_drop(n) for n in names])).select("drop", "errors")
+    return loaded.join(errors, "drop", "left").select(
+        "drop", "status", F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), *(f"{s.name}_inserted" for s in LOAD_ORDER)
+    )
+
+
+def rescue_drops(store: Store, lines: DataFrame, set_aside: str, root: str = LANDING_ROOT) -> DataFrame:
+    """Add the good lines of every staged drop, and keep the faulty ones in the table `set_aside`.
+
+    Rows are added in one new batch per drop, so an interrupted run is undone like any
+    load. A rerun adds nothing, since all ids are known by then, and sets no line
+    aside twice. Returns one row per drop (see `operators.rescue`).
+    """
+    spark = store.spark
+    staged = staged_lines(lines, root).checkpoint(eager=True)
+    stored = staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
+    known = staging.relevant_known(stored, staged).checkpoint(eager=True)
+    keys = rescue.key_fates(staged.where(rescue.line_fault().isNull()), known).checkpoint(eager=True)
+    judged = rescue.judged_lines(staged, keys).checkpoint(eager=True)
+    outcomes = rescue.rescue_outcomes(judged, staged, rescue.known_since(known, keys)).checkpoint(eager=True)
+
+    faulty = judged.where("fate = 'set aside'").select("drop", "table_name", "file_path", "line_no", "line", "reason")
+    if spark.catalog.tableExists(set_aside):
+        faulty = faulty.join(spark.table(set_aside).select("file_path", "line_no"), ["file_path", "line_no"], "left_anti").select(*faulty.columns)
+    faulty.write.mode("append").format("parquet").saveAsTable(set_aside)
+
+    added = judged.where("fate = 'added'").withColumn("is_new", F.lit(True))
+    run = uuid.uuid4().hex[:12]
+    batches = {r[0]: f"{batch_id_for_drop(r[0])}-{run}" for r in added.select("drop").distinct().collect()}
+    if batches:
+        store.log_status(list(batches.values()), PENDING)
+        try:
+            named = added.join(spark.createDataFrame(list(batches.items()), "drop string, batch_id string"), "drop")
+            for spec in LOAD_ORDER:
+                store.append(spec.name, _new_rows(named, spec))
+        except Exception:
+            for batch_id in batches.values():
+                store.drop_batch(batch_id)
+            store.log_status(list(batches.values()), FAILED)
+            raise
+        store.log_status(list(batches.values()), SUCCESS)
+    return outcomes
+
+
 def quarantine_lines(store: Store, lines: DataFrame, target: str, root: str = LANDING_ROOT) -> DataFrame:
     """Write every staged line a load would not store, with its reason, to the
     quarantine table `target` (appended) and return that table."""

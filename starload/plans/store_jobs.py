@@ -7,15 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators import dimension_merge
 from starload.operators.batches import purge_closure
 from starload.plans import loading, maintenance
-from starload.session import new_work_dir
+from starload.session import ensure_checkpoint_dir, new_work_dir
 from starload.sources.export import ExportTarget, export_committed
 from starload.sources.keys import ranged_ids
 from starload.operators.visibility import visible_rows
 from starload.specs import FAILED, LOAD_ORDER
 from starload.store import Store
-from starload.tables import HiringTables, read_tables
+from starload.tables import HiringTables, read_table, read_tables, table_path
 
 # Number of id ranges the key scan reads in parallel.
 KEY_SCAN_RANGES = 8
@@ -49,6 +50,32 @@ def run_load_all_drops(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_all_drops(store, t.landing_lines)
 
 
+def run_rescue_failed_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the good lines of every staged drop and set the faulty ones aside."""
+    store, t = copy_store(spark, folder)
+    return loading.rescue_drops(store, t.landing_lines, store.name("set_aside_lines"))
+
+
+def run_merge_duplicate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables with equal names merged, and the ids merged away, to a fresh folder; return those ids."""
+    t = read_tables(spark, folder)
+    ensure_checkpoint_dir(spark)
+    return merge_dimensions(t, new_work_dir(spark, "merged"))
+
+
+def merge_dimensions(t: HiringTables, target: str) -> DataFrame:
+    """Write merged departments, jobs and hires under `target`, with the mapping of old to kept ids."""
+    spark, control = t.batch_control.sparkSession, t.batch_control
+    kept = {}
+    for name, dimension, column in (("departments", t.departments, "department"), ("jobs", t.jobs, "job")):
+        kept[name] = dimension_merge.kept_ids(dimension, control, column).checkpoint(eager=True)
+        dimension_merge.merged_dimension(kept[name], column).write.parquet(table_path(target, name))
+    dimension_merge.moved_hires(t.hired_employees, control, kept["departments"], kept["jobs"]).write.parquet(table_path(target, "hired_employees"))
+    away = [dimension_merge.merged_away(kept[n], t.hired_employees, control, n, c) for n, c in (("departments", "department_id"), ("jobs", "job_id"))]
+    away[0].unionByName(away[1]).write.parquet(table_path(target, "merged_ids"))
+    return read_table(spark, target, "merged_ids")
+
+
 def run_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load every drop (each alone), then read the run results back."""
     store, t = copy_store(spark, folder)
