@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import name_key
-from starload.operators.visibility import committed_hires, earliest_batch_rows
+from starload.operators.visibility import committed_hires, committed_values, earliest_batch_rows
 
 
 def kept_ids(dimension: DataFrame, control: DataFrame, name_column: str) -> DataFrame:
@@ -39,7 +39,7 @@ def moved_hires(hires: DataFrame, control: DataFrame, departments: DataFrame, jo
 
 def merged_away(kept: DataFrame, hires: DataFrame, control: DataFrame, table_name: str, hire_column: str) -> DataFrame:
     """One row per id merged away: its old name, the kept id, and how many hires move."""
-    counts = committed_hires(hires, control, columns=[hire_column]).groupBy(F.col(hire_column).alias("id")).agg(F.count("*").alias("hires"))
+    counts = committed_values(hires, control, [hire_column]).groupBy(F.col(hire_column).alias("id")).agg(F.count("*").alias("hires"))
     return kept.where("id != kept_id").join(counts, "id", "left").select(
         F.lit(table_name).alias("table_name"), "id", "name", "kept_id", F.coalesce("hires", F.lit(0)).alias("hires")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import epoch_micros_utc, name_key, year_of
-from starload.operators.visibility import committed_hires, known_ids, visible_rows
+from starload.operators.visibility import committed_hires, committed_values, known_ids, visible_rows
 from starload.specs import SUCCESS
 
 # Base-2 logarithm of the buckets of the distinct-name sketch; 14 gives errors below 1%.
@@ -131,7 +131,7 @@ def orphan_references(
     deps = known_ids(departments, control).select(F.col("id").alias("department_id"), F.lit(True).alias("_d"))
     jbs = known_ids(jobs, control).select(F.col("id").alias("job_id"), F.lit(True).alias("_j"))
     h = (
-        committed_hires(hires, control, columns=["department_id", "job_id"])
+        committed_values(hires, control, ["department_id", "job_id"])
         .select("id", "department_id", "job_id")
         .join(deps, "department_id", "left")
         .join(jbs, "job_id", "left")
@@ -173,7 +173,7 @@ def approx_distinct_names(hires: DataFrame, control: DataFrame) -> DataFrame:
     """
     hashed = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
     return (
-        committed_hires(hires, control, columns=["name", "datetime", "department_id"])
+        committed_values(hires, control, ["name", "datetime", "department_id"])
         .groupBy("department_id", year_of(F.col("datetime")).alias("year"))
         .agg(F.count(F.lit(1)).alias("hires"), F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("names"))
     )

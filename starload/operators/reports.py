@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import in_year, name_key, quarter_of, year_of
-from starload.operators.visibility import committed_dimension, committed_hires
+from starload.operators.visibility import committed_dimension, committed_hires, committed_values
 
 DEFAULT_YEAR = 2021
 REPORT_NAMES = ("hires_per_quarter", "departments_above_avg")
@@ -49,7 +49,7 @@ def star_join(
 
 def quarter_pivot(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Hires per department id, job id and year, spread over Q1..Q4 (zero-filled)."""
-    h = committed_hires(hires, control, columns=TIME_DEPT_JOB).where(F.col("datetime").isNotNull())
+    h = committed_values(hires, control, TIME_DEPT_JOB).where(F.col("datetime").isNotNull())
     return h.groupBy(
         "department_id", "job_id", year_of(F.col("datetime")).alias("year")
     ).agg(*_quarter_counts(F.col("datetime")))
@@ -57,7 +57,7 @@ def quarter_pivot(hires: DataFrame, control: DataFrame) -> DataFrame:
 
 def group_count(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Hires per department id and year (NULL year for a NULL hire time)."""
-    h = committed_hires(hires, control, columns=TIME_DEPT)
+    h = committed_values(hires, control, TIME_DEPT)
     return h.groupBy("department_id", year_of(F.col("datetime")).alias("year")).agg(
         F.count(F.lit(1)).alias("hired")
     )
@@ -66,7 +66,7 @@ def group_count(hires: DataFrame, control: DataFrame) -> DataFrame:
 def mean_group_size(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Per year: hiring departments, hires, and the mean hires per hiring department."""
     per_dept = (
-        committed_hires(hires, control, columns=TIME_DEPT)
+        committed_values(hires, control, TIME_DEPT)
         .where(F.col("datetime").isNotNull())
         .groupBy(year_of(F.col("datetime")).alias("year"), "department_id")
         .agg(F.count(F.lit(1)).alias("hired"))
@@ -111,7 +111,7 @@ def hires_per_quarter(
     smallest member in binary order; rows are sorted by both names the same way.
     """
     counts = (
-        committed_hires(hires, control, columns=TIME_DEPT_JOB)
+        committed_values(hires, control, TIME_DEPT_JOB)
         .where(in_year(F.col("datetime"), year))
         .groupBy("department_id", "job_id")
         .agg(*_quarter_counts(F.col("datetime")))
@@ -127,7 +127,7 @@ def hires_per_quarter_by_year(
 ) -> DataFrame:
     """`hires_per_quarter` for every calendar year at once."""
     counts = (
-        committed_hires(hires, control, columns=TIME_DEPT_JOB)
+        committed_values(hires, control, TIME_DEPT_JOB)
         .where(F.col("datetime").isNotNull())
         .groupBy("department_id", "job_id", year_of(F.col("datetime")).alias("year"))
         .agg(*_quarter_counts(F.col("datetime")))
@@ -164,7 +164,7 @@ def departments_above_avg(
     """Departments whose hires in `year` exceed the mean per hiring department,
     largest first."""
     per_dept = (
-        committed_hires(hires, control, columns=TIME_DEPT)
+        committed_values(hires, control, TIME_DEPT)
         .where(in_year(F.col("datetime"), year))
         .groupBy("department_id")
         .agg(F.count(F.lit(1)).alias("hired"))
@@ -182,7 +182,7 @@ def departments_above_avg_by_year(
 ) -> DataFrame:
     """`departments_above_avg` for every calendar year at once."""
     per_dept = (
-        committed_hires(hires, control, columns=TIME_DEPT)
+        committed_values(hires, control, TIME_DEPT)
         .where(F.col("datetime").isNotNull())
         .groupBy(year_of(F.col("datetime")).alias("year"), "department_id")
         .agg(F.count(F.lit(1)).alias("hired"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starload.functions import quarter_of, year_of
 from starload.operators.reports import COMMITTED_CTE, TIME_DEPT, TIME_DEPT_JOB
-from starload.operators.visibility import committed_dimension, committed_hires, earliest_batch_rows
+from starload.operators.visibility import committed_dimension, committed_hires, committed_values, earliest_batch_rows
 
 
 def monthly_hires(hires: DataFrame, control: DataFrame) -> DataFrame:
     """Committed hires per department id and month (its first day); hires without a time are left out."""
-    timed = committed_hires(hires, control, columns=TIME_DEPT).where("datetime is not null")
+    timed = committed_values(hires, control, TIME_DEPT).where("datetime is not null")
     return timed.groupBy("department_id", F.trunc(F.col("datetime").cast("date"), "month").alias("month")).agg(
         F.count("*").alias("hired")
     )

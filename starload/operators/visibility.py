@@ -10,7 +10,7 @@ the shuffle, so an id repeated millions of times never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.specs import SUCCESS
@@ -69,6 +69,18 @@ def committed_hires(
     return earliest_batch_rows(hires, control, cols, keep_created_at=keep_created_at)
 
 
+def committed_values(hires: DataFrame, control: DataFrame, columns: list[str]) -> DataFrame:
+    """`id` and the given columns of every committed hire, for reports.
+
+    Batches are numbered by creation first (the control table has one row per batch),
+    so that the survivor of an id is found by comparing integers. With columns of
+    fixed width Spark then hashes the ids instead of sorting all rows.
+    """
+    in_order = Window.orderBy("created_at", "batch_id")
+    ranks = success_batches(control).select("batch_id", F.row_number().over(in_order).alias("_rank"))
+    return hires.select("id", "batch_id", *columns).join(ranks, "batch_id").groupBy("id").agg(*(F.min_by(c, "_rank").alias(c) for c in columns))
+
+
 def committed_dimension(dim: DataFrame, control: DataFrame, name_col: str) -> DataFrame:
     """`id, <name_col>` of each committed dimension id, named by its earliest batch."""
     return earliest_batch_rows(dim, control, ["id", name_col]).select("id", name_col)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload.functions import quarter_of, year_of
 from starload.operators.batches import merge_status
 from starload.operators.reports import _named_quarters
-from starload.operators.visibility import committed_hires
+from starload.operators.visibility import committed_values
 from starload.session import ensure_checkpoint_dir, new_work_dir
 from starload.specs import SUCCESS
 from starload.tables import read_tables
@@ -59,7 +59,7 @@ def _as_committed(control: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _counts(hires: DataFrame, control: DataFrame, sign: int) -> DataFrame:
-    h = committed_hires(hires, control, columns=["datetime", "department_id", "job_id"]).where(
+    h = committed_values(hires, control, ["datetime", "department_id", "job_id"]).where(
         F.col("datetime").isNotNull()
     )
     return h.groupBy(year_of(F.col("datetime")).alias("year"), "department_id", "job_id").agg(

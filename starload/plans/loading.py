@@ -302,16 +302,3 @@ def rescue_drops(store: Store, lines: DataFrame, set_aside: str, root: str = LAN
             raise
         store.log_status(list(batches.values()), SUCCESS)
     return outcomes
-
-
-def quarantine_lines(store: Store, lines: DataFrame, target: str, root: str = LANDING_ROOT) -> DataFrame:
-    """Write every staged line a load would not store, with its reason, to the
-    quarantine table `target` (appended) and return that table."""
-    staged = staged_lines(lines, root).checkpoint(eager=True)
-    known = staging.relevant_known(
-        staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control()), staged
-    ).checkpoint(eager=True)
-    rejects = staging.quarantine_rejects(staged, known)
-    rejects.write.mode("append").format("parquet").saveAsTable(target)
-    return store.spark.table(target)
-

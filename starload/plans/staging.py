@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators import quality, staging
 from starload.sources import landing
-from starload.session import ensure_checkpoint_dir
+from starload.session import ensure_checkpoint_dir, new_work_dir
 from starload.tables import read_tables
 
 
@@ -90,6 +90,14 @@ def run_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return staging.load_reconciliation(staged, known)
 
 
+def run_quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every staged line a load would not store, with its reason, to a fresh folder."""
+    _, staged, known = _staged_and_known(spark, folder)
+    target = new_work_dir(spark, "quarantine")
+    staging.quarantine_rejects(staged, known).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def run_dimension_rename_attempts(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     staged = landing.parsed_lines(t.landing_lines)

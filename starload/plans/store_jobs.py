@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from starload.operators import dimension_merge
 from starload.operators.batches import purge_closure
+from starload.operators.staging import known_keys
 from starload.plans import loading, maintenance
 from starload.session import ensure_checkpoint_dir, new_work_dir
 from starload.sources.export import ExportTarget, export_committed
-from starload.sources.keys import ranged_ids
-from starload.operators.visibility import visible_rows
 from starload.specs import FAILED, LOAD_ORDER
 from starload.store import Store
 from starload.tables import HiringTables, read_table, read_tables, table_path
 
-# Number of id ranges the key scan reads in parallel.
-KEY_SCAN_RANGES = 8
-
-
 def copy_store(spark: SparkSession, folder: str, with_log: bool = False) -> tuple[Store, HiringTables]:
     """A fresh store holding the folder's tables. With `with_log`, the pending
     status writes come along; otherwise the control table alone decides."""
@@ -83,13 +78,10 @@ def run_run_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.run_results().select("batch_id", "drop", "status", "errors", "inserted")
 
 
-def run_quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    store, t = copy_store(spark, folder)
-    return loading.quarantine_lines(store, t.landing_lines, store.name("quarantine"))
-
-
 def run_batch_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    store, _ = copy_store(spark, folder, with_log=True)
+    t = read_tables(spark, folder)
+    rows = [spark.createDataFrame([], s.stored_schema) for s in LOAD_ORDER]  # statuses need none
+    store = Store.copy_of(spark, *rows, t.batch_control, new_work_dir(spark, "store"), log=t.batch_log)
     return maintenance.apply_status_log(store)
 
 
@@ -124,13 +116,6 @@ def run_committed_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stored_key_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed ids per stored table, read as bounded parallel id ranges."""
+    """Committed ids per stored table, each table read once."""
     t = read_tables(spark, folder)
-    parts = []
-    for spec, df in zip(LOAD_ORDER, (t.departments, t.jobs, t.hired_employees)):
-        ids = visible_rows(df.select("id", "batch_id"), t.batch_control)
-        parts.append(ranged_ids(ids, KEY_SCAN_RANGES).select(F.lit(spec.name).alias("table_name"), "id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return known_keys(t.departments, t.jobs, t.hired_employees, t.batch_control)

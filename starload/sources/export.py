@@ -3,19 +3,25 @@
 The target is any DataFrame sink: a folder of Parquet tables, or a database
 through Spark's JDBC source (`format="jdbc"` with `url` and connection
 options; each table goes to a `dbtable` of the same name). Exports are
-incremental: only committed rows whose id the target does not hold yet are
-appended, departments and jobs before hires, so running it again adds nothing.
+incremental: the target records the batches it has, and only rows of other committed
+batches are read. Of these, ids that the target lacks are appended, departments and
+jobs before hires, so running it again adds nothing.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators.visibility import earliest_batch_rows
+from starload.operators.visibility import earliest_batch_rows, success_batches
 from starload.specs import LOAD_ORDER, SPECS
 
+#: Table of the target that lists the batches it has.
+EXPORTED = "exported_batches"
+EXPORTED_SCHEMA = "batch_id string"
+
 
 @dataclass
 class ExportTarget:
@@ -35,9 +41,10 @@ class ExportTarget:
         try:
             if self.format == "jdbc":
                 return reader.load()
-            return reader.schema(SPECS[table].stored_schema).load(f"{self.path}/{table}")
+            schema = SPECS[table].stored_schema if table in SPECS else EXPORTED_SCHEMA
+            return reader.schema(schema).load(f"{self.path}/{table}")
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            if "PATH_NOT_FOUND" in str(err) or re.search("does(n't| not) exist", str(err).lower()):
                 return None
             raise
 
@@ -57,12 +64,16 @@ def export_committed(
 ) -> DataFrame:
     """Append each table's committed rows (earliest batch per id) that the
     target lacks; return the target's hires read back."""
+    new = success_batches(control).select("batch_id")
+    if (exported := target.read(spark, EXPORTED)) is not None:
+        new = new.join(exported, "batch_id", "left_anti")
     for spec in LOAD_ORDER:
-        rows = earliest_batch_rows(tables[spec.name], control, spec.columns).select(*spec.columns)
+        rows = earliest_batch_rows(tables[spec.name].join(new, "batch_id", "left_semi"), control, spec.columns).select(*spec.columns)
         present = target.read(spark, spec.name)
         if present is not None:
             rows = rows.join(present.select("id"), "id", "left_anti")
         target.append(spec.name, rows)
+    target.append(EXPORTED, new)
     return target.read(spark, "hired_employees").select(*SPECS["hired_employees"].columns)
 
 

@@ -1,41 +1,16 @@
-"""Reading stored ids in bounded, parallel id ranges.
+"""Reading the ids of a database table in bounded, parallel id ranges.
 
-Against a database, Spark's JDBC source splits the read into `num_ranges`
-queries over `[min(id), max(id)]`. Against Parquet tables the same ranges
-become pushed-down filters, so each range skips the row groups outside it.
-Either way the union is the same set of ids however the read is split.
+Spark's JDBC source splits the read into `num_ranges` queries over
+`[min(id), max(id)]`; their union is the same set of ids however it is split.
+Parquet tables need no ranges: Spark splits their scan itself.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def id_ranges(lo: int, hi: int, num_ranges: int) -> list[tuple[int, int]]:
-    """Split the closed range [lo, hi] into at most `num_ranges` closed pieces."""
-    if lo > hi:
-        return []
-    n = max(1, min(num_ranges, hi - lo + 1))
-    step = (hi - lo + 1) // n
-    bounds = [lo + i * step for i in range(n)] + [hi + 1]
-    return [(bounds[i], bounds[i + 1] - 1) for i in range(n)]
-
-
-def ranged_ids(ids: DataFrame, num_ranges: int) -> DataFrame:
-    """Distinct `id` values of `ids`, read as `num_ranges` bounded range scans."""
-    lo, hi = ids.agg(F.min("id"), F.max("id")).first()
-    if lo is None:
-        return ids.select("id").where(F.lit(False))
-    parts = [
-        ids.where((F.col("id") >= F.lit(a)) & (F.col("id") <= F.lit(b))).select("id")
-        for a, b in id_ranges(lo, hi, num_ranges)
-    ]
-    return reduce(lambda x, y: x.unionByName(y), parts).distinct()
-
-
 def jdbc_ids(
     spark: SparkSession, url: str, table: str, num_ranges: int, properties: dict | None = None
 ) -> DataFrame:

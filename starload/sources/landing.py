@@ -190,7 +190,8 @@ def read_landing_files(spark, path: str, root: str = LANDING_ROOT) -> DataFrame:
         .text(base)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
+            # The path comes as a URL, in which a plus sign stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_modification_time").alias("staged_at"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),

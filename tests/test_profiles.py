@@ -50,16 +50,6 @@ def test_lag_quantiles_within_one_percent_of_rank(spark):
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_key_scan_same_set_however_split(spark):
-    from starload.sources.keys import ranged_ids
-
-    folder = data_dir("sf0.01")
-    ids = read_tables(spark, folder).hired_employees.select("id")
-    sets = [sorted(r[0] for r in ranged_ids(ids, n).collect()) for n in (1, 3, 16)]
-    assert sets[0] == sets[1] == sets[2]
-    assert len(sets[0]) == ids.distinct().count()
-
-
 def test_export_twice_adds_nothing(spark):
     from starload.session import new_work_dir
     from starload.sources.export import ExportTarget, export_committed
@@ -71,6 +61,7 @@ def test_export_twice_adds_nothing(spark):
     first = export_committed(spark, tables, t.batch_control, target).count()
     second = export_committed(spark, tables, t.batch_control, target).count()
     assert first == second == committed_hires(t.hired_employees, t.batch_control).count()
+    assert target.read(spark, "exported_batches").count() == t.batch_control.where("status = 'SUCCESS'").count()
 
 
 def test_purge_closure_job_starts_from_failed_batches(spark):

@@ -30,7 +30,7 @@ ORACLES = [
     ("load_reconciliation", staging_jobs.run_load_reconciliation, staged_sql.LOAD_RECONCILIATION_SQL),
     ("dimension_rename_attempts", staging_jobs.run_dimension_rename_attempts, staged_sql.DIMENSION_RENAME_ATTEMPTS_SQL),
     ("replayed_files", staging_jobs.run_replayed_files, staged_sql.REPLAYED_FILES_SQL),
-    ("quarantine_rejects", store_jobs.run_quarantine_rejects, staged_sql.QUARANTINE_REJECTS_SQL),
+    ("quarantine_rejects", staging_jobs.run_quarantine_rejects, staged_sql.QUARANTINE_REJECTS_SQL),
     ("batch_status_upsert", store_jobs.run_batch_status_upsert, staged_sql.BATCH_STATUS_UPSERT_SQL),
     ("stored_key_scan", store_jobs.run_stored_key_scan, staged_sql.STORED_KEY_SCAN_SQL),
     ("committed_export", store_jobs.run_committed_export, reports.DEDUPE_BY_KEY_SQL),
