@@ -1,12 +1,10 @@
 """Find benchmark items inside training documents, also when a few words differ.
 
-SimHash gives word windows of similar content fingerprints that differ in few of
-64 bits. Windows as long as the items slide over every document in small steps.
-To find all items within `RADIUS` bits of a window, fingerprints are cut into four
-blocks: two that differ in at most `RADIUS` bits differ in at most a quarter of
-that in some block, so an index of all block values that close to an item's
-misses none. What remains is verified exactly, by the weighted share of the item's
-word shingles that stand together in the document.
+An item counts as found when most of its word shingles, weighted by how few items
+hold them, stand together in a document. Such a document cannot lack all of the
+item's rarest shingles once these weigh more than what may be missing. Only those,
+the item's anchors, are indexed. Each place where one occurs is mapped back to where
+the item would begin and verified exactly, so no copy is missed, wherever it was edited.
 
 Items are taken in blocks of bounded size, each applied to all documents.
 """
@@ -16,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, combinations
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +27,17 @@ from starload.llm.text import ROWS_AT_ONCE, batch_of, encode, hash_windows, hash
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11
-BLOCKS = 4
 #: Items with fewer words occur in unrelated text by chance and are not looked for.
 SHORTEST_ITEM = 8
-#: Windows start every (length / STEPS) words.
-STEPS = 8
-#: Window lengths grow by this factor; an item is fingerprinted by its first words of the next length below its own.
-GROWTH = 1.25
+#: A copy may be longer than its item by the item's length divided by this, at either end.
+SLACK = 4
 ITEMS_AT_ONCE = 2000
-#: Longest window; the bit counts of one must fit in a byte.
-LONGEST_WINDOW = 240
-WORDS_AT_ONCE = 20_000
-#: Item shingles are looked up by this many leading bits before any exact comparison.
+#: Pairs of a place and an item held in memory at a time.
+PAIRS_AT_ONCE = 1_000_000
+#: Window hashes are looked up by this many leading bits before any exact comparison.
 TABLE_BITS = 22
+#: Keeps sums of weights that should be equal from differing by rounding.
+ROUNDING = 1e-6
 PUNCTUATION = bytes.maketrans(*(bytes(x) for x in zip(*((c, 32) for c in b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))))
 
 
@@ -51,64 +46,38 @@ def plain_words(text: str | None) -> list[bytes]:
     return encode((text or "").lower()).translate(PUNCTUATION).split()
 
 
-def window_lengths(longest: int) -> list[int]:
-    lengths = [SHORTEST_ITEM]
-    while (longer := int(lengths[-1] * GROWTH + 0.5)) <= min(longest, LONGEST_WINDOW):
-        lengths.append(longer)
-    return lengths
-
-
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running count of set bits per bit position, one row more than there are words.
-
-    Eight counters of one byte share an integer. They run over into each other,
-    but the difference of two rows is right as long as every count in it fits.
-    """
-    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    sums = np.zeros((len(hashes) + 1, 8), np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return sums
-
-
-def fingerprints(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the windows of `length` words at `starts`: the majority of each bit."""
-    ones = (sums[starts + length] - sums[starts]).view(np.uint8)
-    return np.packbits(ones > length // 2).view(np.uint64)
-
-
 @dataclass
-class ItemIndex:
-    """Items of one window length: fingerprints, and for each block value the items close to it."""
+class WindowIndex:
+    """Hashes of word windows, each with an item and the place of the window in it."""
 
-    length: int
+    known: np.ndarray
+    hashes: np.ndarray
     items: np.ndarray
-    prints: np.ndarray
-    first: np.ndarray
-    listed: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def build(cls, length: int, items: list[int], prints: np.ndarray) -> ItemIndex:
-        nearby = [0]
-        for flips in range(1, RADIUS // BLOCKS + 1):
-            nearby += [sum(1 << b for b in bits) for bits in combinations(range(16), flips)]
-        values = prints.view(np.uint16).reshape(-1, BLOCKS).astype(np.int64)
-        keys = (values + np.arange(BLOCKS) * 65536)[:, :, None] ^ np.array(nearby)
-        owners = np.broadcast_to(np.arange(len(prints))[:, None, None], keys.shape).ravel()
-        order = np.argsort(keys.ravel(), kind="stable")
-        first = np.searchsorted(keys.ravel()[order], np.arange(BLOCKS * 65536 + 1))
-        return cls(length, np.array(items), prints, first, owners[order])
-
-    def matches(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(windows, items) within the radius; a pair may come from several blocks."""
-        values = prints.view(np.uint16).reshape(-1, BLOCKS).astype(np.int64) + np.arange(BLOCKS) * 65536
-        for block in range(BLOCKS):
-            low, high = self.first[values[:, block]], self.first[values[:, block] + 1]
-            counts = high - low
-            windows = np.repeat(np.arange(len(prints)), counts)
-            within = np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
-            owners = self.listed[np.repeat(low, counts) + within]
-            close = np.bitwise_count(prints[windows] ^ self.prints[owners]) <= RADIUS
-            yield windows[close], self.items[owners[close]]
+    def build(cls, entries: list[tuple[int, int, int]]) -> WindowIndex:
+        entries = sorted(entries)
+        hashes = np.array([e[0] for e in entries], np.uint64)
+        return cls(table_of(hashes), hashes, *(np.array([e[k] for e in entries], np.int64) for k in (1, 2)))
+
+    def matches(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(places, items, offsets) of all windows that are listed, in parts of bounded size."""
+        places = np.flatnonzero(self.known[windows >> np.uint64(64 - TABLE_BITS)])
+        low, high = (np.searchsorted(self.hashes, windows[places], side) for side in ("left", "right"))
+        places, low, counts = (x[high > low] for x in (places, low, high - low))
+        borders = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(places)), borders):
+            n = counts[part]
+            entries = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield np.repeat(places[part], n), self.items[entries], self.offsets[entries]
+
+
+def table_of(hashes: np.ndarray) -> np.ndarray:
+    """Which leading bits occur among the hashes."""
+    known = np.zeros(1 << TABLE_BITS, bool)
+    known[hashes >> np.uint64(64 - TABLE_BITS)] = True
+    return known
 
 
 class Items:
@@ -117,53 +86,55 @@ class Items:
     def __init__(self, rows: list[tuple[object, str | None]]):
         hashed = [(key, hash_words(plain_words(text))) for key, text in rows]
         self.items = [(key, h) for key, h in hashed if len(h) >= SHORTEST_ITEM]
-        self.shingles = [Counter(hash_windows(h, SHINGLE).tolist()) for _, h in self.items]
+        windows = [hash_windows(h, SHINGLE).tolist() for _, h in self.items]
+        self.shingles = [Counter(w) for w in windows]
         self.holders = Counter(s for c in self.shingles for s in c)
-        self.known = np.zeros(1 << TABLE_BITS, bool)
-        self.known[np.array(list(self.holders), np.uint64) >> np.uint64(64 - TABLE_BITS)] = True
-        self.sizes = np.array([len(h) for _, h in self.items])
-        self.longest = max((len(h) for _, h in self.items), default=0)
-        lengths, by_length = window_lengths(self.longest), {}
-        for number, (_, h) in enumerate(self.items):
-            by_length.setdefault(max(n for n in lengths if n <= len(h)), []).append(number)
-        self.indexes = [
-            ItemIndex.build(n, own, np.concatenate([fingerprints(bit_sums(self.items[i][1][:n]), np.array([0]), n) for i in own]))
-            for n, own in sorted(by_length.items())
-        ]
-
-    def similarity(self, item: int, words: np.ndarray) -> float:
-        """Share of the item's shingles found in `words`; one that few items hold weighs more."""
-        there, wanted = Counter(hash_windows(words, SHINGLE).tolist()), self.shingles[item]
-        weigh = lambda counts: sum(n / self.holders[s] for s, n in counts.items())
-        return weigh(wanted & there) / weigh(wanted)
+        self.known = table_of(np.array(list(self.holders), np.uint64))
+        self.sizes = np.array([len(h) for _, h in self.items], np.int64)
+        self.totals = [self.weight(c) for c in self.shingles]
+        self.needed = np.array([self.fewest(n) for n in range(len(self.items))], np.int64)
+        chosen = [self.anchors(n) for n in range(len(self.items))]
+        self.index = WindowIndex.build([(s, n, at) for n, w in enumerate(windows) for at, s in enumerate(w) if s in chosen[n]])
+
+    def weight(self, counts: Counter) -> float:
+        """Shingles that few items hold weigh more."""
+        return sum(n / self.holders[s] for s, n in counts.items())
+
+    def anchors(self, item: int) -> set[int]:
+        """The item's rarest shingles, as many as no copy can lack together."""
+        chosen, weight = set(), 0.0
+        for shingle, n in sorted(self.shingles[item].items(), key=lambda x: (self.holders[x[0]], x[0])):
+            if weight > (1 - SIMILARITY) * self.totals[item] + ROUNDING:
+                break
+            chosen.add(shingle)
+            weight += n / self.holders[shingle]
+        return chosen
+
+    def fewest(self, item: int) -> int:
+        """How many shingles a copy has in common with the item at least."""
+        weights = np.sort([1 / self.holders[s] for s in self.shingles[item].elements()])[::-1]
+        return int(np.searchsorted(np.cumsum(weights), SIMILARITY * self.totals[item] - ROUNDING)) + 1
 
     def find(self, texts: list[str | None]) -> Iterator[tuple[int, object, float]]:
         """(number of the text, item key, best similarity) for every item found in a text."""
         hashes = [hash_words(plain_words(t)) for t in texts]
-        ends = np.cumsum([len(h) for h in hashes])
-        stream, best = np.concatenate(hashes), {}
-        known = np.zeros(len(stream) + 1, np.int64)
-        shingles = hash_windows(stream, SHINGLE) >> np.uint64(64 - TABLE_BITS)
-        np.cumsum(self.known[shingles], out=known[1 : len(shingles) + 1])
-        known[len(shingles) + 1 :] = known[len(shingles)]
-        for begin in range(0, len(stream), WORDS_AT_ONCE):
-            piece = stream[begin : begin + WORDS_AT_ONCE + self.longest]
-            sums = bit_sums(piece)
-            for index in self.indexes:
-                step = max(1, index.length // STEPS)
-                starts = np.arange(0, len(piece) - index.length + 1, step)
-                if not len(starts):
-                    continue
-                for windows, items in index.matches(fingerprints(sums, starts, index.length)):
-                    places = begin + starts[windows]
-                    ends_there = np.minimum(places + self.sizes[items] + step, len(stream))
-                    possible = known[ends_there] > known[np.maximum(places - step, 0)]
-                    for start, item in set(zip(places[possible].tolist(), items[possible].tolist())):
-                        size, middle = len(self.items[item][1]), start + index.length // 2
-                        text = int(np.searchsorted(ends, min(middle, len(stream) - 1), side="right"))
-                        left = max(ends[text] - len(hashes[text]), start - step)
-                        score = self.similarity(item, stream[left : min(ends[text], start + size + step)])
-                        best[text, item] = max(score, best.get((text, item), 0.0))
+        sizes = np.array([len(h) for h in hashes])
+        ends, stream, best = np.cumsum(sizes), np.concatenate(hashes), {}
+        shingles = hash_windows(stream, SHINGLE)
+        known = np.zeros(len(shingles) + 1, np.int64)
+        np.cumsum(self.known[shingles >> np.uint64(64 - TABLE_BITS)], out=known[1:])
+        for places, items, offsets in self.index.matches(shingles):
+            owners = np.searchsorted(ends, places, side="right")
+            starts, slack = places - offsets, self.sizes[items] // SLACK
+            left = np.maximum(starts - slack, (ends - sizes)[owners])
+            right = np.minimum(starts + self.sizes[items] + slack, ends[owners]) - SHINGLE + 1
+            possible = (places < right) & (known[np.maximum(right, left)] - known[left] >= self.needed[items])
+            found = np.stack([owners, items, left, right])[:, possible]
+            for text, item, first, last in np.unique(found, axis=1).T.tolist():
+                if best.get((text, item), 0.0) < 1:
+                    there = Counter(shingles[first:last].tolist())
+                    score = self.weight(self.shingles[item] & there) / self.totals[item]
+                    best[text, item] = max(score, best.get((text, item), 0.0))
         for (text, item), score in sorted(best.items()):
             if score >= SIMILARITY:
                 yield text, self.items[item][0], score

@@ -117,6 +117,19 @@ def test_leaks_are_found_also_with_a_changed_word(spark):
     assert {r.doc_id for r in benchmark_leaks.remove_leaks(docs, benchmark).collect()} == {1, 5} | {0}
 
 
+def test_leaks_edited_at_either_end_match_a_full_shingle_count():
+    rng, items, copies = random.Random(8), [prose(1000 + n, 16 + n % 43) for n in range(300)], []
+    for n, item in enumerate(items):
+        words, edits = item.split(), rng.randint(1, 10)
+        for at in range(edits):
+            words[at if n % 3 == 0 else -1 - at if n % 3 == 1 else (at + 1) // 2 * (-1) ** at] = f"new{at}"
+        copies.append(" ".join([prose(2000 + n, n % 50), *words, prose(3000 + n, 30)]))
+    shingles = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    want = {n for n, item in enumerate(items) if len(shingles(item) & shingles(copies[n])) >= 0.8 * len(shingles(item))}
+    found = {(text, key) for text, key, _ in benchmark_leaks.Items(list(enumerate(items))).find(copies)}
+    assert len(want) > 100 and found == {(n, n) for n in want}
+
+
 def test_secrets_in_layers_point_at_their_place():
     secret = "password=hunter2hunter2"  # made up for this test
     for wrap in (quote, lambda s: "".join(f"\\u{ord(c):04x}" for c in s), lambda s: base64.b64encode(gzip.compress(s.encode())).decode()):
