@@ -4,7 +4,8 @@ An item counts as found when most of its word shingles, weighted by how few item
 hold them, stand together in a document. Such a document cannot lack all of the
 item's rarest shingles once these weigh more than what may be missing. Only those,
 the item's anchors, are indexed. Each place where one occurs is mapped back to where
-the item would begin and verified exactly, so no copy is missed, wherever it was edited.
+the item would begin and verified exactly, so no copy is missed, wherever it was edited. Items of a few words
+have too few shingles for that and are looked for word by word.
 
 Items are taken in blocks of bounded size, each applied to all documents.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -27,7 +29,7 @@ from starload.llm.text import ROWS_AT_ONCE, batch_of, encode, hash_windows, hash
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Items with fewer words occur in unrelated text by chance and are not looked for.
+#: Items with fewer words count as found only where all of their words follow each other unchanged.
 SHORTEST_ITEM = 8
 #: A copy may be longer than its item by the item's length divided by this, at either end.
 SLACK = 4
@@ -50,7 +52,6 @@ def plain_words(text: str | None) -> list[bytes]:
 class WindowIndex:
     """Hashes of word windows, each with an item and the place of the window in it."""
 
-    known: np.ndarray
     hashes: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
@@ -59,7 +60,11 @@ class WindowIndex:
     def build(cls, entries: list[tuple[int, int, int]]) -> WindowIndex:
         entries = sorted(entries)
         hashes = np.array([e[0] for e in entries], np.uint64)
-        return cls(table_of(hashes), hashes, *(np.array([e[k] for e in entries], np.int64) for k in (1, 2)))
+        return cls(hashes, *(np.array([e[k] for e in entries], np.int64) for k in (1, 2)))
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        return table_of(self.hashes)
 
     def matches(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(places, items, offsets) of all windows that are listed, in parts of bounded size."""
@@ -95,6 +100,11 @@ class Items:
         self.needed = np.array([self.fewest(n) for n in range(len(self.items))], np.int64)
         chosen = [self.anchors(n) for n in range(len(self.items))]
         self.index = WindowIndex.build([(s, n, at) for n, w in enumerate(windows) for at, s in enumerate(w) if s in chosen[n]])
+        self.short = [(key, h) for key, h in hashed if 0 < len(h) < SHORTEST_ITEM]
+        by_length: dict[int, list[tuple[int, int, int]]] = {}
+        for number, (_, h) in enumerate(self.short):
+            by_length.setdefault(len(h), []).append((int(hash_windows(h, len(h))[0]), number, 0))
+        self.short_indexes = {n: WindowIndex.build(entries) for n, entries in by_length.items()}
 
     def weight(self, counts: Counter) -> float:
         """Shingles that few items hold weigh more."""
@@ -138,13 +148,21 @@ class Items:
         for (text, item), score in sorted(best.items()):
             if score >= SIMILARITY:
                 yield text, self.items[item][0], score
+        for length, index in self.short_indexes.items():
+            whole = set()
+            for places, items, _ in index.matches(hash_windows(stream, length)):
+                owners = np.searchsorted(ends, places, side="right")
+                inside = places + length <= ends[owners]
+                whole.update(zip(owners[inside].tolist(), items[inside].tolist()))
+            for text, item in sorted(whole):
+                yield text, self.short[item][0], 1.0
 
 
 def item_blocks(benchmark: DataFrame, id_column: str) -> Iterator[Items]:
     rows = benchmark.select(id_column, "text").toLocalIterator()
     for block in batched(rows, ITEMS_AT_ONCE):
         items = Items([tuple(r) for r in block])
-        if items.items:
+        if items.items or items.short:
             yield items
 
 

@@ -130,6 +130,12 @@ def test_leaks_edited_at_either_end_match_a_full_shingle_count():
     assert len(want) > 100 and found == {(n, n) for n in want}
 
 
+def test_short_items_are_found_word_for_word():
+    items = benchmark_leaks.Items(list(enumerate(["Who wrote Hamlet?", "what is the capital of France", "Why", None, "?", "who wrote hamlet"])))
+    texts = ["They asked: who wrote\nHamlet, and when?", "who wrote", "Hamlet what is the capital of", "france", None, "What is the capital of France? Why!"]
+    assert sorted(items.find(texts)) == [(0, 0, 1.0), (0, 5, 1.0), (5, 1, 1.0), (5, 2, 1.0)]
+
+
 def test_secrets_in_layers_point_at_their_place():
     secret = "password=hunter2hunter2"  # made up for this test
     for wrap in (quote, lambda s: "".join(f"\\u{ord(c):04x}" for c in s), lambda s: base64.b64encode(gzip.compress(s.encode())).decode()):
