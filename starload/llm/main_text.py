@@ -4,7 +4,8 @@ Elements that never hold article text (scripts, forms, menus, elements named as
 adverts, comments and the like) are left out. Every paragraph then passes points
 for its length and commas to the elements around it, halved at each step up. An
 element's points are discounted by the share of its text that lies in links. The
-best container is kept together with siblings that carry text of their own.
+best container, widened to the article around it, is kept whole, together with
+headings and other siblings that carry text of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SKIPPED = RAW | {
     "head", "nav", "header", "footer", "aside", "form", "button", "select", "option", "fieldset", "label",
     "svg", "canvas", "object", "video", "audio", "menu", "dialog", "math",
 }
+#: Siblings of the article that belong to it unless they are mostly links.
+TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 #: Words in class, id or role values that mark menus, notices, adverts and reader comments.
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|sidebar|side|comments?|disqus|replies|"
@@ -170,13 +173,20 @@ def main_text(page: str | None) -> str:
     best = max(candidates, key=lambda e: e.points * (1 - link_share(e)))
     if best.tag in {"p", "li", "h1", "h2", "h3", "td", "tr"} and best.parent:
         best = best.parent
+    most, best = best.points, enclosing_article(best)
     kept = {id(best)}
     for sibling in best.parent.children if best.parent else ():
-        strong = sibling.points >= 0.2 * best.points and link_share(sibling) < 0.3
-        prose = sibling.tag == "p" and sibling.letters > 80 and link_share(sibling) < 0.25
+        strong = sibling.points >= 0.2 * most and link_share(sibling) < 0.3
+        prose = sibling.tag in TEXT_TAGS and link_share(sibling) < 0.25
         if sibling.letters and (strong or prose):
             kept.add(id(sibling))
-    return "\n".join(t for b, t in texts if inside(b.owner, kept) and not (b.linked >= 0.9 * len(t) and b.owner.tag == "li"))
+    return "\n".join(t for b, t in texts if inside(b.owner, kept))
+
+
+def enclosing_article(element: Element) -> Element:
+    """The outermost article around an element, else the main element around it, else the element."""
+    around = list(ancestors(element))[::-1]
+    return next((e for tag in ("article", "main") for e in around if e.tag == tag), element)
 
 
 def ancestors(element: Element | None):

@@ -189,6 +189,18 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+def test_main_text_keeps_all_of_the_article():
+    body = "<div><p>First, one of many, many words here.</p><p>Second, with more, and more.</p></div>"
+    around = f"<h1>Title</h1><p>Short.</p>{body}<blockquote>Said.</blockquote><pre>x = 1</pre>"
+    lines = ["Title", "Short.", "First, one of many, many words here.", "Second, with more, and more.", "Said.", "x = 1"]
+    links = "<ul><li><a href=a>Source one</a></li><li><a href=b>Source two</a></li></ul>"
+    for tag in ("article", "main"):
+        page = f"<body><nav>menu</nav><{tag}>{around}{links}</{tag}><footer>foot</footer></body>"
+        assert main_text.main_text(page).split("\n") == [*lines, "Source one", "Source two"]
+    assert main_text.main_text(f"<body><nav>menu</nav><div>{around}</div></body>").split("\n") == lines
+    assert main_text.main_text(f"<div>{body[5:-6]}{links}</div>").split("\n") == [*lines[2:4], "Source one", "Source two"]
+
+
 def test_quality_rules_counts_and_bands(spark):
     texts = [None, "a b", prose(1, 400), "same words again and again here " * 60, "x y\nx y\n\n" + prose(2, 40) + " #$", prose(2, 40)]
     got = by_id(compression_rules.score_quality_rules(documents(spark, texts)))
