@@ -17,7 +17,7 @@ import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
 
@@ -41,6 +41,13 @@ URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};)+")
 ONE_ESCAPE = re.compile(r"\\[uUx]([0-9A-Fa-f]+)|&#x([0-9A-Fa-f]+);|&#([0-9]+);")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: What may follow a full line of wrapped base64: a line that is as long, or a shorter last one.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+)(={0,2})")
+ANYTHING = re.compile(r".*", re.DOTALL)
+#: Bytes that are not all text are searched if they hold as many plain characters in a row as the shortest credential.
+PLAIN_BYTES = re.compile(rb"[\t\n\r\x20-\x7e]{14}")
+#: Plain characters in UTF-16 or UTF-32.
+WIDE_BYTES = re.compile(rb"(?:[\t\n\r\x20-\x7e]\x00(?:\x00\x00)?){8,}")
 PRINTABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f�]*")
 
 #: A compressed run is unpacked up to this many bytes, so that a crafted one cannot fill the memory.
@@ -88,15 +95,19 @@ def base_spans(text: str) -> list[Span]:
 
 
 def readable(data: bytes) -> str | None:
+    """The text of decoded bytes; of partly binary ones what can be read, or None if that is too little for a credential."""
     try:
         text = data.decode("utf-8")
+        if PRINTABLE.fullmatch(text):
+            return text
     except UnicodeDecodeError:
-        return None
-    return text if PRINTABLE.fullmatch(text) else None
+        pass
+    data = WIDE_BYTES.sub(lambda m: m[0].replace(b"\x00", b""), data)
+    return data.decode("utf-8", "replace") if PLAIN_BYTES.search(data) else None
 
 
 def from_url(run: str) -> str | None:
-    return readable(unquote_to_bytes(run))
+    return unquote_to_bytes(run).decode("utf-8", "replace")
 
 
 def from_unicode(run: str) -> str | None:
@@ -121,7 +132,7 @@ def unpack(data: bytes) -> bytes | None:
 def from_base64(run: str) -> str | None:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
-        return None
+        body = body[:-1]
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
@@ -133,13 +144,35 @@ def from_base64(run: str) -> str | None:
     return readable(data)
 
 
-DECODERS = ((URL_ESCAPES, from_url), (UNICODE_ESCAPES, from_unicode), (BASE64_RUN, from_base64))
+def wrapped_runs(text: str) -> Iterator[re.Match]:
+    """Base64 that goes on over line breaks: lines of one length, and the shorter one after them."""
+    done = 0
+    for m in BASE64_RUN.finditer(text) if "\n" in text else ():
+        if m.start() < done:
+            continue
+        width, end, more = len(m[0]), m.end(), not m[0].endswith("=")
+        while more and (line := NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+            end, more = line.end(), len(line[1]) == width and not line[2]
+        if end > m.end():
+            done = end
+            yield ANYTHING.match(text, m.start(), end)
+
+
+def from_wrapped(run: str) -> str | None:
+    return from_base64("".join(run.split()))
+
+
+Runs = Callable[[str], Iterator[re.Match]]
+DECODERS: tuple[tuple[Runs, Callable[[str], str | None]], ...] = (
+    (URL_ESCAPES.finditer, from_url), (UNICODE_ESCAPES.finditer, from_unicode), (BASE64_RUN.finditer, from_base64),
+    (wrapped_runs, from_wrapped),
+)
 
 
-def unwrap(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
+def unwrap(layer: Layer, runs: Runs, decode: Callable[[str], str | None]) -> Layer | None:
     """The layer with every decodable run replaced, or None when there is none."""
     pieces, starts, origins, at, size = [], [], [], 0, 0
-    for m in pattern.finditer(layer.text):
+    for m in runs(layer.text):
         plain = decode(m[0])
         if not plain or plain == m[0]:
             continue
@@ -166,8 +199,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     spans, work, seen = set(base), [Layer(text)], {hash_of(text)}
     while work:
         layer = work.pop()
-        for pattern, decode in DECODERS:
-            inner = unwrap(layer, pattern, decode)
+        for runs, decode in DECODERS:
+            inner = unwrap(layer, runs, decode)
             if inner and (mark := hash_of(inner.text)) not in seen:
                 seen.add(mark)
                 work.append(inner)

@@ -148,6 +148,24 @@ def test_secrets_in_layers_point_at_their_place():
     assert secret_scan.redact(secret + " ok") == "[assign removed] ok" and secret_scan.redact(None) is None
 
 
+def test_secrets_in_wrapped_and_partly_binary_layers():
+    secret = "password=hunter2hunter2"  # made up for this test
+    noise = prose(9, 400)
+    layers = {
+        "wrapped": f"{noise[:50]} {secret} {noise}".encode(),
+        "packed and wrapped": gzip.compress(f"{noise} {secret} {noise}".encode()),
+        "padded": gzip.compress(b"name\0\0\0" + secret.encode() + b"\0" * 300),
+        "UTF-16": f"{noise[:90]} é {secret}".encode("utf-16"),
+        "big-endian": f"é {secret}".encode("utf-16-be"),
+        "colours": f"\x1b[31m{secret}\x1b[0m".encode(),
+        "invalid": b"\xff\xfe\xfd" + secret.encode() + b"\xe9",
+    }
+    for name, data in layers.items():
+        for run in (base64.encodebytes(data).decode().strip(), base64.encodebytes(data).decode().strip().replace("\n", "\r\n  ")):
+            assert any(kind == "assign" for kind, _, _ in secret_scan.all_spans(f"see\n{run}\n\nhere")[1]), name
+            assert secret_scan.redact(f"see\n{run}\n\nhere").startswith("see\n"), name
+
+
 def test_mix_reaches_targets_and_agrees_with_itself(spark):
     rng = random.Random(3)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(400)]
