@@ -2,8 +2,9 @@
 
 The patterns run over the text, then over every layer that unwrapping gives: URL
 escapes, Unicode escapes, and base64, whose bytes may be compressed. Each new
-layer joins a worklist until nothing new appears; a layer seen before ends that
-branch, so escapes that decode to themselves cannot loop. A finding in a layer is
+layer is unwrapped in turn until nothing new appears; a layer seen before ends that
+branch, so escapes that decode to themselves cannot loop. What a compressed run holds
+is read to its end in pieces of bounded size, each a layer. A finding in a layer is
 reported at the place in the original text that produced it.
 """
 
@@ -19,6 +20,8 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from typing import Any
 from urllib.parse import unquote_to_bytes
 
 import zstandard
@@ -50,16 +53,22 @@ PLAIN_BYTES = re.compile(rb"[\t\n\r\x20-\x7e]{14}")
 WIDE_BYTES = re.compile(rb"(?:[\t\n\r\x20-\x7e]\x00(?:\x00\x00)?){8,}")
 PRINTABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f�]*")
 
-#: A compressed run is unpacked up to this many bytes, so that a crafted one cannot fill the memory.
-MOST_UNPACKED = 1 << 26
-#: Start of the compressed form, and what unpacks it up to a number of bytes.
-PACKED: tuple[tuple[bytes, Callable[[bytes, int], bytes]], ...] = (
-    (b"\x1f\x8b", lambda data, most: zlib.decompressobj(31).decompress(data, most)),
-    *((b"\x78" + level, lambda data, most: zlib.decompressobj().decompress(data, most)) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
-    (b"BZh", lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    (b"\xfd7zXZ", lambda data, most: lzma.LZMADecompressor().decompress(data, most)),
-    (b"\x28\xb5\x2f\xfd", lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
+#: Unpacked data is searched in pieces of about this many bytes, so that a crafted run cannot fill the memory.
+PIECE = 1 << 25
+#: Bytes that a piece repeats from the one before, for what lies across the border.
+OVERLAP = 1 << 22
+#: Bytes given to an unpacker at once, and the most that is taken from one that can stop in between.
+FED, TAKEN = 1 << 10, 1 << 20
+#: Start of the compressed form, and what makes its unpacker.
+PACKED: tuple[tuple[bytes, Callable[[], Any]], ...] = (
+    (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
+    *((b"\x78" + level, zlib.decompressobj) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
+    (b"BZh", bz2.BZ2Decompressor),
+    (b"\xfd7zXZ", lzma.LZMADecompressor),
+    (b"\x28\xb5\x2f\xfd", lambda: zstandard.ZstdDecompressor().decompressobj()),
 )
+LONGEST_MAGIC = max(len(magic) for magic, _ in PACKED)
+DAMAGE = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 
 Span = tuple[str, int, int]
 
@@ -106,42 +115,75 @@ def readable(data: bytes) -> str | None:
     return data.decode("utf-8", "replace") if PLAIN_BYTES.search(data) else None
 
 
-def from_url(run: str) -> str | None:
-    return unquote_to_bytes(run).decode("utf-8", "replace")
+def from_url(run: str) -> Iterator[str]:
+    yield unquote_to_bytes(run).decode("utf-8", "replace")
 
 
-def from_unicode(run: str) -> str | None:
+def from_unicode(run: str) -> Iterator[str]:
     points = [int(a or b, 16) if a or b else int(c) for a, b, c in ONE_ESCAPE.findall(run)]
-    if any(p > 0x10FFFF for p in points):
-        return None
-    joined = "".join(map(chr, points)).encode("utf-16", "surrogatepass")
-    return joined.decode("utf-16", "replace")
-
-
-def unpack(data: bytes) -> bytes | None:
-    """Plain bytes of compressed data, or None when it is not compressed or is damaged."""
-    for magic, opened in PACKED:
-        if data.startswith(magic):
-            try:
-                return opened(data, MOST_UNPACKED)
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
-                return None
-    return None
-
-
-def from_base64(run: str) -> str | None:
+    if all(p <= 0x10FFFF for p in points):
+        joined = "".join(map(chr, points)).encode("utf-16", "surrogatepass")
+        yield joined.decode("utf-16", "replace")
+
+
+def unpacker(data: bytes) -> Any | None:
+    return next((make() for magic, make in PACKED if data.startswith(magic)), None)
+
+
+def unpack(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Plain bytes of all compressed parts that follow each other, then whatever comes after them; damage ends it."""
+    fed = (chunk[i : i + FED] for chunk in chunks for i in range(0, len(chunk), FED))
+    ahead = b""
+    while True:
+        while len(ahead) < LONGEST_MAGIC and (more := next(fed, b"")):
+            ahead += more
+        if not (opened := unpacker(ahead)):
+            yield from chain((ahead,), fed)
+            return
+        try:
+            while not opened.eof:
+                if hasattr(opened, "needs_input"):
+                    yield opened.decompress(ahead, TAKEN)
+                    ahead = next(fed, None) if opened.needs_input and not opened.eof else b""
+                else:
+                    yield opened.decompress(ahead)
+                    ahead = None if opened.eof else next(fed, None)
+                if ahead is None and not opened.eof:
+                    return
+        except DAMAGE:
+            return
+        ahead = opened.unused_data
+
+
+def pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes in pieces of bounded size that overlap."""
+    piece, fresh = bytearray(), True
+    for chunk in chunks:
+        piece += chunk
+        fresh = fresh or bool(chunk)
+        if len(piece) >= PIECE:
+            yield bytes(piece)
+            del piece[:-OVERLAP]
+            fresh = False
+    if fresh:
+        yield bytes(piece)
+
+
+def from_base64(run: str) -> Iterator[str]:
+    """Texts of the pieces of what the run holds; compressed data is unpacked until it is plain or seen before."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
         body = body[:-1]
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None
-    seen = set()
-    while data not in seen and (inner := unpack(data)) is not None:
-        seen.add(data)
-        data = inner
-    return readable(data)
+        return
+    rest, seen = iter(()), set()
+    while unpacker(data) and (mark := hashlib.blake2b(data).digest()) not in seen:
+        seen.add(mark)
+        rest = pieces(unpack(chain((data,), rest)))
+        data = next(rest, b"")
+    yield from filter(None, map(readable, chain((data,), rest)))
 
 
 def wrapped_runs(text: str) -> Iterator[re.Match]:
@@ -158,22 +200,24 @@ def wrapped_runs(text: str) -> Iterator[re.Match]:
             yield ANYTHING.match(text, m.start(), end)
 
 
-def from_wrapped(run: str) -> str | None:
+def from_wrapped(run: str) -> Iterator[str]:
     return from_base64("".join(run.split()))
 
 
 Runs = Callable[[str], Iterator[re.Match]]
-DECODERS: tuple[tuple[Runs, Callable[[str], str | None]], ...] = (
+Decoder = Callable[[str], Iterator[str]]
+DECODERS: tuple[tuple[Runs, Decoder], ...] = (
     (URL_ESCAPES.finditer, from_url), (UNICODE_ESCAPES.finditer, from_unicode), (BASE64_RUN.finditer, from_base64),
     (wrapped_runs, from_wrapped),
 )
 
 
-def unwrap(layer: Layer, runs: Runs, decode: Callable[[str], str | None]) -> Layer | None:
-    """The layer with every decodable run replaced, or None when there is none."""
+def unwrap(layer: Layer, runs: Runs, decode: Decoder) -> Iterator[Layer]:
+    """The layer with every decodable run replaced; of a run in several pieces, all but the first are layers of their own."""
     pieces, starts, origins, at, size = [], [], [], 0, 0
     for m in runs(layer.text):
-        plain = decode(m[0])
+        decoded = decode(m[0])
+        plain = next(decoded, None)
         if not plain or plain == m[0]:
             continue
         for piece, origin in ((layer.text[at : m.start()], (at, m.start(), True)), (plain, (*m.span(), False))):
@@ -183,28 +227,31 @@ def unwrap(layer: Layer, runs: Runs, decode: Callable[[str], str | None]) -> Lay
                 origins.append(origin)
                 size += len(piece)
         at = m.end()
+        for further in decoded:
+            yield Layer(further, layer, (0,), ((*m.span(), False),))
     if not at:
-        return None
+        return
     if tail := layer.text[at:]:
         pieces.append(tail)
         starts.append(size)
         origins.append((at, len(layer.text), True))
-    return Layer("".join(pieces), layer, tuple(starts), tuple(origins))
+    yield Layer("".join(pieces), layer, tuple(starts), tuple(origins))
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the text itself, and those together with what its layers hold; both in reading order."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
+    inside = lambda layer: chain.from_iterable(unwrap(layer, runs, decode) for runs, decode in DECODERS)
     base = sorted(base_spans(text), key=order)
-    spans, work, seen = set(base), [Layer(text)], {hash_of(text)}
+    spans, work, seen = set(base), [inside(Layer(text))], {hash_of(text)}
     while work:
-        layer = work.pop()
-        for runs, decode in DECODERS:
-            inner = unwrap(layer, runs, decode)
-            if inner and (mark := hash_of(inner.text)) not in seen:
-                seen.add(mark)
-                work.append(inner)
-                spans.update((kind, *inner.place(a, b)) for kind, a, b in base_spans(inner.text))
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+        elif (mark := hash_of(inner.text)) not in seen:
+            seen.add(mark)
+            work.append(inside(inner))
+            spans.update((kind, *inner.place(a, b)) for kind, a, b in base_spans(inner.text))
     return base, sorted(spans, key=order)
 
 

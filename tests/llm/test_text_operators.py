@@ -258,10 +258,22 @@ def test_repeated_rows_stay(spark, texts):
 
 def test_compressed_runs_that_grow_or_repeat_end(monkeypatch):
     for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress):
-        assert secret_scan.unpack(pack(b"some text")) == b"some text"
-        monkeypatch.setattr(secret_scan, "MOST_UNPACKED", 1000)
-        assert len(secret_scan.unpack(pack(b"a" * 100_000))) <= 1000
-        monkeypatch.undo()
-    turns = {b"a" * 12: b"b" * 12, b"b" * 12: b"a" * 12}  # made up: data that unpacks to itself in two steps
-    monkeypatch.setattr(secret_scan, "unpack", turns.get)
-    assert secret_scan.from_base64(base64.b64encode(b"a" * 12).decode()) == "a" * 12
+        assert b"".join(secret_scan.unpack(iter([pack(b"some text")]))) == b"some text"
+        sizes = [len(x) for x in secret_scan.unpack(iter([pack(b"a" * 50_000_000)]))]
+        assert sum(sizes) == 50_000_000 and max(sizes) <= secret_scan.PIECE
+    turns = {b"\x1f\x8b" + b"a" * 10: b"BZh" + b"b" * 9, b"BZh" + b"b" * 9: b"\x1f\x8b" + b"a" * 10}  # made up: data that unpacks to itself in two steps
+    monkeypatch.setattr(secret_scan, "unpack", lambda chunks: iter([turns[b"".join(chunks)]]))
+    monkeypatch.setattr(secret_scan, "readable", lambda data: data.decode("latin-1"))
+    assert list(secret_scan.from_base64(base64.b64encode(b"\x1f\x8b" + b"a" * 10).decode())) == ["\x1f\x8b" + "a" * 10]
+
+
+def test_compressed_runs_are_searched_to_their_end(monkeypatch):
+    secret = b" password=hunter2hunter2 "  # made up for this test
+    packs = (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress)
+    found = lambda data: secret_scan.all_spans("see " + base64.b64encode(data).decode())[1]
+    monkeypatch.setattr(secret_scan, "PIECE", 5000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    for pack in packs:
+        for data in (pack(b"one") + pack(secret), pack(b"one") + gzip.compress(b"two") + pack(secret), pack("é".encode() * 9999 + secret), pack(pack(b"x" * 4990 + secret + b"y" * 9000))):
+            assert [kind for kind, start, _ in found(data) if start == 4] == ["assign"], pack
+    assert found(gzip.compress(b"one" + secret + prose(1, 900).encode())[:-500])
