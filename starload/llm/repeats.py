@@ -125,16 +125,19 @@ def settle_batch(found: list[tuple[np.ndarray, ...]], ids: pa.Array, only_later:
 
     One occurrence of each content, the first by id and place, stays to be compared
     with other batches. The others get a key of their own, so that they spread evenly.
+    An occurrence with the id and place of the first, from a repeated row, is not later.
     """
-    order_of_id = np.empty(len(ids), np.int64)
-    order_of_id[pa.compute.array_sort_indices(ids).to_numpy()] = np.arange(len(ids))
+    order_of_id = pa.compute.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)
     text = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
     keys, contents, starts, windows, at = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((starts, order_of_id[text], contents, keys))
     again = np.zeros(len(order), bool)
     again[1:] = (keys[order[1:]] == keys[order[:-1]]) & (contents[order[1:]] == contents[order[:-1]])
     settled = again.copy()
-    if not only_later:
+    if only_later:
+        first = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
+        settled &= (order_of_id[text[order]] != order_of_id[text[first]]) | (starts[order] != starts[first])
+    else:
         settled[:-1] |= again[1:]
     text, keys, contents, starts, windows, at = (c[order] for c in (text, keys, contents, starts, windows, at))
     keys = np.where(again, mix(contents + mix(starts.astype(np.uint64) + mix(text.astype(np.uint64) + keys))), keys)
@@ -150,8 +153,8 @@ def find_repeats(
     """Spans of repeated windows: (id, start, windows), where `start` counts symbols of the text.
 
     With `only_later` the first occurrence of a window (smallest id, then place) is
-    not reported; otherwise every occurrence is. Ids should be unique: texts that
-    share an id are reported together.
+    not reported; otherwise every occurrence is. Texts that share an id are reported
+    together; with `only_later`, rows that occur twice are not later than each other.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = ROWS.format(id="id", type=texts.schema["id"].dataType.simpleString())
@@ -174,14 +177,17 @@ def find_repeats(
     for size in (*search.pieces, None):
         by_key = Window.partitionBy("key")
         in_order = by_key.orderBy("content", "id", "start")
+        in_content = Window.partitionBy("key", "content").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, 0)
+        moved = ~(F.first("id").over(in_content).eqNullSafe(F.col("id")) & (F.first("start").over(in_content) == F.col("start")))
         same = lambda other: F.coalesce(other.over(in_order) == F.col("content"), F.lit(False))
         judged = written(occurrences.select(
-            "id", "start", "windows", "at", "settled", same(F.lag("content")).alias("later"), same(F.lead("content")).alias("earlier"),
+            "id", "start", "windows", "at", "settled", same(F.lag("content")).alias("again"), same(F.lead("content")).alias("earlier"),
+            (moved if only_later else F.lit(True)).alias("moved"),
             (F.min("content").over(by_key) != F.max("content").over(by_key)).alias("branches"),
         ).select(
             "id", "start", "windows", "at",
-            (F.col("settled") | F.col("later") | (F.lit(not only_later) & F.col("earlier"))).alias("repeated"),
-            (F.col("branches") & ~F.col("later")).alias("open"),
+            (F.col("settled") | (F.col("again") & F.col("moved")) | (F.lit(not only_later) & F.col("earlier"))).alias("repeated"),
+            (F.col("branches") & ~F.col("again")).alias("open"),
         ).where("repeated or open"), "repeats")
         reported.append(judged.where("repeated").select("id", "start", "windows"))
         if size is None:

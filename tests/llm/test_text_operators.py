@@ -256,6 +256,13 @@ def test_repeated_rows_stay(spark, texts):
         assert operator(twice).groupBy("doc_id").count().agg(F.min("count"), F.max("count")).first() == (2, 2)
 
 
+def test_repeated_rows_keep_their_text(spark, texts):
+    docs = documents(spark, texts)
+    want = sorted(2 * [tuple(r) for r in repeated_words.remove_repeated_words(docs).collect()])
+    for twice in (docs.union(docs), docs.union(docs).coalesce(1)):
+        assert sorted(tuple(r) for r in repeated_words.remove_repeated_words(twice).collect()) == want
+
+
 def test_compressed_runs_that_grow_or_repeat_end(monkeypatch):
     for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress):
         assert b"".join(secret_scan.unpack(iter([pack(b"some text")]))) == b"some text"
