@@ -25,12 +25,16 @@ CHUNK_BYTES = 4096
 LEVEL = 3
 
 #: (texts of at least so many bytes, lowest ratio, highest ratio) of compressed to plain size.
+#: From 700 bytes the upper limits lie between prose, also in scripts of many characters, and base64 of random
+#: bytes, which nears 0.75 from above. Shorter texts of both kinds compress alike.
 BANDS = (
     (0, 0.0, 9.9),
     (200, 0.30, 0.98),
-    (1000, 0.28, 0.86),
-    (4000, 0.25, 0.78),
-    (16000, 0.20, 0.74),
+    (700, 0.30, 0.79),
+    (1000, 0.28, 0.77),
+    (1500, 0.28, 0.74),
+    (4000, 0.25, 0.70),
+    (16000, 0.20, 0.70),
 )
 #: A text is also rejected when more than this share of its full chunks lies outside the chunk band.
 BAD_CHUNK_SHARE = 0.5

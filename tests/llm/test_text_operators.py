@@ -228,6 +228,22 @@ def test_quality_rules_counts_and_bands(spark):
     assert [r.doc_id for r in compression_rules.keep_good_texts(documents(spark, texts)).orderBy("doc_id").collect()] == [2, 4, 5]
 
 
+def test_encoded_data_is_rejected_and_prose_of_all_scripts_kept():
+    rng, press = random.Random(5), zstandard.ZstdCompressor(level=compression_rules.LEVEL)
+    kept = lambda text: compression_rules.judge(text, press)[compression_rules.VERDICT]
+    scripts = [[chr(first + rng.randrange(span)) for _ in range(n)] for first, span, n in (
+        (0x4E00, 20000, 1500), (0xAC00, 11000, 800), (0x430, 32, 32), (0x905, 57, 57), (0x61, 26, 26),
+    )]  # made-up text in Chinese, Korean, Cyrillic, Devanagari and Latin letters
+    for size in (1000, 1500, 4096, 8000, 12000, 30000):
+        encoded = base64.encodebytes(rng.randbytes(size)).decode()[:size]
+        assert not kept(encoded), size
+        for letters in scripts:
+            words = ("".join(rng.choices(letters, [1 / (k + 3) for k in range(len(letters))], k=rng.randint(2, 9))) for _ in range(size))
+            text = " ".join(words).encode()[:size].decode(errors="ignore")
+            assert kept(text), (size, letters[0])
+            assert size < 12000 or not kept(text[:4000] + "\n" + base64.encodebytes(rng.randbytes(30000)).decode())
+
+
 def test_quality_model_separates_held_out_texts(spark):
     texts = [prose(n, 60) if n % 2 else " ".join(w + "###" for w in prose(n, 40).split()) for n in range(200)] + [None, ""]
     labels = spark.createDataFrame([(n, n % 2) for n in range(200)], "doc_id bigint, quality int")
