@@ -6,19 +6,21 @@ model then scores the words of host and path. Both models are fitted on all URLs
 given: word counts come from their host and path parts, and a URL is a block
 example when its host holds one of the seed words as a part of its own. What is
 learned reaches run-together names and words that merely keep such company.
+
+The counts of all words stay in a Spark table. Every distinct name is joined to
+those of its pieces that are words, which is all that its split and score need.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.llm.storage import written
 from starload.llm.text import map_rows
 
 #: (verdict, host and path prefix). The longest rule that fits a URL decides.
@@ -36,12 +38,7 @@ SEED_WORDS = (
     "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx",
 )
 
-#: The models keep this many of the most frequent words; rarer ones count as unknown.
-MAX_WORDS = 50_000
 LONGEST_WORD = 32
-#: Names whose split a worker remembers.
-REMEMBERED_SPLITS = 100_000
-SPLIT = re.compile(r"[a-z]+")
 
 
 def host_of(url: Column) -> Column:
@@ -73,19 +70,21 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return chosen
 
 
+def names_in(text: Column) -> Column:
+    """Runs of the letters a to z, in lower case."""
+    return F.filter(F.split(F.lower(text), "[^a-z]+"), lambda w: F.length(w) > 0)
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Word counts by class: word -> (among allowed URLs, among blocked URLs)."""
+    """Sums over all words and URLs; pairs are (among allowed URLs, among blocked URLs)."""
 
-    words: dict[str, tuple[int, int]]
+    n_words: int
+    totals: tuple[int, int]
     urls: tuple[int, int]
 
-    @cached_property
-    def totals(self) -> tuple[int, int]:
-        return tuple(sum(c[k] for c in self.words.values()) for k in (0, 1))
-
-    def split(self, name: str) -> list[str]:
-        """The most probable words of a run-together name.
+    def split(self, name: str, words: dict[str, tuple[int, int]]) -> list[str]:
+        """The most probable words of a run-together name, given the counts of those that occur in it.
 
         The name as a whole costs as much as an unknown word, or every name seen
         before would be its own best split. Single letters may fill gaps.
@@ -96,7 +95,7 @@ class UrlModel:
             options = []
             for start in range(max(0, end - LONGEST_WORD), end):
                 word = name[start:end]
-                counts = self.words.get(word)
+                counts = words.get(word)
                 if counts and word != name:
                     cost = -math.log(sum(counts) / total)
                 elif end - start == 1 or start == 0 and end == len(name):
@@ -112,35 +111,39 @@ class UrlModel:
             end = start
         return cuts[::-1]
 
-    def block_probability(self, tokens: list[str]) -> float:
-        """Multinomial naive Bayes with add-one smoothing; words never seen say nothing."""
-        totals = [n + len(self.words) + 1 for n in self.totals]
-        odds = math.log((self.urls[1] + 1) / (self.urls[0] + 1))
-        for token in tokens:
-            if counts := self.words.get(token):
-                odds += math.log((counts[1] + 1) / totals[1]) - math.log((counts[0] + 1) / totals[0])
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+    def block_odds(self, name: str, words: dict[str, tuple[int, int]]) -> float:
+        """What a name adds to the log odds: naive Bayes with add-one smoothing; words never seen say nothing."""
+        totals = [n + self.n_words + 1 for n in self.totals]
+        known = [words[w] for w in self.split(name, words) if w in words]
+        return sum(math.log((c[1] + 1) / totals[1]) - math.log((c[0] + 1) / totals[0]) for c in known)
 
 
-def fit_url_model(urls: DataFrame, seeds: tuple[str, ...] = SEED_WORDS, max_words: int = MAX_WORDS) -> UrlModel:
-    """Count words by class over all URLs (columns host and path).
+def pieces_of(name: str) -> set[str]:
+    return {name[i:j] for i in range(len(name)) for j in range(i + 1, min(len(name), i + LONGEST_WORD) + 1)}
 
-    The counts are aggregated by Spark; the driver receives at most `max_words` rows.
-    """
-    letters = lambda c: F.filter(F.split(F.lower(c), "[^a-z]+"), lambda w: F.length(w) > 0)
-    blocked = F.arrays_overlap(letters(F.col("host")), F.array(*map(F.lit, seeds)))
-    labelled = urls.select(blocked.cast("int").alias("blocked"), F.concat(letters("host"), letters("path")).alias("words"))
-    totals = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    counts = (
-        labelled.select("blocked", F.explode("words").alias("word"))
-        .where(F.length("word") <= LONGEST_WORD)
-        .groupBy("word")
-        .agg(F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked"))
-        .orderBy(F.desc(F.col("allowed") + F.col("blocked")), "word")
-        .limit(max_words)
+
+def fit_url_model(urls: DataFrame, seeds: tuple[str, ...] = SEED_WORDS) -> tuple[UrlModel, DataFrame]:
+    """The sums, and a table of all names with what each adds to the log odds (URLs have columns host and path)."""
+    blocked = F.arrays_overlap(names_in(F.col("host")), F.array(*map(F.lit, seeds)))
+    labelled = urls.select(blocked.cast("int").alias("blocked"), F.concat(names_in(F.col("host")), names_in(F.col("path"))).alias("names"))
+    n, n_blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    names = written(
+        labelled.select("blocked", F.explode("names").alias("name"))
+        .groupBy("name")
+        .agg(F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked")),
+        "url-names",
     )
-    words = {r.word: (r.allowed, r.blocked) for r in counts.toLocalIterator()}
-    return UrlModel(words, (totals[0] - totals[1], totals[1]))
+    words = names.where(F.length("name") <= LONGEST_WORD).withColumnRenamed("name", "piece")
+    sums = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("allowed", "blocked"))).first()
+    model = UrlModel(sums[0], (sums[1], sums[2]), (n - n_blocked, n_blocked))
+
+    pieces = map_rows(names, ["name"], lambda name: ((name, p) for p in pieces_of(name)), StructType.fromDDL("name string, piece string"))
+    known = pieces.join(words, "piece").groupBy("name").agg(F.collect_list(F.struct("piece", "allowed", "blocked")).alias("words"))
+
+    def odds(name, found):
+        yield name, model.block_odds(name, {w["piece"]: (w["allowed"], w["blocked"]) for w in found})
+
+    return model, map_rows(known, ["name", "words"], odds, StructType.fromDDL("name string, odds double"))
 
 
 def judge_urls(pages: DataFrame, id_column: str = "page_id", rules=RULES) -> DataFrame:
@@ -150,27 +153,21 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", rules=RULES) -> Dat
     and is judged on the class sizes alone. Repeated rows stay repeated.
     """
     urls = pages.select(F.col(id_column).alias("id"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    model = fit_url_model(urls)
-    ruled = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    verdicts = {rule: verdict for verdict, rule in rules}
-
-    splits: dict[str, list[str]] = {}
-
-    def words_of(text: str) -> list[str]:
-        words = []
-        for name in SPLIT.findall(text.lower()):
-            if name not in splits:
-                if len(splits) >= REMEMBERED_SPLITS:
-                    splits.clear()
-                splits[name] = model.split(name)
-            words += splits[name]
-        return words
-
-    def rows(key, host, path, rule):
-        p = model.block_probability(words_of(host) + words_of(path))
-        yield key, host, path, rule, verdicts.get(rule) or ("block" if p >= 0.5 else "allow"), p
-
-    schema = StructType().add(id_column, ruled.schema["id"].dataType)
-    for field in StructType.fromDDL("host string, path string, rule string, verdict string, block_probability double"):
-        schema.add(field)
-    return map_rows(ruled, ["id", "host", "path", "rule"], rows, schema)
+    model, odds = fit_url_model(urls)
+    urls = urls.withColumn("key", F.sha2(F.concat("host", "path"), 256))  # short, as it goes along with every name
+    names_of_url = F.concat(names_in(F.col("host")), names_in(F.col("path")))
+    names = urls.select("key", names_of_url.alias("names")).dropDuplicates(["key"]).select("key", F.explode("names").alias("name"))
+    in_order = F.array_sort(F.collect_list("odds"))  # so that rounding does not depend on the order of rows
+    scores = names.join(odds, "name").groupBy("key").agg(F.aggregate(in_order, F.lit(0.0), lambda a, x: a + x).alias("odds"))
+
+    prior = math.log((model.urls[1] + 1) / (model.urls[0] + 1))
+    total = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.lit(prior) + F.coalesce("odds", F.lit(0.0))))
+    verdict = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
+    for given, rule in rules:
+        verdict = F.when(F.col("rule") == rule, given).otherwise(verdict)
+    return (
+        urls.join(scores, "key", "left")
+        .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+        .withColumn("block_probability", 1 / (1 + F.exp(-total)))
+        .select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"), "block_probability")
+    )

@@ -199,6 +199,14 @@ def test_url_rules_and_learned_words(spark):
     assert got[6][2] is None and got[9][3] == "block" and got[12][3] == "allow"
 
 
+def test_rare_url_words_count_among_many(spark):
+    letters = "bcdfghjklmnpqrtv"
+    many = "/".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters[:13])
+    urls = [f"http://a.net/{many}", f"http://b.net/{many}", "http://warez.biz"]
+    got = by_id(url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")))
+    assert [got[n][3] for n in range(3)] == ["allow", "allow", "block"]
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     article = "<h1>A &amp; B</h1><p>First,  one\n of many, many words here.<p>Second &eacute;, with <a href=x>a link</a>.</p>"
     page = f"<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='sidebar'><p>Buy, buy, buy</p></div><div id=main>{article}</div>"
