@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.benchmark_leaks import find_leaks
 from starload.llm.compression_rules import score_quality_rules
+from starload.llm.exact_copies import find_copies
 from starload.llm.jaccard_join import join_similar
 from starload.llm.main_text import extract_main_text
 from starload.llm.quality_model import score_quality
@@ -76,3 +77,8 @@ def run_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_words(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The row that stays for every document, among those that differ in white space only."""
+    return find_copies(read_table(spark, folder, "documents"))

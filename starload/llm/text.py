@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 #: Rows turned into Python objects at a time, so that long texts do not add up.
 ROWS_AT_ONCE = 256
 
+#: Size of the batches that a task gives back, by the binary values in them.
+BATCH_BYTES = 8 << 20
+
 #: Odd 64-bit multiplier for combining word hashes into window hashes.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,3 +91,25 @@ def map_rows(
                 yield batch_of([row for v in values for row in function(*v)], arrow)
 
     return df.select(*columns).mapInArrow(run, schema)
+
+
+def map_table(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType) -> DataFrame:
+    """Apply a function to the rows of each partition, which it takes and gives one by one.
+
+    The function may keep state between rows, so their order counts: sort the
+    partitions first where it matters.
+    """
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
+        rows, size = [], 0
+        for row in function(r for part in parts for r in zip(*(c.to_pylist() for c in part.columns))):
+            rows.append(row)
+            size += 64 + sum(len(v) for v in row if isinstance(v, bytes))
+            if size > BATCH_BYTES:
+                yield batch_of(rows, arrow)
+                rows, size = [], 0
+        yield batch_of(rows, arrow)
+
+    return df.mapInArrow(run, schema)
