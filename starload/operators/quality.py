@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.staging import with_known_flag, with_parent_flags
-from starload.specs import HIRED_EMPLOYEES, LOAD_ORDER, MAX_NAME_CHARS, SPECS, TableSpec
+from starload.specs import HIRED_EMPLOYEES, LOAD_ORDER, MAX_NAME_CHARS, SPECS, SUCCESS, TableSpec
 
 CONSTRAINT_MESSAGE = f"A new row has no id or a name over {MAX_NAME_CHARS} characters."
 # Error messages of a rejected drop, in the order they are reported.
@@ -68,13 +68,9 @@ def null_names(staged: DataFrame) -> DataFrame:
 def with_new_flag(staged: DataFrame, known: DataFrame, gate: str | None = None) -> DataFrame:
     """Add `is_new`: a well-formed line with an id that is NULL or not committed,
     and for a hire, department and job ids that are committed or new in the drop."""
-    s = with_known_flag(staged, known, "_stored")
-    hires = with_parent_flags(s.where(F.col("table_name") == HIRED_EMPLOYEES.name), known, staged, gate)
-    dims = s.where(F.col("table_name") != HIRED_EMPLOYEES.name).select(
-        "*", F.lit(True).alias("dep_ok"), F.lit(True).alias("job_ok")
-    )
+    s = with_parent_flags(with_known_flag(staged, known, "_stored"), known, staged, gate)
     flag = F.col("well_formed") & F.col("_stored").isNull() & F.col("dep_ok") & F.col("job_ok")
-    return hires.unionByName(dims).withColumn("is_new", flag).drop("_stored", "dep_ok", "job_ok")
+    return s.withColumn("is_new", flag).drop("_stored", "dep_ok", "job_ok")
 
 
 def _distinct_new_ids(cond):
@@ -219,6 +215,30 @@ def drop_outcomes(flagged: DataFrame) -> DataFrame:
     return out.select("drop", status.alias("status"), *counts, errors.alias("errors"))
 
 
+def outcomes_in_turn(staged: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flagged lines and outcomes of drops loaded one after another, by ascending name.
+
+    All drops are judged at once, in rounds. A round takes it that every id is known
+    from the first drop on that added it in the round before; none did before the first
+    round. When a round adds the same ids in the same drops, its outcomes are those of
+    loading in turn: the first drop depends on nothing, and each later one only on drops
+    before it. Rounds follow how far outcomes depend on each other, not how many drops
+    there are.
+    """
+    before = known.withColumn("since", F.lit(""))
+    assumed = before
+    while True:
+        flagged = with_new_flag(staged, assumed, gate="table").checkpoint(eager=True)
+        outcomes = drop_outcomes(flagged).checkpoint(eager=True)
+        adding = flagged.where("is_new").join(outcomes.where(F.col("status") == SUCCESS), "drop", "left_semi")
+        added = adding.groupBy("table_name", F.col("id").cast("bigint").alias("id")).agg(F.min("drop").alias("since"))
+        found = before.unionByName(added).checkpoint(eager=True)
+        other = assumed.select("table_name", "id", F.col("since").alias("_assumed"))
+        if found.join(other, ["table_name", "id"], "full").where(~F.col("since").eqNullSafe(F.col("_assumed"))).isEmpty():
+            return flagged, outcomes
+        assumed = found
+
+
 def missing_columns(df: DataFrame, spec: TableSpec) -> list[str]:
     """Names of the spec's CSV columns that the relation lacks (schema-only check)."""
     have = set(df.columns)

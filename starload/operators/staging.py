@@ -66,16 +66,20 @@ def _since(known: DataFrame) -> Column:
     return F.col("since") if "since" in known.columns else F.lit("")
 
 
+def _join_key(column: Column) -> Column:
+    """The id as a join key. Lines without one get a key each, so that they do not all
+    meet in one task; callers exclude them by a condition of their own."""
+    return F.coalesce(column.cast("bigint"), F.xxhash64("file_path", "line_no"))
+
+
 def with_known_flag(staged: DataFrame, known: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: true when the line's id is committed, else NULL. Lines without an
-    id stay out of the join, where they would all meet in one task.
+    """Add `flag`: true when the line's id is committed, else NULL.
 
     Known keys may carry `since`, the drop that added them; they count for later drops only.
     """
     k = known.select(F.col("table_name").alias("_kt"), F.col("id").alias("_kid"), _since(known).alias("_since"), F.lit(True).alias(flag))
-    cond = (F.col("table_name") == F.col("_kt")) & (F.col("id").cast("bigint") == F.col("_kid")) & (F.col("_since") < F.col("drop"))
-    with_id = staged.where("id is not null").join(k, cond, "left").drop("_kt", "_kid", "_since")
-    return with_id.unionByName(staged.where("id is null").withColumn(flag, F.lit(None).cast("boolean")))
+    same = (F.col("table_name") == F.col("_kt")) & (_join_key(F.col("id")) == F.col("_kid"))
+    return staged.join(k, same & F.col("id").isNotNull() & (F.col("_since") < F.col("drop")), "left").drop("_kt", "_kid", "_since")
 
 
 def drop_dimension_ids(staged: DataFrame, gate: str | None = None) -> DataFrame:
@@ -92,30 +96,19 @@ def drop_dimension_ids(staged: DataFrame, gate: str | None = None) -> DataFrame:
     return staged.where(cond).select("drop", "table_name", F.col("id").cast("bigint").alias("id")).distinct()
 
 
-def with_parent_flags(
-    hire_lines: DataFrame, known: DataFrame, staged: DataFrame, gate: str | None = None
-) -> DataFrame:
+def with_parent_flags(lines: DataFrame, known: DataFrame, staged: DataFrame, gate: str | None = None) -> DataFrame:
     """Add `dep_ok` and `job_ok`: the hire's department (job) id is committed or
-    added by a well-formed line of the same drop."""
+    added by a well-formed line of the same drop. Other lines need no parents."""
     drop_ids = drop_dimension_ids(staged, gate)
-    out = hire_lines
-    for col, table, flag in (
-        ("department_id", DEPARTMENTS.name, "dep_ok"),
-        ("job_id", JOBS.name, "job_ok"),
-    ):
-        k = known.where(F.col("table_name") == table).select(
-            F.col("id").alias(f"_k_{flag}"), _since(known).alias("_since"), F.lit(True).alias(f"_kf_{flag}")
-        )
-        d = drop_ids.where(F.col("table_name") == table).select(
-            F.col("drop").alias(f"_d_{flag}"), F.col("id").alias(f"_di_{flag}"), F.lit(True).alias(f"_df_{flag}")
-        )
-        key = F.col(col).cast("bigint")
-        out = out.join(k, (key == F.col(f"_k_{flag}")) & (F.col("_since") < F.col("drop")), "left").drop("_since").join(
-            d, (F.col("drop") == F.col(f"_d_{flag}")) & (key == F.col(f"_di_{flag}")), "left"
-        )
-        out = out.withColumn(
-            flag, F.col(f"_kf_{flag}").isNotNull() | F.col(f"_df_{flag}").isNotNull()
-        ).drop(f"_k_{flag}", f"_kf_{flag}", f"_d_{flag}", f"_di_{flag}", f"_df_{flag}")
+    out = lines
+    for column, table, flag in (("department_id", DEPARTMENTS.name, "dep_ok"), ("job_id", JOBS.name, "job_ok")):
+        before = known.where(F.col("table_name") == table).select(F.col("id").alias("_before"), _since(known).alias("_since"))
+        own = drop_ids.where(F.col("table_name") == table).select(F.col("drop").alias("_drop"), F.col("id").alias("_own"))
+        key, has_key = _join_key(F.col(column)), F.col(column).isNotNull()
+        out = out.join(before, (key == F.col("_before")) & has_key & (F.col("_since") < F.col("drop")), "left")
+        out = out.join(own, (key == F.col("_own")) & has_key & (F.col("_drop") == F.col("drop")), "left")
+        found = F.col("_before").isNotNull() | F.col("_own").isNotNull()
+        out = out.withColumn(flag, (F.col("table_name") != HIRED_EMPLOYEES.name) | found).drop("_before", "_since", "_own", "_drop")
     return out
 
 
@@ -132,12 +125,7 @@ def line_fates(staged: DataFrame, known: DataFrame) -> DataFrame:
         & F.col("id").eqNullSafe(F.col("_fid")),
         "left",
     ).drop("_fd", "_ft", "_fid")
-    s = with_known_flag(s, known, "_stored")
-    hires = with_parent_flags(s.where(F.col("table_name") == HIRED_EMPLOYEES.name), known, staged)
-    dims = s.where(F.col("table_name") != HIRED_EMPLOYEES.name).select(
-        "*", F.lit(True).alias("dep_ok"), F.lit(True).alias("job_ok")
-    )
-    s = hires.unionByName(dims)
+    s = with_parent_flags(with_known_flag(s, known, "_stored"), known, staged)
     is_first = F.struct("file_path", "line_no").eqNullSafe(F.col("_first"))
     fate = (
         F.when(~F.col("file_ok"), "bad_arity")

@@ -1,6 +1,6 @@
 """Loading staged drops into a store as all-or-nothing batches.
 
-A load of one drop:
+A load of one drop, or of several at once:
 
 1. records the batch as PENDING before reading any line (so a stop leaves
    it recoverable);
@@ -22,18 +22,20 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from functools import reduce
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import quality, rescue, staging
-from starload.session import new_work_dir
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern, read_landing_files, staged_lines
 from starload.specs import FAILED, LOAD_ORDER, PENDING, RUN_RESULT_SCHEMA, SUCCESS
 from starload.store import BATCH_ID_PATTERN, Store
 
+#: Takes typed lines and the stored keys they mention; gives the lines with `is_new`, and an outcome per drop.
+Judge = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
 RESULT_COLUMNS = ["drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"]
 
 
@@ -81,17 +83,6 @@ def _run_results(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def load_drops(store: Store, lines: DataFrame, drops: list[str] | None = None, root: str = LANDING_ROOT) -> DataFrame:
-    """Load each given drop (default: every staged drop) as its own batch,
-    all checked against the store as it is now.
-
-    Drops are independent: none sees another's rows. A drop whose batch
-    already succeeded is not loaded again. Returns one row per drop with its
-    status and inserted counts.
-    """
-    return _read_back(store, _load(store, lines, drops, root))
-
-
 def _drop_names(lines: DataFrame, root: str) -> list[str]:
     """Staged drops in ascending name, from the paths alone."""
     pattern = drop_file_pattern(root)
@@ -99,49 +90,68 @@ def _drop_names(lines: DataFrame, root: str) -> list[str]:
     return sorted(r[0] for r in named.distinct().collect())
 
 
-def _load(store: Store, lines: DataFrame, drops: list[str] | None, root: str) -> list[str]:
-    """Load the drops together (see `load_drops`) and return their names."""
-    # Drop names come from the paths alone; no line is read before PENDING is recorded.
-    names = _drop_names(lines, root) if drops is None else sorted(set(drops))
+def _stored_keys(store: Store) -> DataFrame:
+    return staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
+
+
+def _load(store: Store, lines: DataFrame, names: list[str], root: str, judge: Judge, stored: DataFrame | None = None) -> None:
+    """Load the drops, each as its own batch; `judge` decides what each may add.
+
+    `stored` has the ids that are known, by default those of the store. A drop whose
+    batch already succeeded is not loaded again.
+    """
     todo = _open_batches(store, names)
     if todo:
         try:
-            staged, known = _parse(store, lines, todo, root)
-            _validate_and_append(store, staged, known, todo)
+            staged, known = _parse(store.spark, lines, todo, root, _stored_keys(store) if stored is None else stored)
+            _append(store, *judge(staged, known), todo)
         except Exception as error:
             _undo(store, todo, str(error))
-    return names
 
 
 def _open_batches(store: Store, names: list[str]) -> dict[str, str]:
     """Record a PENDING batch for every drop that is not loaded yet; returns them by drop."""
     batches = {name: batch_id_for_drop(name) for name in names}
-    loaded = store.control().where((F.col("status") == SUCCESS) & F.col("batch_id").isin(list(batches.values())))
-    done = {r[0] for r in loaded.select("batch_id").collect()}
-    todo = {name: batch for name, batch in batches.items() if batch not in done}
-    for batch_id in todo.values():
-        store.drop_batch(batch_id)
+    tried = store.control().where(F.col("batch_id").isin(list(batches.values())))
+    status = {r["batch_id"]: r["status"] for r in tried.select("batch_id", "status").collect()}
+    todo = {name: batch for name, batch in batches.items() if status.get(batch) != SUCCESS}
+    store.drop_batches([batch for batch in todo.values() if batch in status])
     store.log_status(list(todo.values()), PENDING)
     return todo
 
 
-def _parse(store: Store, lines: DataFrame, todo: dict[str, str], root: str) -> tuple[DataFrame, DataFrame]:
-    """Typed lines of the drops, kept in one folder per drop, and the committed keys they mention."""
+def _parse(spark: SparkSession, lines: DataFrame, todo: dict[str, str], root: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed lines of the drops, parsed once, and the stored keys they mention."""
     wanted = lines.where(F.regexp_extract("file_path", drop_file_pattern(root), 2).isin(list(todo)))
     if len(todo) == 1:
         # A plain substring test that the Parquet scan can evaluate itself.
         wanted = wanted.where(F.col("file_path").contains(f"/{next(iter(todo))}-"))
-    parsed, path = staged_lines(wanted, root), new_work_dir(store.spark, "staged")
-    parsed.hint("rebalance", "drop").write.partitionBy("drop").parquet(path)
-    staged = store.spark.read.schema(parsed.schema).parquet(path)
-    known = staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
-    return staged, staging.relevant_known(known, staged).checkpoint(eager=True)
+    staged = staged_lines(wanted, root).checkpoint(eager=True)
+    return staged, staging.relevant_known(stored, staged).checkpoint(eager=True)
+
+
+def _each_alone(staged: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flagged lines and outcomes of drops that see nothing of each other."""
+    flagged = quality.with_new_flag(staged, known, gate="table").checkpoint(eager=True)
+    return flagged, quality.drop_outcomes(flagged).checkpoint(eager=True)
+
+
+def _in_turn(order: list[str]) -> Judge:
+    """Judge drops that are loaded in the given order, each after the ones before."""
+
+    def judge(staged: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Drops go by numbers that sort in this order while they are judged.
+        numbers = staged.sparkSession.createDataFrame([(d, f"{i:09d}") for i, d in enumerate(order)], "drop string, _turn string")
+        numbered = staged.join(numbers, "drop").drop("drop").withColumnRenamed("_turn", "drop")
+        named = (df.withColumnRenamed("drop", "_turn").join(numbers, "_turn").drop("_turn") for df in quality.outcomes_in_turn(numbered, known))
+        return tuple(named)
+
+    return judge
 
 
 def _undo(store: Store, todo: dict[str, str], error: str) -> None:
     """Remove what failed loads appended, mark them FAILED and record the error."""
-    for batch_id in todo.values():
-        store.drop_batch(batch_id)
+    store.drop_batches(list(todo.values()))
     store.log_status(list(todo.values()), FAILED)
     outcomes = store.spark.createDataFrame([(b, d, FAILED, [error]) for d, b in todo.items()], "batch_id string, drop string, status string, errors array<string>")
     zeros = {f"{s.name}_inserted": F.lit(0).cast("bigint") for s in LOAD_ORDER}
@@ -159,16 +169,14 @@ def record_failures(store: Store, files: DataFrame, reason: str) -> None:
     )
 
 
-def _validate_and_append(store: Store, staged: DataFrame, known: DataFrame, todo: dict[str, str]) -> None:
-    """Check the drops and append the new rows of good ones; a drop without lines succeeds with nothing to add.
+def _append(store: Store, flagged: DataFrame, outcomes: DataFrame, todo: dict[str, str]) -> None:
+    """Add the new rows of good drops and record all outcomes; a drop without lines succeeds with nothing to add.
 
-    Every line is classified once; verdict, counts and appended rows follow from
-    that. Results are written before the status: a stop in between leaves the batch
-    PENDING, and its next load writes a newer result.
+    Results are written before the status: a stop in between leaves the batches
+    PENDING, and their next load writes newer results.
     """
-    flagged = quality.with_new_flag(staged, known, gate="table").checkpoint(eager=True)
     named = store.spark.createDataFrame(list(todo.items()), "drop string, batch_id string")
-    outcomes = named.join(quality.drop_outcomes(flagged), "drop", "left").select(
+    outcomes = named.join(outcomes, "drop", "left").select(
         "drop", "batch_id", F.coalesce("status", F.lit(SUCCESS)).alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
         *(F.coalesce(f"{s.name}_inserted", F.lit(0)).alias(f"{s.name}_inserted") for s in LOAD_ORDER),
     ).checkpoint(eager=True)
@@ -211,44 +219,48 @@ def _read_back(store: Store, names: list[str]) -> DataFrame:
 
 
 def load_batch(store: Store, lines: DataFrame, drop: str, root: str = LANDING_ROOT) -> DataFrame:
-    """Load one staged drop as one batch; a drop already loaded is not loaded again."""
-    return load_drops(store, lines, [drop], root)
+    """Load one staged drop as one batch; a drop already loaded is not loaded again.
+
+    Returns the drop's status and inserted counts.
+    """
+    _load(store, lines, [drop], root, _each_alone)
+    return _read_back(store, [drop])
+
+
+def load_each_alone(trials: Store, stored: DataFrame, lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+    """Load every staged drop as if it were the only one, and tell how each would end.
+
+    Drops may add the same ids, so they can't share a store. Each is checked against the
+    ids in `stored` (table_name, id), and its rows go to a batch of the store `trials`,
+    where every batch stands for itself. The store that the ids come from is only read.
+    Returns one row per drop with its status and inserted counts.
+    """
+    names = _drop_names(lines, root)
+    _load(trials, lines, names, root, _each_alone, stored)
+    return _read_back(trials, names)
+
+
+def load_in_order(store: Store, lines: DataFrame, order: list[str], root: str = LANDING_ROOT) -> None:
+    """Load drops in the given order, one batch each, so that each sees the rows of those before.
+
+    Lines are parsed and stored keys looked up once for all drops, and the drops are
+    judged together (see `quality.outcomes_in_turn`). Their batches are committed together.
+    """
+    _load(store, lines, order, root, _in_turn(order))
 
 
 def load_all_drops(store: Store, lines: DataFrame, root: str = LANDING_ROOT, drops: list[str] | None = None) -> DataFrame:
-    """Load every staged drop in ascending drop name, one batch each, so that
-    each drop sees the rows of the drops loaded before it.
+    """Load every staged drop in ascending drop name (see `load_in_order`).
 
-    Lines are parsed and stored keys looked up once for all drops; each load then
-    reads its own lines and the keys that earlier loads added. The loop runs over
-    drop names only (a short list). A rerun skips drops whose batch already succeeded.
-    `drops` names the drops where files may be empty and so have no lines to tell.
+    A rerun skips drops whose batch already succeeded. `drops` names the drops where
+    files may be empty and so have no lines to tell.
     """
     names = _drop_names(lines, root) if drops is None else sorted(set(drops))
-    todo = _open_batches(store, names)
-    if todo:
-        try:
-            staged, known = _parse(store, lines, todo, root)
-        except Exception as error:
-            _undo(store, todo, str(error))
-        else:
-            _load_in_turn(store, staged, known, todo)
+    load_in_order(store, lines, names, root)
     order = store.spark.createDataFrame(list(enumerate(names, start=1)), "seq int, drop string")
     return order.join(_read_back(store, names), "drop").select("seq", *RESULT_COLUMNS)
 
 
-def _load_in_turn(store: Store, staged: DataFrame, known: DataFrame, todo: dict[str, str]) -> None:
-    before: list[str] = []
-    for name, batch_id in todo.items():
-        # Failed loads leave no rows, so whatever these batches hold is committed.
-        added = [store.table(s.name).where(F.col("batch_id").isin(before)).select(F.lit(s.name).alias("table_name"), "id") for s in LOAD_ORDER]
-        try:
-            _validate_and_append(store, staged.where(F.col("drop") == name), reduce(DataFrame.unionByName, added, known).distinct(), {name: batch_id})
-        except Exception as error:
-            _undo(store, {name: batch_id}, str(error))
-        before.append(batch_id)
-
-
 def load_upload_folder(store: Store, path: str) -> DataFrame:
     """Load the CSV files under `path` (`<table>/<drop>-<suffix>.csv`), drop by drop.
 
@@ -296,8 +308,7 @@ def rescue_drops(store: Store, lines: DataFrame, set_aside: str, root: str = LAN
             for spec in LOAD_ORDER:
                 store.append(spec.name, _new_rows(named, spec))
         except Exception:
-            for batch_id in batches.values():
-                store.drop_batch(batch_id)
+            store.drop_batches(list(batches.values()))
             store.log_status(list(batches.values()), FAILED)
             raise
         store.log_status(list(batches.values()), SUCCESS)

@@ -64,7 +64,7 @@ def rollback_batch(store: Store, batch_id: str | None = None) -> DataFrame:
         check_batch_id(batch_id)
         removed = _rows_per_batch(store, [batch_id])
         store.log_status([batch_id], FAILED)
-        store.drop_batch(batch_id)
+        store.drop_batches([batch_id])
     remaining = {t: store.table(t).count() for t in tables}
     return spark.createDataFrame(
         [(t, removed.get((t, batch_id), 0), remaining[t]) for t in tables],
@@ -82,8 +82,7 @@ def recover_interrupted_batches(store: Store) -> DataFrame:
     counts = _rows_per_batch(store, pending)
     if pending:
         store.log_status(pending, FAILED)
-        for b in pending:
-            store.drop_batch(b)
+        store.drop_batches(pending)
     return store.spark.createDataFrame(
         [
             (
@@ -116,8 +115,7 @@ def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame
     plan = cascade_purge_plan(store.hired_employees, store.departments, store.jobs, purge).collect()
     go = [r["batch_id"] for r in plan if r["purged"]]
     counts = _rows_per_batch(store, go)
-    for b in go:
-        store.drop_batch(b)
+    store.drop_batches(go)
     if go:
         store.forget_batches(spark.createDataFrame([(b,) for b in go], "batch_id string"))
     rows = [

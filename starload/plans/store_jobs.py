@@ -35,8 +35,14 @@ def copy_store(spark: SparkSession, folder: str, with_log: bool = False) -> tupl
 
 def run_load_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of loading each staged drop alone into the store as given."""
-    store, t = copy_store(spark, folder)
-    return loading.load_drops(store, t.landing_lines)
+    return _trial_loads(spark, folder)[1]
+
+
+def _trial_loads(spark: SparkSession, folder: str) -> tuple[Store, DataFrame]:
+    t = read_tables(spark, folder)
+    trials = Store.create(spark, new_work_dir(spark, "trials"))
+    stored = known_keys(t.departments, t.jobs, t.hired_employees, t.batch_control)
+    return trials, loading.load_each_alone(trials, stored, t.landing_lines)
 
 
 def run_load_all_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +79,7 @@ def merge_dimensions(t: HiringTables, target: str) -> DataFrame:
 
 def run_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load every drop (each alone), then read the run results back."""
-    store, t = copy_store(spark, folder)
-    loading.load_drops(store, t.landing_lines).count()
-    return store.run_results().select("batch_id", "drop", "status", "errors", "inserted")
+    return _trial_loads(spark, folder)[0].run_results().select("batch_id", "drop", "status", "errors", "inserted")
 
 
 def run_batch_status_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,13 +210,13 @@ class Store:
         """Append rows (already stamped with their batch id) to a data table."""
         self._insert(table, rows.select(*SPECS[table].columns))
 
-    def drop_batch(self, batch_id: str) -> None:
-        """Remove one batch's rows from hires, jobs and departments, in that order."""
-        check_batch_id(batch_id)
+    def drop_batches(self, batch_ids: list[str]) -> None:
+        """Remove the batches' rows from hires, jobs and departments, in that order."""
+        if not batch_ids:
+            return
+        partitions = ", ".join(f"PARTITION (batch_id = '{check_batch_id(b)}')" for b in batch_ids)
         for table in reversed(DATA_TABLES):
-            self.spark.sql(
-                f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (batch_id = '{batch_id}')"
-            )
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
 
     def write_run_results(self, results: DataFrame) -> None:
         self._insert("run_results", results.select(*RUN_RESULT_SCHEMA.fieldNames()))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.plans.loading import _read_back, load_batch, record_failures
+from starload.plans.loading import _read_back, load_in_order, record_failures
 from starload.session import new_work_dir
 from starload.sources.landing import LANDING_ROOT, drop_file_pattern
 from starload.specs import LANDING_SCHEMA
@@ -57,10 +57,10 @@ def load_arrived(store: Store, work: str, root: str = LANDING_ROOT) -> None:
     waiting = files.join(consumed.select("drop").distinct(), "drop", "left_anti")
     done = consumed.agg(F.coalesce(F.max("position"), F.lit(0))).first()[0]
     order = waiting.groupBy("drop").agg(F.max("staged_at").alias("last")).orderBy("last", "drop").select("drop")
-    for position, row in enumerate(order.collect(), start=done + 1):
-        load_batch(store, lines, row["drop"], root)
-        own = waiting.where(F.col("drop") == row["drop"])
-        own.select("drop", "file_path", F.lit(position).alias("position")).write.mode("append").parquet(f"{work}/consumed")
+    names = [r["drop"] for r in order.collect()]
+    load_in_order(store, lines, names, root)
+    positions = spark.createDataFrame([(d, i) for i, d in enumerate(names, start=done + 1)], "drop string, position int")
+    waiting.join(positions, "drop").select("drop", "file_path", "position").write.mode("append").parquet(f"{work}/consumed")
 
 
 def read_ingest(store: Store, work: str) -> DataFrame:
