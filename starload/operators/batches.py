@@ -14,26 +14,36 @@ from pyspark.sql import functions as F
 from starload.specs import FAILED
 
 
-def merge_status(control: DataFrame, log: DataFrame) -> DataFrame:
-    """Apply status writes to a control snapshot.
+def snapshot_statuses(control: DataFrame) -> DataFrame:
+    """The rows of a control snapshot in the form that `fold_statuses` merges; they come before every event."""
+    return control.select("batch_id", "status", "created_at", F.lit(0).cast("bigint").alias("first_event"), F.lit(0).cast("bigint").alias("last_event"))
+
+
+def event_statuses(log: DataFrame) -> DataFrame:
+    """The status writes of a log in the form that `fold_statuses` merges."""
+    return log.select("batch_id", "status", F.col("logged_at").alias("created_at"), F.col("event_id").alias("first_event"), F.col("event_id").alias("last_event"))
+
+
+def fold_statuses(rows: DataFrame) -> DataFrame:
+    """One row per batch, in the same form, so that later events can be folded into the result.
 
-    One row per batch in either input. `status` comes from the log event with
-    the largest `event_id` (the snapshot's when there is none); `created_at` is
-    the snapshot's when present, else the `logged_at` of the batch's first event.
-    `logged_at` never orders writes.
+    The status is that of the latest event and the creation time that of the first, by
+    event id; the times written never order events. So it does not matter in which
+    order, how often or in how many steps events are folded.
     """
-    last = log.groupBy("batch_id").agg(
-        F.max_by("status", "event_id").alias("_log_status"),
-        F.min_by("logged_at", "event_id").alias("_first_logged"),
-    )
-    merged = control.select("batch_id", "status", "created_at").join(last, "batch_id", "full")
-    return merged.select(
-        "batch_id",
-        F.coalesce("_log_status", "status").alias("status"),
-        F.coalesce("created_at", "_first_logged").alias("created_at"),
+    return rows.groupBy("batch_id").agg(
+        F.max_by("status", "last_event").alias("status"),
+        F.min_by("created_at", F.when(F.col("created_at").isNotNull(), F.col("first_event"))).alias("created_at"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
     )
 
 
+def merge_status(control: DataFrame, log: DataFrame) -> DataFrame:
+    """A control snapshot with the status writes of a log applied, one row per batch in either."""
+    return fold_statuses(snapshot_statuses(control).unionByName(event_statuses(log))).select("batch_id", "status", "created_at")
+
+
 def failed_batches(control: DataFrame) -> DataFrame:
     return control.where(F.col("status") == FAILED).select("batch_id")
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.batches import cascade_purge_plan
-from starload.specs import FAILED, LOAD_ORDER, PENDING
+from starload.specs import FAILED, LOAD_ORDER, PENDING, PURGED
 from starload.store import Store, check_batch_id
 
 
 def apply_status_log(store: Store) -> DataFrame:
-    """The control table with every status write applied.
+    """Write the control table with every status write applied, and return it.
 
     Inserts new batches, overwrites statuses by log order and keeps each
     batch's first creation time. Re-running with the same log changes nothing.
     """
+    store.fold_log()
     return store.control()
 
 
@@ -116,8 +117,7 @@ def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame
     go = [r["batch_id"] for r in plan if r["purged"]]
     counts = _rows_per_batch(store, go)
     store.drop_batches(go)
-    if go:
-        store.forget_batches(spark.createDataFrame([(b,) for b in go], "batch_id string"))
+    store.log_status(go, PURGED)
     rows = [
         (
             r["batch_id"],

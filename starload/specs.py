@@ -18,6 +18,8 @@ MAX_NAME_CHARS = 255
 PENDING = "PENDING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+# Written when a purge removes a batch; readers don't see it until it is loaded again.
+PURGED = "PURGED"
 
 
 @dataclass(frozen=True)

@@ -5,15 +5,20 @@ Layout (all managed tables of one database):
 - `departments`, `jobs`, `hired_employees`: partitioned by `batch_id`, so a
   batch is appended as new partitions and undone by dropping them. Reports read
   only the partitions of committed batches (dynamic partition pruning);
-- `batch_log`: append-only status writes (`event_id` orders them);
-- `batch_control`: the status of batches that are older than the log;
-- `purged_batches`: batches that were purged, with the last log event before;
+- `batch_log`: append-only status writes (`event_id` orders them), kept in parts;
+- `batch_control`: the status of every batch as of its newest version, with the first
+  and last event of each, so that later events can be folded into it;
 - `run_results`: one JSON record per load (status, ordered errors, counts).
 
-Readers see the current status: the whole log folded onto `batch_control`, so an
-event that arrives late still counts in its place. Appends to data tables and status events are separate
-commits, so a batch only becomes visible with its SUCCESS event, written after
-its last append. The store assumes one writer at a time.
+Readers see the newest version of `batch_control` with the events written since
+folded into it; an event that arrives late still counts in its place. `fold_log`
+writes the result as the next version, after which earlier parts of the log are not
+read again. Versions take turns in two partitions, so the current one stays whole while
+the next is written.
+
+Appends to data tables and status events are separate commits, so a batch only becomes
+visible with its SUCCESS event, written after its last append. The store assumes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators.batches import merge_status
+from starload.operators.batches import event_statuses, fold_statuses, snapshot_statuses
 from starload.session import ensure_checkpoint_dir
 from starload.specs import (
     BATCH_CONTROL_SCHEMA,
@@ -35,6 +40,7 @@ from starload.specs import (
     HIRED_EMPLOYEES,
     JOBS,
     LOAD_ORDER,
+    PURGED,
     RUN_RESULT_SCHEMA,
     SPECS,
 )
@@ -80,9 +86,11 @@ class Store:
                 f"CREATE TABLE IF NOT EXISTS {store.name(spec.name)} ({_ddl(spec.stored_schema)}) "
                 f"USING parquet PARTITIONED BY (batch_id)"
             )
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} ({_ddl(BATCH_CONTROL_SCHEMA)}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('purged_batches')} (batch_id string, event_id bigint) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('batch_log')} ({_ddl(BATCH_LOG_SCHEMA)}) USING parquet")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} ({_ddl(BATCH_CONTROL_SCHEMA)}, first_event bigint, "
+            "last_event bigint, version bigint, slot int) USING parquet PARTITIONED BY (slot)"
+        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('batch_log')} ({_ddl(BATCH_LOG_SCHEMA)}, part bigint) USING parquet PARTITIONED BY (part)")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name('run_results')} ({_ddl(RUN_RESULT_SCHEMA)}) USING json")
         return store
 
@@ -101,9 +109,9 @@ class Store:
         store = cls.create(spark, location)
         for spec, df in ((DEPARTMENTS, departments), (JOBS, jobs), (HIRED_EMPLOYEES, hires)):
             store._insert(spec.name, df)
+        store.add_snapshot(control)
         if log is not None:
-            store._insert("batch_log", log.select(*BATCH_LOG_SCHEMA.fieldNames()))
-        store._insert("batch_control", control)
+            store.append_log_events(log)
         return store
 
     def name(self, table: str) -> str:
@@ -128,7 +136,7 @@ class Store:
         df = self._fresh(name)
         if name in SPECS:
             return df.select(*SPECS[name].columns)
-        return df
+        return df.dropDuplicates(["event_id"]).drop("part") if name == "batch_log" else df
 
     @property
     def departments(self) -> DataFrame:
@@ -146,16 +154,23 @@ class Store:
     def batch_log(self) -> DataFrame:
         return self.table("batch_log")
 
+    def _since_version(self) -> tuple[DataFrame, DataFrame]:
+        """The newest version of the control table, and the events written since."""
+        control, log = self._fresh("batch_control"), self._fresh("batch_log")
+        newest = control.select(F.coalesce(F.max("version"), F.lit(0))).scalar()
+        return control.where(F.col("version") == newest), log.where(F.col("part") >= newest)
+
+    def statuses(self) -> DataFrame:
+        """Current status of every batch with its first and last event, purged batches included."""
+        folded, log = self._since_version()
+        return fold_statuses(folded.drop("version", "slot").unionByName(event_statuses(log)))
+
     def control(self) -> DataFrame:
         """Current status of every batch that was not purged.
 
         A purged batch comes back only with a status written after the purge.
         """
-        log, purged = self.batch_log, self._fresh("purged_batches").groupBy("batch_id").agg(F.max("event_id").alias("purged_at"))
-        gone = purged.join(log.groupBy("batch_id").agg(F.max("event_id").alias("last")), "batch_id", "left").where(
-            F.coalesce("last", F.lit(0)) <= F.col("purged_at")
-        )
-        return merge_status(self._fresh("batch_control"), log).join(gone, "batch_id", "left_anti")
+        return self.statuses().where(F.col("status") != PURGED).select(*BATCH_CONTROL_SCHEMA.fieldNames())
 
     def status_of(self, batch_id: str) -> str | None:
         row = self.control().where(F.col("batch_id") == batch_id).select("status").first()
@@ -167,21 +182,37 @@ class Store:
         return latest.select("r.*")
 
     # ----------------------------------------------------------------- writes
-    def forget_batches(self, batches: DataFrame) -> None:
-        """Leave purged batches out of the current status."""
-        last = self.batch_log.agg(F.max("event_id")).first()[0] or 0
-        self._insert("purged_batches", batches.select("batch_id", F.lit(last).alias("event_id")))
+    def fold_log(self, more: DataFrame | None = None) -> None:
+        """Write the next version of the control table, with all events so far folded into it."""
+        current = self.statuses()
+        if more is not None:
+            current = fold_statuses(current.unionByName(more))
+        rows, version = current.coalesce(1).checkpoint(eager=True), self._newest()[0] + 1
+        columns = ", ".join(rows.columns)
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name('batch_control')} PARTITION (slot = {version % 2}) SELECT {columns}, {version} FROM {{rows}}", rows=rows
+        )
+
+    def add_snapshot(self, control: DataFrame) -> None:
+        """Take over the batches of another control table; they count as older than every event."""
+        self.fold_log(snapshot_statuses(control))
+
+    def _newest(self) -> tuple[int, int]:
+        """The newest version of the control table, and the last event written so far."""
+        folded, log = self._since_version()
+        ends = folded.select("version", "last_event").unionByName(log.select(F.lit(0).cast("bigint").alias("version"), F.col("event_id").alias("last_event")))
+        return tuple(ends.agg(*(F.coalesce(F.max(c), F.lit(0)) for c in ends.columns)).first())
+
+    def _write_events(self, events: DataFrame, version: int) -> None:
+        self._insert("batch_log", events.withColumn("part", F.lit(version)))
 
     def log_status(self, batch_ids: list[str], status: str) -> None:
         """Append one status write per batch (event ids continue the log)."""
         if not batch_ids:
             return
-        for b in batch_ids:
-            check_batch_id(b)
-        last = self.batch_log.agg(F.max("event_id")).first()[0] or 0
-        now = datetime.now(timezone.utc)
-        rows = [(last + i + 1, b, status, now) for i, b in enumerate(batch_ids)]
-        self.spark.createDataFrame(rows, BATCH_LOG_SCHEMA).write.insertInto(self.name("batch_log"))
+        (version, last), now = self._newest(), datetime.now(timezone.utc)
+        rows = [(last + i + 1, check_batch_id(b), status, now) for i, b in enumerate(batch_ids)]
+        self._write_events(self.spark.createDataFrame(rows, BATCH_LOG_SCHEMA), version)
 
     def log_statuses(self, statuses: DataFrame) -> None:
         """Append status writes given as a DataFrame `batch_id, status`.
@@ -189,22 +220,18 @@ class Store:
         Event ids continue the log; writes made together share one moment and
         get distinct, increasing ids without gathering them into one task.
         """
-        last = self.batch_log.agg(F.max("event_id")).first()[0] or 0
+        version, last = self._newest()
         events = statuses.select(
             (F.lit(last + 1) + F.monotonically_increasing_id()).cast("bigint").alias("event_id"),
             "batch_id",
             "status",
             F.current_timestamp().alias("logged_at"),
         )
-        events.write.insertInto(self.name("batch_log"))
+        self._write_events(events, version)
 
     def append_log_events(self, events: DataFrame) -> None:
-        """Append status writes that carry their own event ids; events already
-        in the log (by id) are skipped, so replaying them adds nothing."""
-        new = events.select(*BATCH_LOG_SCHEMA.fieldNames()).join(
-            self.batch_log.select("event_id"), "event_id", "left_anti"
-        )
-        self._insert("batch_log", new)
+        """Append status writes that carry their own event ids. Replaying them changes no status."""
+        self._write_events(events, self._newest()[0])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows (already stamped with their batch id) to a data table."""

@@ -1,8 +1,8 @@
 """Apply batch status writes to the control table as they arrive.
 
-Each micro-batch of log rows is appended to the store's status log (rows
-already there, by event id, are skipped, so a replay adds nothing) and the
-control table is the log folded onto its first state.
+Each micro-batch of log rows is appended to the store's status log and folded into
+the control table, which is written anew. Events count by their id, so a micro-batch
+that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from starload.tables import read_tables
 def upsert_writer(store: Store):
     def write(batch: DataFrame, epoch_id: int) -> None:
         store.append_log_events(batch)
+        store.fold_log()
 
     return write
 

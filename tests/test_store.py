@@ -215,7 +215,7 @@ def test_drop_names_may_hold_any_characters(spark):
 def test_rollback_and_purge_by_default_spare_batches_committed_since(spark):
     store = empty_store(spark)
     loading.load_batch(store, landing(spark, GOLDEN), "g")
-    store._insert("batch_control", control(spark, [("g", "PENDING", at(1))]))
+    store.add_snapshot(control(spark, [("g", "PENDING", at(1))]))
     maintenance.rollback_batch(store)
     maintenance.cascade_purge(store)
     assert store.hired_employees.count() == 8
@@ -229,3 +229,35 @@ def test_late_status_events_count_in_their_place(spark):
     store.append_log_events(spark.createDataFrame([(3, "b2", "FAILED", at(3)), (4, "b1", "PENDING", at(4))], schema))
     got = {r["batch_id"]: (r["status"], r["created_at"].day) for r in store.control().collect()}
     assert got == {"b1": ("SUCCESS", 4), "b2": ("FAILED", 3)}
+
+
+def test_folded_log_is_not_read_again(spark):
+    store = empty_store(spark)
+    event = lambda n, batch, status: spark.createDataFrame([(n, batch, status, at(n))], store.batch_log.schema)
+    store.append_log_events(event(5, "b1", "SUCCESS"))
+    maintenance.apply_status_log(store)
+    written = store.table("batch_control").orderBy("version").collect()[-1]
+    assert (written["batch_id"], written["status"], written["first_event"], written["last_event"]) == ("b1", "SUCCESS", 5, 5)
+    # Late events still count in their place, and a replayed one changes nothing.
+    for late in (event(3, "b1", "PENDING"), event(4, "b2", "PENDING"), event(5, "b1", "SUCCESS")):
+        store.append_log_events(late)
+        store.fold_log()
+    assert {(r["batch_id"], r["status"], r["created_at"].day) for r in store.control().collect()} == {("b1", "SUCCESS", 3), ("b2", "PENDING", 4)}
+    store.append_log_events(event(6, "b2", "FAILED"))
+    assert store.status_of("b2") == "FAILED"
+    # Only the part of the log written since the last fold is scanned.
+    _, log = store._since_version()
+    files = store._fresh("batch_log").inputFiles()
+    assert [r["event_id"] for r in log.collect()] == [6] and len(files) == 5
+
+
+def test_stop_while_the_control_table_is_written(spark):
+    store = empty_store(spark)
+    store.log_status(["b1"], "SUCCESS")
+    store.fold_log()
+    store.fold_log()
+    version, _ = store._newest()
+    spark.sql(f"TRUNCATE TABLE {store.name('batch_control')} PARTITION (slot = {(version + 1) % 2})")  # as a stopped write leaves it
+    assert store.status_of("b1") == "SUCCESS"
+    store.fold_log()
+    assert store.status_of("b1") == "SUCCESS"
