@@ -112,11 +112,12 @@ def run_purge_closure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_committed_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the committed star schema to a fresh Parquet serving folder."""
+    """Export the committed star schema to a fresh Parquet serving folder; return its hires."""
     t = read_tables(spark, folder)
     target = ExportTarget(format="parquet", path=new_work_dir(spark, "export"))
     tables = {"departments": t.departments, "jobs": t.jobs, "hired_employees": t.hired_employees}
-    return export_committed(spark, tables, t.batch_control, target)
+    export_committed(spark, tables, t.batch_control, target)
+    return target.served(spark, "hired_employees")
 
 
 def run_stored_key_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,10 +58,11 @@ def test_export_twice_adds_nothing(spark):
     t = read_tables(spark, folder)
     target = ExportTarget(path=new_work_dir(spark, "test-export"))
     tables = {"departments": t.departments, "jobs": t.jobs, "hired_employees": t.hired_employees}
-    first = export_committed(spark, tables, t.batch_control, target).count()
-    second = export_committed(spark, tables, t.batch_control, target).count()
-    assert first == second == committed_hires(t.hired_employees, t.batch_control).count()
-    assert target.read(spark, "exported_batches").count() == t.batch_control.where("status = 'SUCCESS'").count()
+    export_committed(spark, tables, t.batch_control, target)
+    hires = target.served(spark, "hired_employees")
+    first = hires.count()
+    assert export_committed(spark, tables, t.batch_control, target).isEmpty()
+    assert first == hires.count() == committed_hires(t.hired_employees, t.batch_control).count()
 
 
 def test_purge_closure_job_starts_from_failed_batches(spark):
