@@ -64,7 +64,7 @@ def hire_references(hires: DataFrame) -> DataFrame:
     This is the only pass over the fact table; everything downstream works on
     this small batch-by-dimension table.
     """
-    per = hires.groupBy("batch_id", "department_id", "job_id").agg(F.count(F.lit(1)).alias("n"))
+    per = parent_pairs(hires).withColumnRenamed("hires", "n")
     return (
         per.select("batch_id", F.lit("departments").alias("table_name"), F.col("department_id").alias("id"), "n")
         .unionByName(per.select("batch_id", F.lit("jobs").alias("table_name"), F.col("job_id").alias("id"), "n"))
@@ -73,6 +73,11 @@ def hire_references(hires: DataFrame) -> DataFrame:
     )
 
 
+def parent_pairs(hires: DataFrame) -> DataFrame:
+    """`batch_id, department_id, job_id, hires`: the pairs of parents that each batch's hires refer to."""
+    return hires.groupBy("batch_id", "department_id", "job_id").agg(F.count(F.lit(1)).alias("hires"))
+
+
 def orphaned_ids(dim_batches: DataFrame, purged: DataFrame) -> DataFrame:
     """`table_name, id` of dimension ids whose rows all lie in the `purged` batches."""
     marked = dim_batches.join(purged.select("batch_id", F.lit(True).alias("_p")), "batch_id", "left")
@@ -85,14 +90,13 @@ def orphaned_ids(dim_batches: DataFrame, purged: DataFrame) -> DataFrame:
 
 
 def cascade_purge_plan(
-    hires: DataFrame, departments: DataFrame, jobs: DataFrame, purge: DataFrame
+    pairs: DataFrame, departments: DataFrame, jobs: DataFrame, purge: DataFrame
 ) -> DataFrame:
     """Which batches of `purge` may go: `batch_id, purged, blocking_hires`.
 
     A batch is refused while a hire row outside the purge set refers to a
     dimension id that the purge would orphan and that has a row in that batch.
-    Hires are first grouped by (department_id, job_id), so the blocking count
-    is a sum over a small table.
+    `pairs` comes from `parent_pairs`, so the blocking count is a sum over a small table.
     """
     p = purge.select("batch_id").distinct()
     dims = dimension_batches(departments, jobs)
@@ -104,9 +108,9 @@ def cascade_purge_plan(
         .agg(F.collect_set("batch_id").alias("_holders"))
     )
     surviving = (
-        hires.join(p, "batch_id", "left_anti")
+        pairs.join(p, "batch_id", "left_anti")
         .groupBy("department_id", "job_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("hires").alias("n"))
     )
     dh = holders.where(F.col("table_name") == "departments").select(
         F.col("id").alias("department_id"), F.col("_holders").alias("_dh")

@@ -6,6 +6,9 @@ batch created first (ties: smallest batch id); exact copies inside one batch
 collapse. The survivor is picked with one grouped `min` over a struct that
 leads with (created_at, batch_id): the aggregate is combined map-side before
 the shuffle, so an id repeated millions of times never lands whole in one task.
+
+Functions that take `control` also take None in its place, for rows that are settled
+already, such as those of `plans.committed`. They are then used as they are.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def visible_rows(rows: DataFrame, control: DataFrame) -> DataFrame:
 
 def earliest_batch_rows(
     rows: DataFrame,
-    control: DataFrame,
+    control: DataFrame | None,
     columns: list[str],
     key: str = "id",
     keep_created_at: bool = False,
@@ -37,6 +40,8 @@ def earliest_batch_rows(
 
     Output columns are `key`, `columns`, `batch_id` (and `created_at` when asked).
     """
+    if control is None:
+        return rows.select(key, *(c for c in columns if c not in (key, "batch_id")), "batch_id")
     others = [c for c in columns if c not in (key, "batch_id")]
     joined = rows.join(success_batches(control), "batch_id", "inner")
     picked = joined.groupBy(key).agg(
@@ -54,7 +59,7 @@ HIRE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id", "batch_id"]
 
 def committed_hires(
     hires: DataFrame,
-    control: DataFrame,
+    control: DataFrame | None,
     keep_created_at: bool = False,
     columns: list[str] | None = None,
 ) -> DataFrame:
@@ -69,19 +74,21 @@ def committed_hires(
     return earliest_batch_rows(hires, control, cols, keep_created_at=keep_created_at)
 
 
-def committed_values(hires: DataFrame, control: DataFrame, columns: list[str]) -> DataFrame:
+def committed_values(hires: DataFrame, control: DataFrame | None, columns: list[str]) -> DataFrame:
     """`id` and the given columns of every committed hire, for reports.
 
     Batches are numbered by creation first (the control table has one row per batch),
     so that the survivor of an id is found by comparing integers. With columns of
     fixed width Spark then hashes the ids instead of sorting all rows.
     """
+    if control is None:
+        return hires.select("id", *columns)
     in_order = Window.orderBy("created_at", "batch_id")
     ranks = success_batches(control).select("batch_id", F.row_number().over(in_order).alias("_rank"))
     return hires.select("id", "batch_id", *columns).join(ranks, "batch_id").groupBy("id").agg(*(F.min_by(c, "_rank").alias(c) for c in columns))
 
 
-def committed_dimension(dim: DataFrame, control: DataFrame, name_col: str) -> DataFrame:
+def committed_dimension(dim: DataFrame, control: DataFrame | None, name_col: str) -> DataFrame:
     """`id, <name_col>` of each committed dimension id, named by its earliest batch."""
     return earliest_batch_rows(dim, control, ["id", name_col]).select("id", name_col)
 

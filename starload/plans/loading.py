@@ -36,6 +36,9 @@ from starload.store import BATCH_ID_PATTERN, Store
 #: Takes typed lines and the stored keys they mention; gives the lines with `is_new`, and an outcome per drop.
 Judge = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
+#: Takes distinct keys (table_name, id) and gives those that are stored and committed.
+Lookup = Callable[[DataFrame], DataFrame]
+
 RESULT_COLUMNS = ["drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"]
 
 
@@ -90,20 +93,16 @@ def _drop_names(lines: DataFrame, root: str) -> list[str]:
     return sorted(r[0] for r in named.distinct().collect())
 
 
-def _stored_keys(store: Store) -> DataFrame:
-    return staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
-
-
-def _load(store: Store, lines: DataFrame, names: list[str], root: str, judge: Judge, stored: DataFrame | None = None) -> None:
+def _load(store: Store, lines: DataFrame, names: list[str], root: str, judge: Judge, lookup: Lookup | None = None) -> None:
     """Load the drops, each as its own batch; `judge` decides what each may add.
 
-    `stored` has the ids that are known, by default those of the store. A drop whose
+    `lookup` finds the ids that are known, by default in the store. A drop whose
     batch already succeeded is not loaded again.
     """
     todo = _open_batches(store, names)
     if todo:
         try:
-            staged, known = _parse(store.spark, lines, todo, root, _stored_keys(store) if stored is None else stored)
+            staged, known = _parse(store.spark, lines, todo, root, lookup or store.known_among)
             _append(store, *judge(staged, known), todo)
         except Exception as error:
             _undo(store, todo, str(error))
@@ -120,14 +119,14 @@ def _open_batches(store: Store, names: list[str]) -> dict[str, str]:
     return todo
 
 
-def _parse(spark: SparkSession, lines: DataFrame, todo: dict[str, str], root: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _parse(spark: SparkSession, lines: DataFrame, todo: dict[str, str], root: str, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
     """Typed lines of the drops, parsed once, and the stored keys they mention."""
     wanted = lines.where(F.regexp_extract("file_path", drop_file_pattern(root), 2).isin(list(todo)))
     if len(todo) == 1:
         # A plain substring test that the Parquet scan can evaluate itself.
         wanted = wanted.where(F.col("file_path").contains(f"/{next(iter(todo))}-"))
     staged = staged_lines(wanted, root).checkpoint(eager=True)
-    return staged, staging.relevant_known(stored, staged).checkpoint(eager=True)
+    return staged, lookup(staging.referenced_keys(staged)).checkpoint(eager=True)
 
 
 def _each_alone(staged: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -236,7 +235,7 @@ def load_each_alone(trials: Store, stored: DataFrame, lines: DataFrame, root: st
     Returns one row per drop with its status and inserted counts.
     """
     names = _drop_names(lines, root)
-    _load(trials, lines, names, root, _each_alone, stored)
+    _load(trials, lines, names, root, _each_alone, lambda keys: stored.join(keys, ["table_name", "id"], "left_semi"))
     return _read_back(trials, names)
 
 
@@ -287,8 +286,7 @@ def rescue_drops(store: Store, lines: DataFrame, set_aside: str, root: str = LAN
     """
     spark = store.spark
     staged = staged_lines(lines, root).checkpoint(eager=True)
-    stored = staging.known_keys(store.departments, store.jobs, store.hired_employees, store.control())
-    known = staging.relevant_known(stored, staged).checkpoint(eager=True)
+    known = store.known_among(staging.referenced_keys(staged)).checkpoint(eager=True)
     keys = rescue.key_fates(staged.where(rescue.line_fault().isNull()), known).checkpoint(eager=True)
     judged = rescue.judged_lines(staged, keys).checkpoint(eager=True)
     outcomes = rescue.rescue_outcomes(judged, staged, rescue.known_since(known, keys)).checkpoint(eager=True)

@@ -104,7 +104,8 @@ def default_purge_set(store: Store) -> list[str]:
 
 def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame:
     """Purge batches and all their rows, refusing a batch while surviving hires
-    still refer to dimension rows that only the purge set holds.
+    still refer to dimension rows that only the purge set holds. What hires refer to
+    comes from the store's index, so the purge is planned without reading them.
 
     Returns `batch_id, purged, blocking_hires, rows_removed` per batch.
     """
@@ -113,7 +114,7 @@ def cascade_purge(store: Store, batch_ids: list[str] | None = None) -> DataFrame
     for b in ids:
         check_batch_id(b)
     purge = spark.createDataFrame([(b,) for b in ids], "batch_id string")
-    plan = cascade_purge_plan(store.hired_employees, store.departments, store.jobs, purge).collect()
+    plan = cascade_purge_plan(store.parent_pairs(), store.departments, store.jobs, purge).collect()
     go = [r["batch_id"] for r in plan if r["purged"]]
     counts = _rows_per_batch(store, go)
     store.drop_batches(go)

@@ -71,7 +71,7 @@ class ExportTarget:
         """The rows that readers should see, with the table's own columns."""
         done = self.read(spark, EXPORTS).select("export_id", "position").distinct()
         gone = self.read(spark, REPLACED).where(F.col("table_name") == table).join(done, "export_id")
-        gone = gone.groupBy(F.col("id").alias("_id")).agg(F.max("position").alias("_gone_at"))
+        gone = gone.select(F.col("id").alias("_id"), F.col("position").alias("_gone_at"))
         rows = self.read(spark, table).join(done, "export_id")
         return rows.join(gone, (F.col("id") == F.col("_id")) & (F.col("position") < F.col("_gone_at")), "left_anti").select(*SPECS[table].columns)
 

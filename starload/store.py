@@ -8,6 +8,10 @@ Layout (all managed tables of one database):
 - `batch_log`: append-only status writes (`event_id` orders them), kept in parts;
 - `batch_control`: the status of every batch as of its newest version, with the first
   and last event of each, so that later events can be folded into it;
+- `stored_ids`: the ids of each batch and table as bitmaps, so that a load finds the
+  ids it may not add again without reading the tables. A bitmap covers 32,768
+  neighbouring ids in 4 KB;
+- `hire_parents`: the department and job ids that each batch's hires refer to, with counts;
 - `run_results`: one JSON record per load (status, ordered errors, counts).
 
 Readers see the newest version of `batch_control` with the events written since
@@ -17,8 +21,8 @@ read again. Versions take turns in two partitions, so the current one stays whol
 the next is written.
 
 Appends to data tables and status events are separate commits, so a batch only becomes
-visible with its SUCCESS event, written after its last append. The store assumes one
-writer at a time.
+visible with its SUCCESS event, written after its last append and its indexes. The store
+assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators.batches import event_statuses, fold_statuses, snapshot_statuses
+from starload.operators.batches import event_statuses, fold_statuses, parent_pairs, snapshot_statuses
+from starload.operators.visibility import success_batches
 from starload.session import ensure_checkpoint_dir
 from starload.specs import (
     BATCH_CONTROL_SCHEMA,
@@ -49,6 +54,10 @@ from starload.specs import (
 BATCH_ID_PATTERN = re.compile(r"^[A-Za-z0-9_.:+-]+$")
 
 DATA_TABLES = tuple(s.name for s in LOAD_ORDER)
+INDEXES = {
+    "stored_ids": "table_name string, bucket bigint, ids binary, batch_id string",
+    "hire_parents": "department_id bigint, job_id bigint, hires bigint, batch_id string",
+}
 
 
 def check_batch_id(batch_id: str) -> str:
@@ -86,6 +95,8 @@ class Store:
                 f"CREATE TABLE IF NOT EXISTS {store.name(spec.name)} ({_ddl(spec.stored_schema)}) "
                 f"USING parquet PARTITIONED BY (batch_id)"
             )
+        for index, columns in INDEXES.items():
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name(index)} ({columns}) USING parquet PARTITIONED BY (batch_id)")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {store.name('batch_control')} ({_ddl(BATCH_CONTROL_SCHEMA)}, first_event bigint, "
             "last_event bigint, version bigint, slot int) USING parquet PARTITIONED BY (slot)"
@@ -108,7 +119,7 @@ class Store:
         """A new store holding a copy of the given tables (and status log)."""
         store = cls.create(spark, location)
         for spec, df in ((DEPARTMENTS, departments), (JOBS, jobs), (HIRED_EMPLOYEES, hires)):
-            store._insert(spec.name, df)
+            store.append(spec.name, df)
         store.add_snapshot(control)
         if log is not None:
             store.append_log_events(log)
@@ -117,10 +128,15 @@ class Store:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def folder(self, label: str) -> str:
+        """A folder beside the store's tables, for what is derived from them."""
+        location = self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").where("info_name = 'Location'").first()[1]
+        return f"{location.rstrip('/')}/_{label}"
+
     def _insert(self, table: str, df: DataFrame) -> None:
         schema = self.spark.table(self.name(table)).schema
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if table in SPECS:
+        if table in SPECS or table in INDEXES:
             # Few files per batch; Spark splits a large batch over several writers.
             out = out.hint("rebalance", "batch_id")
         out.write.insertInto(self.name(table))
@@ -172,6 +188,26 @@ class Store:
         """
         return self.statuses().where(F.col("status") != PURGED).select(*BATCH_CONTROL_SCHEMA.fieldNames())
 
+    def known_among(self, keys: DataFrame) -> DataFrame:
+        """Those of the distinct `keys` (table_name, id) that a committed batch holds.
+
+        Only bitmaps are read, and of these the ones whose range of ids the keys touch.
+        """
+        wanted = keys.groupBy("table_name", F.bitmap_bucket_number("id").alias("bucket")).agg(F.collect_list("id").alias("wanted"))
+        committed = self._fresh("stored_ids").join(success_batches(self.control()), "batch_id", "left_semi")
+        stored = committed.join(wanted, ["table_name", "bucket"], "left_semi").groupBy("table_name", "bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+
+        def is_stored(i):
+            place = F.bitmap_bit_position(i)
+            byte = F.conv(F.hex(F.substring("ids", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            return F.getbit(byte, (place % 8).cast("int")) == 1
+
+        return wanted.join(stored, ["table_name", "bucket"]).select("table_name", F.explode(F.filter("wanted", is_stored)).alias("id"))
+
+    def parent_pairs(self) -> DataFrame:
+        """What each batch's hires refer to (see `operators.batches.parent_pairs`)."""
+        return self._fresh("hire_parents")
+
     def status_of(self, batch_id: str) -> str | None:
         row = self.control().where(F.col("batch_id") == batch_id).select("status").first()
         return row[0] if row else None
@@ -234,15 +270,20 @@ class Store:
         self._write_events(events, self._newest()[0])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows (already stamped with their batch id) to a data table."""
+        """Append rows (already stamped with their batch id) to a data table and its indexes."""
         self._insert(table, rows.select(*SPECS[table].columns))
+        with_id = rows.where("id is not null").groupBy("batch_id", F.bitmap_bucket_number("id").alias("bucket"))
+        bitmaps = with_id.agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids"))
+        self._insert("stored_ids", bitmaps.withColumn("table_name", F.lit(table)))
+        if table == HIRED_EMPLOYEES.name:
+            self._insert("hire_parents", parent_pairs(rows))
 
     def drop_batches(self, batch_ids: list[str]) -> None:
         """Remove the batches' rows from hires, jobs and departments, in that order."""
         if not batch_ids:
             return
         partitions = ", ".join(f"PARTITION (batch_id = '{check_batch_id(b)}')" for b in batch_ids)
-        for table in reversed(DATA_TABLES):
+        for table in (*reversed(DATA_TABLES), *INDEXES):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
 
     def write_run_results(self, results: DataFrame) -> None:

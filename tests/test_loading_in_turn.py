@@ -2,8 +2,8 @@
 
 import random
 
+from starload.operators.staging import known_keys
 from starload.plans import loading
-from starload.plans.loading import _stored_keys
 from starload.session import new_work_dir
 from starload.store import Store
 
@@ -71,7 +71,8 @@ def test_each_alone_leaves_the_store_as_it_is(spark):
     loading.load_batch(store, landing(spark, GOLDEN), "g").collect()
     files = {"/landing/jobs/a-0.csv": ["5,Clerk", "10,GPU Lead"], "/landing/jobs/b-0.csv": ["5,Cook"], "/landing/jobs/c-0.csv": ["10,GPU Lead"]}
     trials = Store.create(spark, new_work_dir(spark, "trials"))
-    got = outcome(loading.load_each_alone(trials, _stored_keys(store), landing(spark, files)))
+    known = known_keys(store.departments, store.jobs, store.hired_employees, store.control())
+    got = outcome(loading.load_each_alone(trials, known, landing(spark, files)))
     assert got == {"a": ("SUCCESS", 0, 1, 0), "b": ("SUCCESS", 0, 1, 0), "c": ("FAILED", 0, 0, 0)}
     assert store.jobs.where("id = 5").isEmpty() and store.control().count() == 1
     # In one store only the first drop may add the id they share.
