@@ -1,5 +1,6 @@
 """Streaming jobs over files that arrive in several drops, with restarts."""
 
+import time
 from datetime import datetime, timezone
 
 
@@ -191,3 +192,32 @@ def test_ingest_job_equals_sequential_loads_in_arrival_order(spark):
         r = loading.load_batch(store, t.landing_lines, drop).first()
         want[drop] = (seq, drop, r["status"], r["departments_inserted"], r["jobs_inserted"], r["hired_employees_inserted"])
     assert got == want
+
+
+def test_quiet_drops_load_while_the_stream_runs(spark):
+    work = new_work_dir(spark, "test-stream")
+    src = f"{work}/src"
+    store = Store.copy_of(spark, stored(spark, "departments", []), stored(spark, "jobs", []), stored(spark, "hired_employees", []), control(spark, []), f"{work}/store")
+    _write_part(spark, src, _lines({"/landing/departments/d1-000.csv": ["1,A"]}, 0), LANDING_SCHEMA)
+    streams = [ingest.start_ingest(_stream(spark, src, LANDING_SCHEMA), work, processingTime="1 second")]
+
+    def wait_for(what):
+        deadline = time.time() + 120
+        while not what():
+            assert time.time() < deadline and all(s.isActive for s in streams), [s.exception() for s in streams]
+            time.sleep(1)
+
+    try:
+        streams.append(ingest.start_releasing(store, work, 6, processingTime="1 second"))
+        # The second part comes before the drop has been quiet for long enough.
+        _write_part(spark, src, _lines({"/landing/jobs/d1-000.csv": ["10,J"], "/landing/hired_employees/d1-000.csv": ["100,X,,1,10"]}, 1), LANDING_SCHEMA)
+        wait_for(lambda: store.status_of("d1") == "SUCCESS")
+        assert store.hired_employees.count() == store.jobs.count() == 1
+        _write_part(spark, src, _lines({"/landing/jobs/d1-001.csv": ["11,K"]}, 2), LANDING_SCHEMA)
+        _write_part(spark, src, _lines({"/landing/jobs/d2-001.csv": ["12,L"]}, 3), LANDING_SCHEMA)
+        wait_for(lambda: store.status_of("d2") == "SUCCESS" and store.run_results().where("status = 'FAILED'").count() == 1)
+    finally:
+        for stream in streams:
+            stream.stop()
+    failed = store.run_results().where("status = 'FAILED'").first()["errors"]
+    assert failed == ["/landing/jobs/d1-001.csv arrived after its drop was loaded"]
