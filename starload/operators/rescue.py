@@ -19,10 +19,15 @@ STORED = ""
 
 
 def line_fault() -> Column:
-    """Why a line cannot be stored whatever else is known; NULL for a good line."""
+    """Why a line cannot be stored whatever else is known; NULL for a good line.
+
+    A line that an earlier run set aside keeps its reason (`held_for`), so that a
+    rerun does not add what is out for correction.
+    """
     is_dimension = F.col("table_name") != HIRED_EMPLOYEES.name
     return (
-        F.when(~F.col("arity_ok"), "wrong field count")
+        F.when(F.col("held_for").isNotNull(), F.col("held_for"))
+        .when(~F.col("arity_ok"), "wrong field count")
         .when(~F.col("well_formed"), "malformed id")
         .when(F.col("id").isNull(), "no id")
         .when(is_dimension & F.col("name").isNull(), "no name")

@@ -2,8 +2,8 @@
 
 State, on shared storage under one folder:
 
-- `pivot/version=<n>`: hire counts per (year, department_id, job_id) by quarter;
-- `folds`: for each version, the set of batches it covers.
+- `pivot/<name>`: hire counts per (year, department_id, job_id) by quarter;
+- `folds`: for each version, its pivot and the batches it covers.
 
 A refresh compares the batches that are committed now with the batches the
 current version covers. Only ids held by batches that joined or left the set
@@ -11,11 +11,14 @@ are recomputed: their old survivors (earliest covered batch) are subtracted
 and their new survivors added, so the cost follows the new batches, not the
 history. Names are attached when the report is read, so merged names follow
 the committed dimension rows. A version becomes current once its `folds` rows
-are written, so a stopped refresh changes nothing.
+are written. Every refresh writes to a folder of its own, so one that was stopped changes
+nothing and is not in the way of the next.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from starload.tables import read_tables
 
 PIVOT_KEYS = ["year", "department_id", "job_id"]
 QUARTERS = ["Q1", "Q2", "Q3", "Q4"]
-FOLDS_SCHEMA = "version bigint, batch_id string"
+FOLDS_SCHEMA = "version bigint, batch_id string, pivot string"
 PIVOT_SCHEMA = "year int, department_id bigint, job_id bigint, Q1 bigint, Q2 bigint, Q3 bigint, Q4 bigint"
 
 
@@ -38,17 +41,21 @@ def _current_version(spark: SparkSession, state: str) -> int | None:
     return folds.agg(F.max("version")).first()[0]
 
 
-def covered_batches(spark: SparkSession, state: str) -> DataFrame:
+def _newest_folds(spark: SparkSession, state: str) -> DataFrame:
     v = _current_version(spark, state)
     folds = spark.read.schema(FOLDS_SCHEMA).parquet(f"{state}/folds")
-    return folds.where(F.col("version") == F.lit(v if v is not None else -1)).select("batch_id")
+    return folds.where(F.col("version") == F.lit(v if v is not None else -1))
+
+
+def covered_batches(spark: SparkSession, state: str) -> DataFrame:
+    return _newest_folds(spark, state).where("batch_id is not null").select("batch_id")
 
 
 def current_pivot(spark: SparkSession, state: str) -> DataFrame:
-    v = _current_version(spark, state)
-    if v is None:
+    row = _newest_folds(spark, state).select("pivot").first()
+    if row is None:
         return spark.createDataFrame([], PIVOT_SCHEMA)
-    return spark.read.schema(PIVOT_SCHEMA).parquet(f"{state}/pivot/version={v}")
+    return spark.read.schema(PIVOT_SCHEMA).parquet(f"{state}/pivot/{row[0]}")
 
 
 def _as_committed(control: DataFrame, batches: DataFrame) -> DataFrame:
@@ -104,12 +111,12 @@ def refresh(spark: SparkSession, state: str, hires: DataFrame, control: DataFram
 
 
 def _write_version(spark: SparkSession, state: str, pivot: DataFrame, target: DataFrame, version: int | None) -> int:
-    nxt = 0 if version is None else version + 1
-    pivot.write.mode("errorifexists").parquet(f"{state}/pivot/version={nxt}")
-    target.select(F.lit(nxt).cast("bigint").alias("version"), "batch_id").write.mode("append").parquet(
-        f"{state}/folds"
-    )
-    return nxt
+    following, name = 0 if version is None else version + 1, uuid.uuid4().hex
+    pivot.write.parquet(f"{state}/pivot/{name}")
+    # A version without batches has one row all the same, which names its pivot.
+    folds = spark.createDataFrame([(following, name)], "version bigint, pivot string").join(target, how="left")
+    folds.select("version", "batch_id", "pivot").coalesce(1).write.mode("append").parquet(f"{state}/folds")
+    return following
 
 
 def read_report(

@@ -39,6 +39,7 @@ Judge = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 #: Takes distinct keys (table_name, id) and gives those that are stored and committed.
 Lookup = Callable[[DataFrame], DataFrame]
 
+SET_ASIDE_COLUMNS = "drop string, table_name string, file_path string, line_no int, line string, reason string"
 RESULT_COLUMNS = ["drop", "status", "departments_inserted", "jobs_inserted", "hired_employees_inserted"]
 
 
@@ -281,20 +282,22 @@ def rescue_drops(store: Store, lines: DataFrame, set_aside: str, root: str = LAN
     """Add the good lines of every staged drop, and keep the faulty ones in the table `set_aside`.
 
     Rows are added in one new batch per drop, so an interrupted run is undone like any
-    load. A rerun adds nothing, since all ids are known by then, and sets no line
-    aside twice. Returns one row per drop (see `operators.rescue`).
+    load. A rerun adds nothing: all good ids are known by then, and lines in `set_aside`
+    stay there, also when a later drop has brought what they lacked. Returns one row per
+    drop (see `operators.rescue`).
     """
     spark = store.spark
-    staged = staged_lines(lines, root).checkpoint(eager=True)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {set_aside} ({SET_ASIDE_COLUMNS}) USING parquet")
+    spark.catalog.refreshTable(set_aside)
+    held = spark.table(set_aside).select("file_path", "line_no", F.col("reason").alias("held_for"))
+    staged = staged_lines(lines, root).join(held, ["file_path", "line_no"], "left").checkpoint(eager=True)
     known = store.known_among(staging.referenced_keys(staged)).checkpoint(eager=True)
     keys = rescue.key_fates(staged.where(rescue.line_fault().isNull()), known).checkpoint(eager=True)
     judged = rescue.judged_lines(staged, keys).checkpoint(eager=True)
     outcomes = rescue.rescue_outcomes(judged, staged, rescue.known_since(known, keys)).checkpoint(eager=True)
 
-    faulty = judged.where("fate = 'set aside'").select("drop", "table_name", "file_path", "line_no", "line", "reason")
-    if spark.catalog.tableExists(set_aside):
-        faulty = faulty.join(spark.table(set_aside).select("file_path", "line_no"), ["file_path", "line_no"], "left_anti").select(*faulty.columns)
-    faulty.write.mode("append").format("parquet").saveAsTable(set_aside)
+    faulty = judged.where("fate = 'set aside' and held_for is null")
+    faulty.select("drop", "table_name", "file_path", "line_no", "line", "reason").write.insertInto(set_aside)
 
     added = judged.where("fate = 'added'").withColumn("is_new", F.lit(True))
     run = uuid.uuid4().hex[:12]

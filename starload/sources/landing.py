@@ -13,6 +13,8 @@ are then joins and aggregates over that one frame.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -205,7 +207,9 @@ def read_landing_files(spark, path: str, root: str = LANDING_ROOT) -> DataFrame:
     )
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(blocks, ["_path", "_block"])
-    rel = F.substring_index(F.col("_path"), base.split("/")[-1] + "/", -1)
+    # Paths come with a scheme that `path` may lack, so the folder is looked up in them.
+    folder = re.sub("^[a-z0-9]+:/*", "/", base) + "/"
+    rel = F.substring(F.col("_path"), F.locate(folder, F.col("_path")) + len(folder), F.length("_path"))
     return numbered.select(
         F.concat(F.lit(root.rstrip("/") + "/"), rel).alias("file_path"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),

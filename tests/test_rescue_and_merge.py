@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload.operators import dimension_merge, reports
@@ -44,6 +45,34 @@ def test_good_lines_are_rescued_in_drop_order(spark):
     assert tuple(again) == (0, 0, 0) and spark.table(table).count() == 7 and store.hired_employees.count() == 4
 
 
+def test_lines_set_aside_stay_out_of_reruns(spark):
+    lines = landing(spark, {"/landing/hired_employees/a-1.csv": [f"2,B,{WHEN},1,9", f"3,C,{WHEN},1,1"], "/landing/jobs/b-1.csv": ["9,Cook"]})
+    store = small_store(spark)
+    table = store.name("set_aside_lines")
+    first = sorted_rows(loading.rescue_drops(store, lines, table))
+    assert first[0][-2:] == (1, 0) and sorted(r.id for r in store.hired_employees.collect()) == [1, 3]
+    again = sorted_rows(loading.rescue_drops(store, lines, table))
+    assert [r[2:5] for r in again] == [(0, 0, 0)] * 2 and again[0][-2:] == (1, 1)
+    assert spark.table(table).count() == 1 and store.hired_employees.count() == 2
+
+
+def test_stopped_refresh_is_not_in_the_way(spark, monkeypatch):
+    state, write = new_work_dir(spark, "report"), incremental_report._write_version
+    incremental_report.init_state(spark, state)
+    hires = stored(spark, "hired_employees", [(1, "A", datetime(2021, 1, 1), 1, 1, "b1")])
+    ctl = control(spark, [("b1", "SUCCESS", at(1))])
+
+    def stop(spark, state, pivot, target, version):
+        write(spark, state, pivot, target.select(F.raise_error(F.lit("stopped here")).alias("batch_id")), version)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped here"):
+        patched.setattr(incremental_report, "_write_version", stop)
+        incremental_report.refresh(spark, state, hires, ctl)
+    assert incremental_report.current_pivot(spark, state).isEmpty()
+    incremental_report.refresh(spark, state, hires, ctl)
+    assert incremental_report.current_pivot(spark, state).count() == 1
+
+
 def test_equal_names_merge_and_reports_stay(spark):
     ctl = control(spark, [("b1", "SUCCESS", at(1)), ("b2", "SUCCESS", at(2)), ("b3", "FAILED", at(3))])
     deps = stored(spark, "departments", [(2, "sales", "b1"), (5, "SALES", "b2"), (6, "Sales ", "b1"), (7, None, "b1"), (8, None, "b1"), (1, "Sales", "b3")])

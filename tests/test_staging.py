@@ -245,9 +245,9 @@ def test_required_columns_names_what_is_missing(spark):
 def test_file_with_other_encoding_fails_its_gate(spark, tmp_path):
     from starload.sources.landing import parsed_lines, read_landing_files
 
-    folder = tmp_path / "upload" / "jobs"
+    folder = tmp_path / "jobs" / "jobs"  # the upload folder may be called like a table
     folder.mkdir(parents=True)
     (folder / "d-1.csv").write_bytes("1,Café\n2,Cook\n".encode("latin-1"))  # deliberately not UTF-8
     (folder / "d-2.csv").write_bytes("3,Café\n".encode())
-    gate = quality.arity_gate(parsed_lines(read_landing_files(spark, str(tmp_path / "upload"))))
+    gate = quality.arity_gate(parsed_lines(read_landing_files(spark, str(tmp_path / "jobs"))))
     assert {r.file_path[-7:]: (r.bad_lines, r.passes) for r in gate.collect()} == {"d-1.csv": (1, False), "d-2.csv": (0, True)}
