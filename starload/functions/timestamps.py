@@ -42,7 +42,8 @@ def parse_utc_timestamp(text: Column) -> Column:
         _int_at(text, 18, 2),
     )
     zone = F.substring(text, 20, 5)
-    off_hours = F.coalesce(_int_at(zone, 2, 2), F.lit(0))
+    # "Z" has no digits, and a failed cast costs more than all the rest.
+    off_hours = F.coalesce(F.when(F.length(zone) >= 3, _int_at(zone, 2, 2)), F.lit(0))
     off_minutes = F.coalesce(F.when(F.length(zone) == 5, _int_at(zone, 4, 2)), F.lit(0))
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = sign * (off_hours * 60 + off_minutes)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from starload.functions import (
     field,
-    field_count,
     int32_field,
     int32_field_ok,
     parse_utc_timestamp,
@@ -69,10 +68,15 @@ def landing_files(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, table: Column) -> DataFrame:
-    """Split and type every line for the table it belongs to."""
-    fields = split_fields(F.col("line"))
+    """Split and type every line for the table it belongs to.
+
+    The split is a projection of its own, so that it runs once a line and not once for
+    every mention of a field.
+    """
+    kept, lines, table = lines.columns, lines.select("*", split_fields(F.col("line")).alias("_fields"), table.alias("_table")), F.col("_table")
+    fields = F.col("_fields")
     is_hire = table == HIRED_EMPLOYEES.name
-    n = field_count(F.col("line"))
+    n = F.size(fields)
     # Text that is not valid UTF-8 has no fields to speak of, so it counts as a wrong number.
     arity_ok = (n == expected_arity(table)) & F.is_valid_utf8("line")
     f0, f1, f2, f3, f4 = (field(fields, i) for i in range(5))
@@ -80,7 +84,7 @@ def _parsed(lines: DataFrame, table: Column) -> DataFrame:
         is_hire, int32_field_ok(f3) & int32_field_ok(f4)
     ).otherwise(F.lit(True))
     return lines.select(
-        "*",
+        *kept,
         n.alias("n_fields"),
         arity_ok.alias("arity_ok"),
         (arity_ok & ints_ok).alias("well_formed"),
