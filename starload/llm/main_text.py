@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from starload.llm.text import map_rows
 
 #: Comments, declarations, and tags with attributes; an unclosed comment runs to the end of the page.
+#: A quote opens a value only right after an equals sign.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.DOTALL
 )
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {
@@ -33,7 +34,7 @@ BLOCKS = {
 }
 SKIPPED = RAW | {
     "head", "nav", "header", "footer", "aside", "form", "button", "select", "option", "fieldset", "label",
-    "svg", "canvas", "object", "video", "audio", "menu", "dialog", "math",
+    "svg", "canvas", "object", "video", "audio", "menu", "dialog", "annotation", "annotation-xml",
 }
 #: Siblings of the article that belong to it unless they are mostly links.
 TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
@@ -76,6 +77,26 @@ class Block:
         return SPACE.sub(" ", "".join(self.pieces)).strip()
 
 
+def is_unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is left out for what it is or how it is named.
+
+    Outside an article a part of a name is enough, as in `comment-list`. Inside one, names
+    mostly tell what the text is about, as in `related-work`; there only containers
+    with a whole name from the list go. Headings and paragraphs go for their class alone,
+    and only outside.
+    """
+    if tag in SKIPPED or tag in {"html", "body", "article", "main"} or not attributes:
+        return tag in SKIPPED
+    is_text = tag in TEXT_TAGS
+    for name, *values in NAMED.findall(attributes):
+        value = "".join(values)
+        if is_text and (in_article or name.lower() == "id"):
+            continue
+        if any(map(UNWANTED.fullmatch, value.split())) if is_text or in_article else UNWANTED.search(value):
+            return True
+    return False
+
+
 def parse(page: str) -> tuple[Element, list[Block]]:
     """The element tree and its text blocks in page order; unclosed and stray tags are tolerated."""
     root = Element("html", None)
@@ -117,9 +138,8 @@ def parse(page: str) -> tuple[Element, list[Block]]:
             elif tag == "br":
                 add_text(" ")
             continue
-        names = " ".join(x for found in NAMED.findall(m[3]) for x in found) if m[3] else ""
-        unwanted = tag in SKIPPED or bool(names) and tag not in {"html", "body", "article", "main"} and bool(UNWANTED.search(names))
-        element = Element(tag, stack[-1], stack[-1].skipped or unwanted)
+        unwanted = stack[-1].skipped or is_unwanted(tag, m[3], any(e.tag in {"article", "main"} for e in stack))
+        element = Element(tag, stack[-1], unwanted)
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>|\Z", re.IGNORECASE).search(page, at)

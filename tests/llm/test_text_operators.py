@@ -227,6 +227,24 @@ def test_main_text_keeps_all_of_the_article():
     assert main_text.main_text(f"<div>{body[5:-6]}{links}</div>").split("\n") == [*lines[2:4], "Source one", "Source two"]
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<h2 id="search">Search</h2>', "Search"),
+    ('<section id="related-work"><p>Others wrote of it.</p></section>', "Others wrote of it."),
+    ('<p class="notice-period">One month.</p>', "One month."),
+    ("<p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be.</p>", "Let x be."),
+    ("<p title=it's>Its own.</p><p>What's next.</p>", "Its own.\nWhat's next."),
+    ('<p title="a > b">Greater.</p>', "Greater."),
+    ('<div class="share">Send it on</div><ul class="related"><li>More</li></ul>', ""),
+])
+def test_names_inside_an_article_do_not_cost_its_text(part, text):
+    page = f"<body><div class='comment-list'><p>Nice, nice.</p></div><article><p>First, one of many words.</p>{part}<p>Last.</p></article></body>"
+    assert main_text.main_text(page) == "\n".join(["First, one of many words.", *([text] if text else []), "Last."])
+
+
+def test_very_long_and_unclosed_tags():
+    assert main_text.main_text("<p>Some, text.</p><p " + 'a="b" ' * 50_000) == "Some, text."
+
+
 def test_quality_rules_counts_and_bands(spark):
     texts = [None, "a b", prose(1, 400), "same words again and again here " * 60, "x y\nx y\n\n" + prose(2, 40) + " #$", prose(2, 40)]
     got = by_id(compression_rules.score_quality_rules(documents(spark, texts)))
