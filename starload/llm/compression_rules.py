@@ -36,7 +36,7 @@ BANDS = (
     (4000, 0.25, 0.70),
     (16000, 0.20, 0.70),
 )
-#: A text is also rejected when more than this share of its full chunks lies outside the chunk band.
+#: A text is also rejected when chunks outside the chunk band make up more than this share of it.
 BAD_CHUNK_SHARE = 0.5
 
 SCHEMA = (
@@ -72,13 +72,20 @@ def band(size: int) -> tuple[float, float]:
 
 
 def compression(data: bytes, press: zstandard.ZstdCompressor) -> tuple[float, int, int]:
-    """Ratio of the whole text, full chunks outside their band, and full chunks."""
+    """Ratio of the whole text, chunks outside their band, and bytes that only these cover.
+
+    Chunks follow each other; the last ends with the text and so reaches back into the
+    one before. Texts shorter than a chunk have none.
+    """
     if not data:
         return 0.0, 0, 0
     low, high = band(CHUNK_BYTES)
-    starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    ratios = [len(press.compress(data[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in starts]
-    return len(press.compress(data)) / len(data), sum(not low <= r <= high for r in ratios), len(ratios)
+    bad = bad_bytes = 0
+    for start in range(0, len(data), CHUNK_BYTES) if len(data) >= CHUNK_BYTES else ():
+        end = min(start + CHUNK_BYTES, len(data))
+        if not low <= len(press.compress(data[end - CHUNK_BYTES : end])) / CHUNK_BYTES <= high:
+            bad, bad_bytes = bad + 1, bad_bytes + end - start
+    return len(press.compress(data)) / len(data), bad, bad_bytes
 
 
 def judge(text: str | None, press: zstandard.ZstdCompressor) -> tuple:
@@ -89,9 +96,9 @@ def judge(text: str | None, press: zstandard.ZstdCompressor) -> tuple:
     n, n_repeat = len(words), repeated_words(words)
     blanks = len(data) - len(data.translate(None, WHITE_SPACE))
     base_failed = n < 10 or 100 * n_repeat > 20 * n
-    ratio, bad, chunks = compression(data, press)
+    ratio, bad, bad_bytes = compression(data, press)
     low, high = band(len(data))
-    good = low <= ratio <= high and bad <= BAD_CHUNK_SHARE * chunks
+    good = low <= ratio <= high and bad_bytes <= BAD_CHUNK_SHARE * len(data)
     return (
         n, len(text) - blanks, len(data) - len(data.translate(None, SYMBOLS)), duplicate_lines(text),
         n_repeat, base_failed, good and not base_failed, ratio, bad,

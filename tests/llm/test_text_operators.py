@@ -270,6 +270,13 @@ def test_encoded_data_is_rejected_and_prose_of_all_scripts_kept():
             assert size < 12000 or not kept(text[:4000] + "\n" + base64.encodebytes(rng.randbytes(30000)).decode())
 
 
+def test_end_of_a_text_is_judged_too():
+    press = zstandard.ZstdCompressor(level=compression_rules.LEVEL)
+    text = prose(8, 2000)[:4096] + base64.b64encode(random.Random(8).randbytes(4500)).decode()
+    assert len(text) == 10_096 and not compression_rules.judge(text, press)[compression_rules.VERDICT]
+    assert compression_rules.judge(prose(8, 3000)[:10_096], press)[compression_rules.VERDICT]
+
+
 def test_quality_model_separates_held_out_texts(spark):
     texts = [prose(n, 60) if n % 2 else " ".join(w + "###" for w in prose(n, 40).split()) for n in range(200)] + [None, ""]
     labels = spark.createDataFrame([(n, n % 2) for n in range(200)], "doc_id bigint, quality int")
