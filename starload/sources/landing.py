@@ -155,13 +155,18 @@ def sent_hires(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
 
 def typed_dimension_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     """Department and job CSV lines that convert under their two-column schema."""
+    return sent_dimensions(lines, root).drop("staged_at")
+
+
+def sent_dimensions(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+    """Converted department and job lines with the time they were staged."""
     pattern = table_file_pattern(root)
     table = F.regexp_extract("file_path", pattern, 1)
     dims = lines.where(F.col("file_path").rlike(pattern)).withColumn("table_name", table).where(
         F.col("table_name") != HIRED_EMPLOYEES.name
     )
     parsed = _parsed(dims, F.col("table_name"))
-    return parsed.where("well_formed").select("table_name", "file_path", "line_no", "id", "name")
+    return parsed.where("well_formed").select("table_name", "file_path", "line_no", "id", "name", "staged_at")
 
 
 def timestamp_texts(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
