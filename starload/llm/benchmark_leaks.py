@@ -7,7 +7,9 @@ the item's anchors, are indexed. Each place where one occurs is mapped back to w
 the item would begin and verified exactly, so no copy is missed, wherever it was edited. Items of a few words
 have too few shingles for that and are looked for word by word.
 
-Items are taken in blocks of bounded size, each applied to all documents.
+Spark counts once, over the whole benchmark, how many items hold a shingle. Items are
+then taken in blocks of bounded size, each applied to all documents; which items share
+a block changes no result.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.llm.text import ROWS_AT_ONCE, batch_of, encode, hash_windows, hash_words
+from starload.llm.storage import written
+from starload.llm.text import ROWS_AT_ONCE, batch_of, encode, hash_windows, hash_words, map_rows, to_signed
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -33,7 +35,8 @@ SIMILARITY = 0.8
 SHORTEST_ITEM = 8
 #: A copy may be longer than its item by the item's length divided by this, at either end.
 SLACK = 4
-ITEMS_AT_ONCE = 2000
+#: Documents are read once for every block of items with this many characters.
+CHARACTERS_AT_ONCE = 2_000_000
 #: Pairs of a place and an item held in memory at a time.
 PAIRS_AT_ONCE = 1_000_000
 #: Window hashes are looked up by this many leading bits before any exact comparison.
@@ -86,14 +89,18 @@ def table_of(hashes: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """A block of benchmark items, ready to be looked for."""
+    """A block of benchmark items, ready to be looked for.
 
-    def __init__(self, rows: list[tuple[object, str | None]]):
+    `shared` tells how many items of the whole benchmark hold a shingle, for those that
+    several hold.
+    """
+
+    def __init__(self, rows: list[tuple[object, str | None]], shared: dict[int, int]):
         hashed = [(key, hash_words(plain_words(text))) for key, text in rows]
         self.items = [(key, h) for key, h in hashed if len(h) >= SHORTEST_ITEM]
         windows = [hash_windows(h, SHINGLE).tolist() for _, h in self.items]
         self.shingles = [Counter(w) for w in windows]
-        self.holders = Counter(s for c in self.shingles for s in c)
+        self.holders = {s: shared.get(s, 1) for c in self.shingles for s in c}
         self.known = table_of(np.array(list(self.holders), np.uint64))
         self.sizes = np.array([len(h) for _, h in self.items], np.int64)
         self.totals = [self.weight(c) for c in self.shingles]
@@ -158,12 +165,32 @@ class Items:
                 yield text, self.short[item][0], 1.0
 
 
+def shingles_of(text: str | None) -> list[int]:
+    """The different shingles of an item, as signed integers."""
+    return np.unique(to_signed(hash_windows(hash_words(plain_words(text)), SHINGLE))).tolist()
+
+
+def with_shared_shingles(benchmark: DataFrame, id_column: str) -> DataFrame:
+    """Every item with those of its shingles that other items hold too, and by how many."""
+    items = written(benchmark.select(F.col(id_column).alias("key"), "text", F.monotonically_increasing_id().alias("row")), "benchmark-items")
+    schema = StructType().add("row", "long").add("shingle", "long")
+    shingles = map_rows(items, ["row", "text"], lambda row, text: ((row, s) for s in shingles_of(text)), schema)
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = shingles.join(holders, "shingle").groupBy("row").agg(F.collect_list(F.struct("shingle", "holders")).alias("shared"))
+    return items.join(shared, "row", "left").select("key", "text", "shared")
+
+
 def item_blocks(benchmark: DataFrame, id_column: str) -> Iterator[Items]:
-    rows = benchmark.select(id_column, "text").toLocalIterator()
-    for block in batched(rows, ITEMS_AT_ONCE):
-        items = Items([tuple(r) for r in block])
-        if items.items or items.short:
-            yield items
+    rows, shared, size = [], {}, 0
+    for key, text, known in with_shared_shingles(benchmark, id_column).toLocalIterator():
+        rows.append((key, text))
+        shared.update((shingle % (1 << 64), holders) for shingle, holders in known or ())
+        size += len(text or "")
+        if size >= CHARACTERS_AT_ONCE:
+            yield Items(rows, shared)
+            rows, shared, size = [], {}, 0
+    if rows:
+        yield Items(rows, shared)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
