@@ -3,12 +3,15 @@
 Host names often run words together (`cheappills`). The best split of a name is
 found with a unigram model and the Viterbi recurrence; a multinomial naive Bayes
 model then scores the words of host and path. Both models are fitted on all URLs
-given: word counts come from their host and path parts, and a URL is a block
-example when its host holds one of the seed words as a part of its own. What is
-learned reaches run-together names and words that merely keep such company.
-
-The counts of all words stay in a Spark table. Every distinct name is joined to
-those of its pieces that are words, which is all that its split and score need.
+given: word counts come from their host and path parts. Block examples are URLs
+labelled as such; one without a label is an example when its host holds one of the
+seed words as a part of its own. What is learned reaches run-together names and
+words that merely keep such company.
+
+A name met on several hosts is a word and may stay whole; one that a single host uses
+is more likely its own, run together from words. The counts of all words stay in a
+Spark table. Every distinct name is joined to those of its pieces that are words,
+which is all that its split and score need.
 """
 
 from __future__ import annotations
@@ -38,7 +41,8 @@ SEED_WORDS = (
     "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx",
 )
 
-LONGEST_WORD = 32
+#: Pieces of longer names are tried as words up to this length; whole names count at any length.
+LONGEST_PIECE = 32
 
 
 def host_of(url: Column) -> Column:
@@ -83,20 +87,20 @@ class UrlModel:
     totals: tuple[int, int]
     urls: tuple[int, int]
 
-    def split(self, name: str, words: dict[str, tuple[int, int]]) -> list[str]:
+    def split(self, name: str, words: dict[str, tuple[int, int]], is_word: bool = False) -> list[str]:
         """The most probable words of a run-together name, given the counts of those that occur in it.
 
-        The name as a whole costs as much as an unknown word, or every name seen
-        before would be its own best split. Single letters may fill gaps.
+        Unless the name is a word itself, it costs as much as an unknown one as a whole, or
+        every name seen before would be its own best split. Single letters may fill gaps.
         """
         total = sum(self.totals) + 1
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = []
-            for start in range(max(0, end - LONGEST_WORD), end):
+            for start in {0, *range(max(0, end - LONGEST_PIECE), end)}:
                 word = name[start:end]
                 counts = words.get(word)
-                if counts and word != name:
+                if counts and (is_word or word != name):
                     cost = -math.log(sum(counts) / total)
                 elif end - start == 1 or start == 0 and end == len(name):
                     cost = math.log(total) + 4.0 * (end - start)
@@ -111,48 +115,60 @@ class UrlModel:
             end = start
         return cuts[::-1]
 
-    def block_odds(self, name: str, words: dict[str, tuple[int, int]]) -> float:
+    def block_odds(self, name: str, words: dict[str, tuple[int, int]], is_word: bool = False) -> float:
         """What a name adds to the log odds: naive Bayes with add-one smoothing; words never seen say nothing."""
         totals = [n + self.n_words + 1 for n in self.totals]
-        known = [words[w] for w in self.split(name, words) if w in words]
+        known = [words[w] for w in self.split(name, words, is_word) if w in words]
         return sum(math.log((c[1] + 1) / totals[1]) - math.log((c[0] + 1) / totals[0]) for c in known)
 
 
 def pieces_of(name: str) -> set[str]:
-    return {name[i:j] for i in range(len(name)) for j in range(i + 1, min(len(name), i + LONGEST_WORD) + 1)}
+    """The name and all parts of it that may be words. Single letters cost the same anywhere, so they aren't looked up."""
+    return {name} | {name[i:j] for i in range(len(name)) for j in range(i + 2, min(len(name), i + LONGEST_PIECE) + 1)}
 
 
 def fit_url_model(urls: DataFrame, seeds: tuple[str, ...] = SEED_WORDS) -> tuple[UrlModel, DataFrame]:
-    """The sums, and a table of all names with what each adds to the log odds (URLs have columns host and path)."""
-    blocked = F.arrays_overlap(names_in(F.col("host")), F.array(*map(F.lit, seeds)))
-    labelled = urls.select(blocked.cast("int").alias("blocked"), F.concat(names_in(F.col("host")), names_in(F.col("path"))).alias("names"))
+    """The sums, and a table of all names with what each adds to the log odds.
+
+    URLs have the columns host, path and blocked (null where no label is known).
+    """
+    seeded = F.arrays_overlap(names_in(F.col("host")), F.array(*map(F.lit, seeds)))
+    blocked = F.coalesce("blocked", seeded).cast("int").alias("blocked")
+    labelled = urls.select(blocked, F.xxhash64("host").alias("host"), F.concat(names_in(F.col("host")), names_in(F.col("path"))).alias("names"))
     n, n_blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
+    on_several_hosts = F.min("host") < F.max("host")
     names = written(
-        labelled.select("blocked", F.explode("names").alias("name"))
+        labelled.select("blocked", "host", F.explode("names").alias("name"))
         .groupBy("name")
-        .agg(F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked")),
+        .agg(F.sum(1 - F.col("blocked")).alias("allowed"), F.sum("blocked").alias("blocked"), on_several_hosts.alias("shared"))
+        .withColumn("is_word", F.col("shared") | F.col("name").isin(*seeds)),
         "url-names",
     )
-    words = names.where(F.length("name") <= LONGEST_WORD).withColumnRenamed("name", "piece")
-    sums = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("allowed", "blocked"))).first()
+    sums = names.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("allowed", "blocked"))).first()
     model = UrlModel(sums[0], (sums[1], sums[2]), (n - n_blocked, n_blocked))
 
-    pieces = map_rows(names, ["name"], lambda name: ((name, p) for p in pieces_of(name)), StructType.fromDDL("name string, piece string"))
-    known = pieces.join(words, "piece").groupBy("name").agg(F.collect_list(F.struct("piece", "allowed", "blocked")).alias("words"))
+    words = names.select(F.col("name").alias("piece"), "allowed", "blocked")
+    schema = StructType.fromDDL("name string, is_word boolean, piece string")
+    pieces = map_rows(names, ["name", "is_word"], lambda name, is_word: ((name, is_word, p) for p in pieces_of(name)), schema)
+    known = pieces.join(words, "piece").groupBy("name", "is_word").agg(F.collect_list(F.struct("piece", "allowed", "blocked")).alias("words"))
 
-    def odds(name, found):
-        yield name, model.block_odds(name, {w["piece"]: (w["allowed"], w["blocked"]) for w in found})
+    def odds(name, is_word, found):
+        yield name, model.block_odds(name, {w["piece"]: (w["allowed"], w["blocked"]) for w in found}, is_word)
 
-    return model, map_rows(known, ["name", "words"], odds, StructType.fromDDL("name string, odds double"))
+    return model, map_rows(known, ["name", "is_word", "words"], odds, StructType.fromDDL("name string, odds double"))
 
 
-def judge_urls(pages: DataFrame, id_column: str = "page_id", rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, id_column: str = "page_id", rules=RULES, label_column: str | None = None) -> DataFrame:
     """Host, path, deciding rule and verdict of every URL.
 
+    `label_column` names a boolean column that is true for known URLs to block, false for
+    known good ones and null for all others; these are told apart by the seed words.
+
     A null URL, or one without `://`, has an empty host and path, fits no rule
     and is judged on the class sizes alone. Repeated rows stay repeated.
     """
-    urls = pages.select(F.col(id_column).alias("id"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    label = F.col(label_column) if label_column else F.lit(None).cast("boolean")
+    urls = pages.select(F.col(id_column).alias("id"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), label.alias("blocked"))
     model, odds = fit_url_model(urls)
     urls = urls.withColumn("key", F.sha2(F.concat("host", "path"), 256))  # short, as it goes along with every name
     names_of_url = F.concat(names_in(F.col("host")), names_in(F.col("path")))
