@@ -6,8 +6,8 @@ strongest and the mean answer over all its chunks. A logistic layer turns that
 into the probability that the text is good. Chunks overlap by the filter width, so
 no place in the text is missed, and long texts need no more memory than short ones.
 
-Training uses a bounded sample of labelled rows on the driver; scoring runs where
-the texts are.
+Training uses a bounded sample of labelled rows on the driver, each with its whole
+text; scoring runs where the texts are.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.llm.storage import written
 from starload.llm.text import ROWS_AT_ONCE, batch_of, encode
 
 WIDTH = 6
@@ -30,8 +31,11 @@ VECTOR = 8
 CHUNK = 1024
 #: Most labelled texts that the driver trains on, picked by a hash of the id.
 TRAINING_ROWS = 2000
-#: Training sees this many chunks of a text, spread over all of it; scoring sees every chunk.
-TRAINING_CHUNKS = 4
+#: Most bytes of text in that sample. Texts are taken whole or not at all.
+TRAINING_BYTES = 8_000_000
+#: Longer texts are not trained on.
+LONGEST_EXAMPLE = 1_000_000
+CHUNKS_AT_ONCE = 64
 EPOCHS = 8
 BATCH = 32
 RATE = 0.01
@@ -72,8 +76,13 @@ class ByteNetwork:
         return np.einsum("bv,wvf->wbf", self.vectors, self.filters)
 
     def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Highest answer of every filter in every chunk, and where it occurs."""
-        tables, n = self.tables(), CHUNK - WIDTH + 1
+        """Highest answer of every filter in every chunk, and where it occurs; worked out a few chunks at a time."""
+        tables = self.tables()
+        parts = [self.answers(tables, chunks[i : i + CHUNKS_AT_ONCE]) for i in range(0, len(chunks), CHUNKS_AT_ONCE)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def answers(self, tables: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = CHUNK - WIDTH + 1
         answers = tables[0][chunks[:, :n]]
         for place in range(1, WIDTH):
             answers += tables[place][chunks[:, place : place + n]]
@@ -94,10 +103,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> ByteNetwork:
     net, rng = ByteNetwork.fresh(), np.random.default_rng(11)
     names = ("vectors", "filters", "bias", "weights", "offset")
     first, second = ({k: np.zeros_like(getattr(net, k)) for k in names} for _ in range(2))
-    sampled = []
-    for data in texts:
-        chunks = chunks_of(data)
-        sampled.append(chunks[np.unique(np.linspace(0, len(chunks) - 1, TRAINING_CHUNKS).astype(int))])
+    pieces = [chunks_of(data) for data in texts]
     share = labels.mean()
     step = 0
     for _ in range(EPOCHS):
@@ -105,7 +111,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> ByteNetwork:
         for begin in range(0, len(order), BATCH):
             rows = order[begin : begin + BATCH]
             step += 1
-            for name, slope in slopes(net, [sampled[i] for i in rows], labels[rows], share).items():
+            for name, slope in slopes(net, [pieces[i] for i in rows], labels[rows], share).items():
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.001 * (slope * slope - second[name])
                 change = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
@@ -113,9 +119,9 @@ def train(texts: list[bytes], labels: np.ndarray) -> ByteNetwork:
     return net
 
 
-def slopes(net: ByteNetwork, sampled: list[np.ndarray], labels: np.ndarray, share: float) -> dict[str, np.ndarray]:
+def slopes(net: ByteNetwork, pieces: list[np.ndarray], labels: np.ndarray, share: float) -> dict[str, np.ndarray]:
     """Gradients of the weighted log loss for one batch of texts."""
-    chunks, owners = np.concatenate(sampled), np.repeat(np.arange(len(sampled)), [len(c) for c in sampled])
+    chunks, owners = np.concatenate(pieces), np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
     peaks, at = net.strongest(chunks)
     features, scores = net.combine(peaks, owners)
     weight = np.where(labels == 1, 0.5 / max(share, 1e-6), 0.5 / max(1 - share, 1e-6))
@@ -134,13 +140,11 @@ def slopes(net: ByteNetwork, sampled: list[np.ndarray], labels: np.ndarray, shar
     }
 
 
-def score_texts(net: ByteNetwork, texts: list[str | None], chunks_at_once: int = 64) -> np.ndarray:
-    """Probability of every text; peaks are gathered a few chunks at a time."""
+def score_texts(net: ByteNetwork, texts: list[str | None]) -> np.ndarray:
+    """Probability of every text."""
     pieces = [chunks_of(encode(t)) for t in texts]
     owners = np.repeat(np.arange(len(texts)), [len(p) for p in pieces])
-    chunks = np.concatenate(pieces)
-    peaks = [net.strongest(chunks[i : i + chunks_at_once])[0] for i in range(0, len(chunks), chunks_at_once)]
-    return net.combine(np.concatenate(peaks), owners)[1]
+    return net.combine(net.strongest(np.concatenate(pieces))[0], owners)[1]
 
 
 def is_held_out(key) -> F.Column:
@@ -149,14 +153,22 @@ def is_held_out(key) -> F.Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on at most `rows` labelled texts outside the held-out fifth, half of them of either class if there are as many."""
+    """Train on labelled texts outside the held-out fifth, half of them of either class if there are as many.
+
+    At most `rows` texts are taken, in the order of a hash of their ids, until those of a
+    class have half of `TRAINING_BYTES`.
+    """
     known = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col(id_column))).select(id_column, "quality")
     picked = None
     for quality in (0, 1):
         own = known.where(F.col("quality") == quality).orderBy(F.xxhash64(id_column), id_column).limit(rows // 2)
         picked = own if picked is None else picked.unionByName(own)
-    sample = docs.select(id_column, F.col("text")).join(F.broadcast(picked), id_column).toLocalIterator()
-    pairs = sorted((encode(r.text), r.quality) for r in sample)
+    size = F.octet_length(F.coalesce("text", F.lit(""))).alias("size")
+    sample = written(docs.select(id_column, "text", size).join(F.broadcast(picked), id_column).where(F.col("size") <= LONGEST_EXAMPLE), "training-texts")
+    before = F.sum("size").over(Window.partitionBy("quality").orderBy(F.xxhash64(id_column), id_column)) - F.col("size")
+    taken = sample.select(id_column, "quality", "size").withColumn("before", before).where(F.col("before") < TRAINING_BYTES // 2)
+    texts = sample.join(F.broadcast(taken.select(id_column).distinct()), id_column, "left_semi").select("text", "quality")
+    pairs = sorted((encode(r.text), r.quality) for r in texts.toLocalIterator())
     if not pairs:
         return ByteNetwork.fresh()
     return train([text for text, _ in pairs], np.array([q for _, q in pairs], np.float32))

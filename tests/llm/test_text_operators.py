@@ -126,12 +126,32 @@ def test_leaks_edited_at_either_end_match_a_full_shingle_count():
         copies.append(" ".join([prose(2000 + n, n % 50), *words, prose(3000 + n, 30)]))
     shingles = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
     want = {n for n, item in enumerate(items) if len(shingles(item) & shingles(copies[n])) >= 0.8 * len(shingles(item))}
-    found = {(text, key) for text, key, _ in benchmark_leaks.Items(list(enumerate(items))).find(copies)}
+    found = {(text, key) for text, key, _ in benchmark_leaks.Items(list(enumerate(items)), {}).find(copies)}
     assert len(want) > 100 and found == {(n, n) for n in want}
 
 
+def test_leaks_do_not_depend_on_order_or_blocks(spark, monkeypatch):
+    common, own = prose(50, 30), [prose(60 + n, 14) for n in range(40)]
+    items = [f"{own[n]} {common}" for n in range(40)]  # half of each item's weight or more is its own beginning
+    docs = documents(spark, [*own, *items[::3], common, *(" ".join(i.split()[3:]) for i in items[1::3]), *(" ".join(i.split()[:30]) for i in items[2::3])])
+    words = lambda text: text.split()
+    shingles = lambda text: {tuple(words(text)[i : i + 5]) for i in range(len(words(text)) - 4)}
+    holders = {}
+    for item in items:
+        for s in shingles(item):
+            holders[s] = holders.get(s, 0) + 1
+    weight = lambda found: sum(1 / holders[s] for s in found)
+    want = {(d.doc_id, n) for d in docs.collect() for n, i in enumerate(items) if weight(shingles(i) & shingles(d.text)) >= 0.8 * weight(shingles(i)) - 1e-9}
+    assert any(d < 40 for d, _ in want) or len(want) > 14
+    for size in (2_000_000, 900):
+        monkeypatch.setattr(benchmark_leaks, "CHARACTERS_AT_ONCE", size)
+        for order in (1, -1):
+            benchmark = spark.createDataFrame(list(enumerate(items))[::order], "item_id int, text string").coalesce(1)
+            assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == want
+
+
 def test_short_items_are_found_word_for_word():
-    items = benchmark_leaks.Items(list(enumerate(["Who wrote Hamlet?", "what is the capital of France", "Why", None, "?", "who wrote hamlet"])))
+    items = benchmark_leaks.Items(list(enumerate(["Who wrote Hamlet?", "what is the capital of France", "Why", None, "?", "who wrote hamlet"])), {})
     texts = ["They asked: who wrote\nHamlet, and when?", "who wrote", "Hamlet what is the capital of", "france", None, "What is the capital of France? Why!"]
     assert sorted(items.find(texts)) == [(0, 0, 1.0), (0, 5, 1.0), (5, 1, 1.0), (5, 2, 1.0)]
 
@@ -199,6 +219,24 @@ def test_url_rules_and_learned_words(spark):
     assert got[6][2] is None and got[9][3] == "block" and got[12][3] == "allow"
 
 
+def test_known_words_stay_whole_and_others_split():
+    model = url_filter.UrlModel(6, (500, 500), (100, 100))
+    words = {"casino": (1, 9), "cas": (9, 9), "ino": (9, 9)}
+    assert model.split("casino", words, is_word=True) == ["casino"]
+    assert model.split("casino", words) == ["cas", "ino"]
+    assert model.split("mycasinohall", {**words, "my": (9, 0), "hall": (9, 0), "mycasinohall": (1, 0)}) == ["my", "casino", "hall"]
+    long = "abcdefgh" * 5
+    assert long in url_filter.pieces_of(long) and model.split(long, {long: (3, 0)}, is_word=True) == [long]
+
+
+def test_labelled_urls_teach_words_that_no_list_holds(spark):
+    urls = [(n, f"http://{'zorb' if n % 2 else 'garden'}-{n}.net/{'x' * 40 if n % 2 else 'y'}", bool(n % 2) if n < 40 else None) for n in range(50)]
+    urls += [(50, "http://zorbgarden.net/", None), (51, "http://zorbzorb.com/" + "x" * 40, None), (52, None, None), (52, None, True)]
+    pages = spark.createDataFrame(urls, "page_id int, url string, known boolean")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, label_column="known").collect()}
+    assert [got[n] for n in (46, 47, 48, 49, 51)] == ["allow", "block", "allow", "block", "block"]
+
+
 def test_rare_url_words_count_among_many(spark):
     letters = "bcdfghjklmnpqrtv"
     many = "/".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters[:13])
@@ -286,6 +324,15 @@ def test_quality_model_separates_held_out_texts(spark):
     assert sum(r.predicted == r.doc_id % 2 for r in held) >= 0.9 * len(held)
 
 
+def test_quality_model_sees_the_middle_of_long_texts(spark):
+    mark = " ".join(w + "###" for w in prose(0, 30).split())
+    texts = [" ".join([prose(n, 900), prose(n, 40) if n % 2 else mark, prose(n + 500, 900)]) for n in range(160)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(160)], "doc_id bigint, quality int")
+    held = [r for r in quality_model.score_quality(documents(spark, texts), labels).collect() if r.held_out]
+    good, bad = ([r.score for r in held if r.doc_id % 2 == k] for k in (1, 0))
+    assert sum(g > b for g in good for b in bad) >= 0.95 * len(good) * len(bad) > 0
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     labels, items = spark.createDataFrame([], "doc_id bigint, quality int"), spark.createDataFrame([], "item_id int, text string")
