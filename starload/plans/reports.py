@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators import profiling, reports, trends
+from starload.operators import profiling, release, reports, trends
 from starload.operators.visibility import committed_hires
+from starload.session import ensure_checkpoint_dir
 from starload.sources.landing import sent_hires
 from starload.tables import read_tables
 
@@ -131,3 +132,10 @@ def run_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def run_hire_history(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return trends.hire_history(t.hired_employees, t.batch_control, sent_hires(t.landing_lines))
+
+
+def run_anonymous_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire counts for outsiders, in groups of ten hires or more."""
+    t = read_tables(spark, folder)
+    ensure_checkpoint_dir(spark)
+    return release.anonymous_release(t.hired_employees, t.batch_control)
