@@ -132,7 +132,7 @@ def test_leaks_edited_at_either_end_match_a_full_shingle_count():
 
 def test_leaks_do_not_depend_on_order_or_blocks(spark, monkeypatch):
     common, own = prose(50, 30), [prose(60 + n, 14) for n in range(40)]
-    items = [f"{own[n]} {common}" for n in range(40)]  # half of each item's weight or more is its own beginning
+    items = [f"{own[n]} {common}" for n in range(40)]  # most of the weight lies in the beginnings, which no other item has
     docs = documents(spark, [*own, *items[::3], common, *(" ".join(i.split()[3:]) for i in items[1::3]), *(" ".join(i.split()[:30]) for i in items[2::3])])
     words = lambda text: text.split()
     shingles = lambda text: {tuple(words(text)[i : i + 5]) for i in range(len(words(text)) - 4)}
@@ -142,7 +142,7 @@ def test_leaks_do_not_depend_on_order_or_blocks(spark, monkeypatch):
             holders[s] = holders.get(s, 0) + 1
     weight = lambda found: sum(1 / holders[s] for s in found)
     want = {(d.doc_id, n) for d in docs.collect() for n, i in enumerate(items) if weight(shingles(i) & shingles(d.text)) >= 0.8 * weight(shingles(i)) - 1e-9}
-    assert any(d < 40 for d, _ in want) or len(want) > 14
+    assert len(want) > len(items[::3])  # edited copies are among them
     for size in (2_000_000, 900):
         monkeypatch.setattr(benchmark_leaks, "CHARACTERS_AT_ONCE", size)
         for order in (1, -1):
