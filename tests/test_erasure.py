@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from starload.plans import erasure
 from starload.plans.erasure import erase_names, put_in_place
 from starload.session import new_work_dir
 from starload.store import Store
@@ -59,3 +60,17 @@ def test_a_stopped_run_can_be_ended(spark):
     for _ in range(2):
         put_in_place(store, "hired_employees", "erasing_stopped")
         assert sorted_rows(store.hired_employees.select("id", "name")) == [(7, None), (8, "Bob")]
+
+
+def test_many_requests_end_like_few(spark, monkeypatch):
+    assert erasure.MOST_SHARED_REQUESTS > 2
+    hires = [(7, "Ann", WHEN, 1, 1, "a"), (8, "Bob", WHEN, 1, 1, "a"), (9, "Cid", WHEN, 1, 1, "b")]
+    requests, seen = spark.createDataFrame([(7,), (7,), (None,), (1000,)], "id bigint"), []
+    for most in (erasure.MOST_SHARED_REQUESTS, 1):
+        monkeypatch.setattr(erasure, "MOST_SHARED_REQUESTS", most)
+        store = Store.copy_of(
+            spark, stored(spark, "departments", []), stored(spark, "jobs", []), stored(spark, "hired_employees", hires), control(spark, []), new_work_dir(spark, "erasure")
+        )
+        landing(spark, LINES).write.partitionBy("file_path").saveAsTable(store.name("landing_lines"))
+        seen.append([sorted_rows(df) for df in (erase_names(store, requests), store.hired_employees, spark.table(store.name("landing_lines")))])
+    assert seen[0] == seen[1] and ("hired_employees", "a", 1) in seen[0][0]
