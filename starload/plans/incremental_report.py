@@ -92,8 +92,9 @@ def refresh(spark: SparkSession, state: str, hires: DataFrame, control: DataFram
     )
     if changed.isEmpty():
         return version
-    if not covered.join(target, "batch_id", "left_anti").isEmpty():
-        # Rows of a batch that was undone are gone, so what they added cannot be taken back.
+    if covered.isEmpty() or not covered.join(target, "batch_id", "left_anti").isEmpty():
+        # Without earlier batches there is nothing to compare with. Rows of a batch that was
+        # undone are gone, so what they added cannot be taken back.
         return _write_version(spark, state, _counts(hires, _as_committed(control, target), 1), target, version)
     touched = hires.join(changed, "batch_id", "left_semi").select("id").distinct()
     rows = hires.join(touched, "id", "left_semi")

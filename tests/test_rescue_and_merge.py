@@ -116,3 +116,12 @@ def test_incremental_report_follows_commits_rollbacks_and_resent_ids(spark):
         hires = stored(spark, "hired_employees", [r for r in rows if r[-1] in batches])
         incremental_report.refresh(spark, state, hires, ctl)
         assert sorted_rows(incremental_report.read_report(spark, state, deps, jobs, ctl)) == [(2021, "Sales", "Clerk", *quarters)]
+
+
+def test_first_report_counts_hires_once(spark, monkeypatch):
+    state, signs, counts = new_work_dir(spark, "report"), [], incremental_report._counts
+    monkeypatch.setattr(incremental_report, "_counts", lambda hires, ctl, sign: signs.append(sign) or counts(hires, ctl, sign))
+    hires = stored(spark, "hired_employees", [(1, "Ann", datetime(2021, 1, 1), 1, 1, "a"), (1, "Ann", datetime(2021, 5, 1), 1, 1, "b")])
+    incremental_report.init_state(spark, state)
+    incremental_report.refresh(spark, state, hires, control(spark, [("a", "SUCCESS", at(1)), ("b", "SUCCESS", at(2))]))
+    assert signs == [1] and sorted_rows(incremental_report.current_pivot(spark, state)) == [(2021, 1, 1, 1, 0, 0, 0)]
