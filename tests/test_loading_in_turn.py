@@ -66,6 +66,21 @@ def test_jobs_do_not_grow_with_the_drops(spark):
     assert load(24) <= load(3) + 5
 
 
+def test_jobs_do_not_grow_with_a_chain_of_drops(spark):
+    """Each drop succeeds only if the one before brought the department of its hire."""
+
+    def load(n):
+        files = {f"/landing/departments/d{d:02}-0.csv": [f"{d},Sales"] for d in range(1, n)}
+        files |= {f"/landing/hired_employees/d{d:02}-0.csv": [f"{d},Ann,2021-01-01T00:00:00Z,{d - 1},1"] for d in range(1, n)}
+        lines = landing(spark, files | {"/landing/departments/d00-0.csv": ["0,Sales"], "/landing/jobs/d00-0.csv": ["1,Clerk"]}).checkpoint()
+        store, got = empty_store(spark), {}
+        jobs = jobs_of(spark, f"chain-{n}", lambda: got.update(outcome(loading.load_all_drops(store, lines))))
+        assert got == {"d00": ("SUCCESS", 1, 1, 0)} | {f"d{d:02}": ("SUCCESS", 1, 0, 1) for d in range(1, n)}
+        return jobs
+
+    assert load(8) <= load(3) + 5
+
+
 def test_each_alone_leaves_the_store_as_it_is(spark):
     store = empty_store(spark)
     loading.load_batch(store, landing(spark, GOLDEN), "g").collect()
