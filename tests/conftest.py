@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -58,5 +60,17 @@ def at(day: int) -> datetime:
     return datetime(2025, 1, day, tzinfo=timezone.utc)
 
 
+def plan_of(spark, make) -> str:
+    """The physical plan of what `make` returns, when Spark takes no table for small by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shown = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(shown):
+            make().explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return shown.getvalue()
+
+
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)

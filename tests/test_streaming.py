@@ -10,7 +10,7 @@ from starload.store import Store
 from starload.streaming import first_arrivals, ingest, line_validation, quarter_counts, status_upsert
 from starload.streaming.common import run_until_caught_up
 
-from .conftest import at, control, stored
+from .conftest import at, control, plan_of, sorted_rows, stored
 
 
 def _write_part(spark, folder: str, rows, schema):
@@ -194,6 +194,17 @@ def test_ingest_job_equals_sequential_loads_in_arrival_order(spark):
     assert got == want
 
 
+def test_arrived_lines_are_dealt_out_once(spark):
+    work = new_work_dir(spark, "test-stream")
+    when = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows = [(f"/landing/jobs/{d}-{f}.csv", 1, "1,J", when, epoch, d) for d, f, epoch in (("a", 0, 0), ("a", 0, 1), ("a", 1, 2), ("b", 0, 0))]
+    spark.createDataFrame(rows, ingest.ARRIVED_SCHEMA).write.partitionBy("drop").parquet(f"{work}/arrived")
+    files = spark.createDataFrame([("/landing/jobs/a-0.csv",), ("/landing/jobs/b-0.csv",)], "file_path string")
+    assert sorted_rows(ingest.arrived_lines(spark, work, ["a"], files).select("file_path", "line_no", "line")) == [("/landing/jobs/a-0.csv", 1, "1,J")]
+    plan = plan_of(spark, lambda: ingest.arrived_lines(spark, work, ["a"], files))
+    assert "SortMergeJoin" not in plan and plan.count("hashpartitioning") == 1
+
+
 def test_quiet_drops_load_while_the_stream_runs(spark):
     work = new_work_dir(spark, "test-stream")
     src = f"{work}/src"
