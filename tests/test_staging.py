@@ -10,7 +10,7 @@ from starload.operators import quality, staging
 from starload.plans import staging as staging_jobs
 from starload.sources import landing as landing_src
 
-from .conftest import at, control, data_dir, landing, stored
+from .conftest import at, control, data_dir, landing, plan_of, stored
 
 B1 = "b1"
 
@@ -233,6 +233,13 @@ def test_reading_csv_files_numbers_lines_per_file(spark, tmp_path):
     assert verdict == {"d": ["jobs.csv does not match the expected schema.", "No valid hired employees to insert."]}
 
 
+def test_lines_of_files_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "jobs").mkdir()
+    (tmp_path / "jobs" / "d-1.csv").write_text("1,Cook\n2,Clerk\n")
+    plan = plan_of(spark, lambda: landing_src.read_landing_files(spark, str(tmp_path)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_required_columns_names_what_is_missing(spark):
     relations = {
         "departments": spark.createDataFrame([(1,)], "id int"),
