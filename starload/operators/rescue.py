@@ -35,10 +35,15 @@ def line_fault() -> Column:
     )
 
 
-def _first_added(can_add: Column) -> Column:
-    """The first drop that adds an id: the store itself, or the first that can."""
+def _with_since(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `since`, the first drop that adds an id: the store itself, or the first whose `parents_ok` is true.
+
+    Stored ids are looked up right before the drops of an id are compared: both need
+    the keys dealt out by id, so they move once.
+    """
     every = Window.partitionBy("table_name", "id")
-    return F.min(F.when(F.col("is_stored"), F.lit(STORED)).when(can_add, F.col("drop"))).over(every)
+    first = F.min(F.when(F.col("_stored"), F.lit(STORED)).when(F.col("parents_ok"), F.col("drop"))).over(every)
+    return keys.join(known.withColumn("_stored", F.lit(True)), ["table_name", "id"], "left").withColumn("since", first).drop("_stored")
 
 
 def key_fates(good: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,10 +54,8 @@ def key_fates(good: DataFrame, known: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("file_path", "line_no", "department_id", "job_id")).alias("first")
     keys = good.groupBy("drop", "table_name", F.col("id").cast("bigint").alias("id")).agg(first)
-    keys = keys.join(known.withColumn("_stored", F.lit(True)), ["table_name", "id"], "left")
-    keys = keys.withColumn("is_stored", F.col("_stored").isNotNull()).drop("_stored")
-    dimensions = keys.where(F.col("table_name") != HIRED_EMPLOYEES.name)
-    dimensions = dimensions.withColumn("parents_ok", F.lit(True)).withColumn("since", _first_added(F.lit(True)))
+    dimensions = keys.where(F.col("table_name") != HIRED_EMPLOYEES.name).withColumn("parents_ok", F.lit(True))
+    dimensions = _with_since(dimensions, known)
 
     parents = known_since(known, dimensions)
     hires = keys.where(F.col("table_name") == HIRED_EMPLOYEES.name)
@@ -61,7 +64,7 @@ def key_fates(good: DataFrame, known: DataFrame) -> DataFrame:
         hires = hires.join(own, F.col(f"first.{column}").cast("bigint") == F.col("_parent"), "left").drop("_parent")
     in_time = (F.col("_department_id") <= F.col("drop")) & (F.col("_job_id") <= F.col("drop"))
     hires = hires.withColumn("parents_ok", F.coalesce(in_time, F.lit(False))).drop("_department_id", "_job_id")
-    hires = hires.withColumn("since", _first_added(F.col("parents_ok")))
+    hires = _with_since(hires, known)
 
     fate = F.when(F.col("since") < F.col("drop"), "skipped").when(F.col("parents_ok"), "added").otherwise("set aside")
     return dimensions.unionByName(hires).withColumn("fate", fate)
@@ -76,7 +79,7 @@ def known_since(known: DataFrame, keys: DataFrame) -> DataFrame:
 
 def judged_lines(staged: DataFrame, keys: DataFrame) -> DataFrame:
     """The staged lines with their fate and, where they are set aside, the reason."""
-    lines = staged.withColumn("fault", line_fault())
+    lines = staged.withColumn("fault", line_fault()).drop("arity_ok", "well_formed", "table_ok")
     bad = lines.where("fault is not null").select("*", F.lit("set aside").alias("fate"), F.col("fault").alias("reason"))
     own = keys.select("drop", "table_name", F.col("id").cast("int").alias("id"), "first", F.col("fate").alias("_fate"))
     good = lines.where("fault is null").join(own, ["drop", "table_name", "id"])
@@ -97,7 +100,10 @@ def rescue_outcomes(judged: DataFrame, staged: DataFrame, since: DataFrame) -> D
         *(F.count_if(of_fate("added") & (F.col("table_name") == s.name)).alias(f"{s.name}_inserted") for s in LOAD_ORDER),
         F.count_if(of_fate("set aside")).alias("set_aside"), F.count_if(of_fate("skipped")).alias("skipped"),
     )
-    ordinary = quality.drop_outcomes(quality.with_new_flag(staged, since, gate="table"))
+    flagged = quality.with_new_flag(staged, since, gate="table")
+    # The outcomes read the lines several times, so what they read is kept.
+    flagged = flagged.select("drop", "table_name", "id", "name", "well_formed", "table_ok", "is_new").checkpoint(eager=True)
+    ordinary = quality.drop_outcomes(flagged)
     return counts.join(ordinary.select("drop", (F.col("status") == "FAILED").alias("rescued")), "drop").select(
         "drop", "rescued", *(f"{s.name}_inserted" for s in LOAD_ORDER), "set_aside", "skipped"
     )

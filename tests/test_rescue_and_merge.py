@@ -56,6 +56,19 @@ def test_lines_set_aside_stay_out_of_reruns(spark):
     assert spark.table(table).count() == 1 and store.hired_employees.count() == 2
 
 
+def test_missing_texts_and_lines_that_come_twice(spark):
+    # Made-up lines: some have no text, no department or an id that other drops and the store have too.
+    lines = landing(spark, {
+        "/landing/departments/a-1.csv": [None, "2,Legal", "1,Sales"],
+        "/landing/hired_employees/a-1.csv": [None, f"1,A,{WHEN},1,1", f"2,B,{WHEN},,1", f"3,C,{WHEN},2,1"],
+        "/landing/hired_employees/b-1.csv": [f"2,B,{WHEN},2,1", f"3,C,{WHEN},2,1", f"4,,{WHEN},1,1"],
+    })
+    store = small_store(spark)
+    got = sorted_rows(loading.rescue_drops(store, lines.unionByName(lines.where("line_no = 3")), store.name("set_aside_lines")))
+    assert got == [("a", True, 1, 0, 1, 4, 3), ("b", True, 0, 0, 3, 0, 1)]
+    assert sorted(r.id for r in store.hired_employees.collect()) == [1, 2, 3, 4, 4]
+
+
 def test_stopped_refresh_is_not_in_the_way(spark, monkeypatch):
     state, write = new_work_dir(spark, "report"), incremental_report._write_version
     incremental_report.init_state(spark, state)

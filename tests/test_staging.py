@@ -258,3 +258,17 @@ def test_file_with_other_encoding_fails_its_gate(spark, tmp_path):
     (folder / "d-2.csv").write_bytes("3,Café\n".encode())
     gate = quality.arity_gate(parsed_lines(read_landing_files(spark, str(tmp_path / "jobs"))))
     assert {r.file_path[-7:]: (r.bad_lines, r.passes) for r in gate.collect()} == {"d-1.csv": (1, False), "d-2.csv": (0, True)}
+
+
+def test_lines_stay_in_place_to_learn_of_faulty_tables(spark):
+    # Made-up files; a line without text is no fault, and a line may come twice.
+    lines = landing(spark, {
+        "/landing/jobs/a-1.csv": ["1,Cook", None], "/landing/jobs/a-2.csv": ["2,Clerk,old"], "/landing/jobs/b-1.csv": [None, "1,Cook"], "/landing/jobs/c.csv": ["1"],
+    })
+    lines = lines.unionByName(lines.where("line_no = 1"))
+    flags = sorted((r.file_path[-7:-4], r.line_no, r.file_ok, r.table_ok) for r in landing_src.staged_lines(lines).collect())
+    assert flags == [
+        ("a-1", 1, True, False), ("a-1", 1, True, False), ("a-1", 2, True, False), ("a-2", 1, False, False), ("a-2", 1, False, False),
+        ("b-1", 1, True, True), ("b-1", 1, True, True), ("b-1", 2, True, True),
+    ]
+    assert "SortMergeJoin" not in plan_of(spark, lambda: landing_src.staged_lines(lines).drop("file_ok"))
