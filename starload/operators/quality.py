@@ -183,8 +183,14 @@ def _ordered_errors(flags: DataFrame) -> DataFrame:
 
 
 def batch_verdict(staged: DataFrame, known: DataFrame) -> DataFrame:
-    """Each drop's validation errors in the loader's fixed order; any error fails it."""
-    return verdicts(with_new_flag(staged, known, gate="table"))
+    """Each drop's validation errors in the loader's fixed order; any error fails it.
+
+    Of new rows it only counts whether a table has any. So the lines are flagged with that,
+    at most three rows for each drop, and the other checks read them where they lie.
+    """
+    new = with_new_flag(staged, known, gate="table").where(F.col("table_ok") & F.col("is_new"))
+    adding = new.select("drop", "table_name").distinct().withColumn("is_new", F.lit(True))
+    return verdicts(staged.join(F.broadcast(adding), ["drop", "table_name"], "left"))
 
 
 def verdicts(flagged: DataFrame) -> DataFrame:

@@ -128,11 +128,13 @@ def staged_lines(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     parsed = parsed_lines(lines, root)
     files = parsed.where(~F.col("arity_ok")).select("file_path").distinct()
     drop, table = (F.regexp_extract("file_path", drop_file_pattern(root), group) for group in (2, 1))
-    tables = files.select(drop.alias("drop"), table.alias("table_name")).distinct()
-    flagged = parsed.join(F.broadcast(tables.withColumn("_bad_table", F.lit(True))), ["drop", "table_name"], "left")
+    tables = files.groupBy(drop.alias("_drop"), table.alias("_table")).agg(F.count("*").alias("_bad_files"))
+    # Files are counted and names compared null-safely so that both look-ups come from one search for faulty files.
+    same_table = F.col("drop").eqNullSafe(F.col("_drop")) & F.col("table_name").eqNullSafe(F.col("_table"))
+    flagged = parsed.join(F.broadcast(tables), same_table, "left").drop("_drop", "_table")
     flagged = flagged.join(files.withColumn("_bad_file", F.lit(True)), "file_path", "left")
-    flags = {"file_ok": F.col("_bad_file").isNull(), "table_ok": F.col("_bad_table").isNull()}
-    return flagged.withColumns(flags).drop("_bad_file", "_bad_table")
+    flags = {"file_ok": F.col("_bad_file").isNull(), "table_ok": F.col("_bad_files").isNull()}
+    return flagged.withColumns(flags).drop("_bad_file", "_bad_files")
 
 
 def with_table_flag(parsed: DataFrame) -> DataFrame:

@@ -272,3 +272,19 @@ def test_lines_stay_in_place_to_learn_of_faulty_tables(spark):
         ("b-1", 1, True, True), ("b-1", 1, True, True), ("b-1", 2, True, True),
     ]
     assert "SortMergeJoin" not in plan_of(spark, lambda: landing_src.staged_lines(lines).drop("file_ok"))
+
+
+def test_verdict_looks_lines_up_once(spark, store_tables):
+    # Made-up files with missing texts, ids and parents, and lines that come twice.
+    lines = landing(spark, {
+        "/landing/departments/a-1.csv": ["3,Legal", None], "/landing/hired_employees/a-1.csv": ["1,A,x,3,10", "2,B,x,,10"],
+        "/landing/departments/b-1.csv": ["1,Alpha"], "/landing/hired_employees/b-1.csv": ["200,Stored,x,1,10", "3,C,x,3,10", ",D,x,1,"],
+        "/landing/jobs/c-1.csv": [",Cook", None], "/landing/hired_employees/c-1.csv": ["1,A,x,1,10"], "/landing/jobs/d-1.csv": ["x,Cook"],
+    })
+    staged = landing_src.staged_lines(lines.unionByName(lines.where("file_path like '%/hired_employees/c-%'"))).checkpoint()
+    known = staging.known_keys(*store_tables).checkpoint()
+    assert {r.drop: r.errors for r in quality.batch_verdict(staged, known).collect()} == {
+        "a": [], "b": ["No new departments to insert.", "No valid hired employees to insert."],
+        "c": ["Duplicate IDs in hired_employees.csv"], "d": ["No new jobs to insert."],
+    }
+    assert plan_of(spark, lambda: quality.batch_verdict(staged, known)).count("SortMergeJoin") <= 6
