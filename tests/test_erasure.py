@@ -9,7 +9,7 @@ from starload.plans.erasure import erase_names, put_in_place
 from starload.session import new_work_dir
 from starload.store import Store
 
-from .conftest import at, control, landing, sorted_rows, stored
+from .conftest import at, control, landing, plan_of, sorted_rows, stored
 
 WHEN = datetime(2021, 1, 1)
 LINES = {
@@ -51,6 +51,17 @@ def test_names_go_and_all_else_stays(spark):
     assert erase_names(store, requests).count() == 0 and not [t for t in spark.catalog.listTables(store.database) if t.name.startswith("erasing")]
 
 
+def test_partitions_without_such_names_are_not_read_anew(spark):
+    hires = [(7, "Ann", WHEN, 1, 1, "a"), (8, "Bob", WHEN, 1, 1, "b"), (None, None, None, 1, 1, "c"), (7, "Ann", WHEN, 1, 1, "a")]
+    store = Store.copy_of(
+        spark, stored(spark, "departments", []), stored(spark, "jobs", []), stored(spark, "hired_employees", hires), control(spark, []), new_work_dir(spark, "erasure")
+    )
+    counts = spark.createDataFrame([("a", 2)], "batch_id string, erased bigint").checkpoint()
+    changed = erasure.rows_of_changed(store.hired_employees, counts, "batch_id")
+    assert sorted_rows(changed.select("id", "name")) == [(7, "Ann")] * 2
+    assert "dynamicpruning" in plan_of(spark, lambda: changed)
+
+
 def test_a_stopped_run_can_be_ended(spark):
     store = Store.copy_of(
         spark, stored(spark, "departments", []), stored(spark, "jobs", []), stored(spark, "hired_employees", [(7, "Ann", WHEN, 1, 1, "a"), (8, "Bob", WHEN, 1, 1, "b")]),
